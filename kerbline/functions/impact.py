@@ -18,16 +18,24 @@ MILLI = 1000
 
 def max_severity(labels: Column | str, weights: Weights) -> Column:
     """The severity of the worst label; 0 if no label is listed."""
-    offences_by_level: dict[int, list[str]] = {}
-    for offence, level in weights.severities.items():
-        if level > 0:
-            offences_by_level.setdefault(level, []).append(offence)
-    # Overlap tests stay inside generated code, which a lambda over the labels would not.
-    worst_first = [
-        F.when(F.arrays_overlap(labels, constant(offences, "array<string>")), level)
-        for level, offences in sorted(offences_by_level.items(), reverse=True)
-    ]
-    return F.coalesce(*worst_first, F.lit(0))
+    severities = dict(sorted(weights.severities.items(), key=lambda entry: -entry[1]))
+    # An intersection keeps the order of its first array, so the worst offence comes first.
+    worst = F.get(F.array_intersect(constant(list(severities), "array<string>"), labels), 0)
+    return F.greatest(F.try_element_at(constant(severities, "map<string,int>"), worst), F.lit(0))
+
+
+def single_label_severity(text: Column | str, weights: Weights) -> Column:
+    """The severity if the list text is just one listed offence, written the usual way; else null.
+
+    That holds for most records, and spares parsing their text where the labels themselves are not needed.
+    """
+    usual_texts = {
+        f"[{quote}{offence}{quote}]": max(severity, 0)
+        for quote in "\"'"
+        for offence, severity in weights.severities.items()
+        if quote not in offence and "\\" not in offence
+    }
+    return F.try_element_at(constant(usual_texts, "map<string,int>"), text)
 
 
 def vehicle_weight(vehicle_type: Column | str, weights: Weights) -> Column:

@@ -14,8 +14,11 @@ def constant(value: Sequence | Mapping, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
+    """A few rows as a constant of the plan, which unlike `createDataFrame` needs no Python worker."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))
+
+
 def axis(spark: SparkSession, name: str, values: Iterable, data_type: str) -> DataFrame:
     """One row per value: the fixed rows that a report shows even when no record falls in them."""
-    return spark.range(1, numPartitions=1).select(
-        F.explode(constant(list(values), f"array<{data_type}>")).alias(name)
-    )
+    return small_table(spark, ({name: value} for value in values), f"{name} {data_type}")

@@ -18,7 +18,8 @@ def matrix_document(cells: DataFrame, row: str, column: str, value: str) -> Data
     """A matrix as an object from row to an object from column to value."""
     rows = cells.groupBy(row).agg(F.expr(f"sort_array(collect_list(struct({column}, {value}))) AS cells"))
     in_order = f"sort_array(collect_list(struct({row} AS name, cells)))"
-    as_objects = f"transform({in_order}, each -> struct(each.name, map_from_entries(each.cells)))"
+    cells_by_name = f"map_from_arrays(CAST(each.cells.{column} AS ARRAY<STRING>), each.cells.{value})"
+    as_objects = f"transform({in_order}, each -> struct(string(each.name), {cells_by_name}))"
     return rows.selectExpr(f"map_from_entries({as_objects}) AS document")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geo import in_box
 from kerbline.functions.impact import as_cis
-from kerbline.operators.nearest import with_nearest_node
+from kerbline.functions.literals import small_table
+from kerbline.operators.nearest import nearest_to_few, with_nearest_node
 from kerbline.operators.zone_views import top_zones
 from kerbline.settings import Box
 from kerbline.sources.scratch import materialize
@@ -37,26 +38,28 @@ def with_degrees(rows: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def scope_nodes(nodes: DataFrame, zones: DataFrame, k: int = ZONES_CHECKED, margin: float = SCOPE_MARGIN_DEGREES) -> DataFrame:
+def scope_nodes(nodes: DataFrame, zones: DataFrame, k: int = ZONES_CHECKED) -> DataFrame:
     """The nodes in the box around the `k` top zones. The box is fetched first so that the scan can use it."""
-    south, north, west, east = (
-        top_zones(zones, k)
-        .selectExpr("min(centroid_lat)", "max(centroid_lat)", "min(centroid_lon)", "max(centroid_lon)")
-        .first()
-    )
-    if south is None:
-        return nodes.limit(0)
-    return nodes.where(in_box("lat", "lon", Box(south - margin, north + margin, west - margin, east + margin)))
+    return _nodes_around(nodes, list(_top_centroids(zones, k).values()))
 
 
 def tag_by_map(zones: DataFrame, road_map: RoadMap, k: int = ZONES_CHECKED) -> DataFrame:
-    """Flag those of the `k` top zones whose nearest node in scope is an intersection; the rest get 0."""
+    """Flag those of the `k` top zones whose nearest node in scope is an intersection; the rest get 0.
+
+    The map is only scanned, under filters, and never shuffled. To match all zones, use `zone_nearest_nodes`.
+    """
     zones = materialize(zones)
-    checked = top_zones(zones, k).select("cluster_id", "centroid_lat", "centroid_lon")
-    matched = with_nearest_node(checked, "centroid_lat", "centroid_lon", scope_nodes(road_map.nodes, zones, k))
-    tags = with_degrees(matched, road_map.edges).select("cluster_id", "node_id", "degree", "is_intersection")
-    tagged = zones.join(tags, "cluster_id", "left").fillna(0, ["is_intersection"])
-    return tagged.withColumn("intersection_method", F.lit(MAP_METHOD))
+    centroids = _top_centroids(zones, k)
+    probes = list(centroids.values())
+    node_ids = nearest_to_few(probes, _nodes_around(road_map.nodes, probes))
+    matches = [{"cluster_id": zone, "node_id": node} for zone, node in zip(centroids, node_ids) if node is not None]
+    listed = ", ".join(str(match["node_id"]) for match in matches) or "NULL"
+    tags = with_degrees(
+        small_table(zones.sparkSession, matches, "cluster_id string, node_id bigint"),
+        road_map.edges.where(f"src IN ({listed}) OR dst IN ({listed})"),
+    )
+    tagged = zones.join(F.broadcast(tags), "cluster_id", "left").fillna(0, ["is_intersection"])
+    return tagged.drop("in_degree", "out_degree").withColumn("intersection_method", F.lit(MAP_METHOD))
 
 
 def tag_by_rank(zones: DataFrame, k: int = ZONES_ASSUMED) -> DataFrame:
@@ -102,3 +105,16 @@ def node_impact(scored: DataFrame, road_map: RoadMap) -> DataFrame:
     return with_degrees(totals, road_map.edges).select(
         "node_id", "degree", "is_intersection", "violation_count", "total_cis", "max_distance_m"
     )
+
+
+def _top_centroids(zones: DataFrame, k: int) -> dict[str, tuple[float, float]]:
+    rows = top_zones(zones, k).select("cluster_id", "centroid_lat", "centroid_lon").collect()
+    return {cluster_id: (lat, lon) for cluster_id, lat, lon in rows}
+
+
+def _nodes_around(nodes: DataFrame, points: list[tuple[float, float]]) -> DataFrame:
+    if not points:
+        return nodes.limit(0)
+    (lats, lons), margin = zip(*points), SCOPE_MARGIN_DEGREES
+    scope = Box(min(lats) - margin, max(lats) + margin, min(lons) - margin, max(lons) + margin)
+    return nodes.where(in_box("lat", "lon", scope))

@@ -8,13 +8,21 @@ level, in dense and in empty areas alike, so the work grows with points plus nod
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import METRES_PER_DEGREE, Z_ORDER_BITS, great_circle_m, great_circle_sql, z_order
+from kerbline.functions.geo import (
+    EARTH_RADIUS_M,
+    METRES_PER_DEGREE,
+    Z_ORDER_BITS,
+    great_circle_m,
+    great_circle_sql,
+    z_order,
+)
 from kerbline.functions.literals import constant
 from kerbline.operators.skew import join_lookup
 from kerbline.session import run_together
@@ -29,6 +37,9 @@ MAX_START_TILES = 256
 # It ends at the first level at which no tile has more nodes than this.
 MAX_LEAF_NODES = 64
 
+# Up to this many points are sent to the nodes as a constant.
+MAX_PROBES = 100
+
 # Slack for rounding errors when a candidate is ruled out.
 _TOLERANCE_M = 1e-3
 
@@ -54,6 +65,43 @@ def with_nearest_node(points: DataFrame, lat: str, lon: str, nodes: DataFrame) -
     return listed.withColumn("nearest", nearest).select(*points.columns, "nearest.node_id", "nearest.distance_m")
 
 
+def nearest_to_few(probes: Sequence[tuple[float, float]], nodes: DataFrame) -> list[int | None]:
+    """The nearest `node_id` to each of at most `MAX_PROBES` points (lat, lon), by the same rules.
+
+    For so few points, two scans of the nodes are cheaper than tiling them. The first finds how near the
+    nearest is, in plain arithmetic on the unit sphere. The second measures the nodes that are that near.
+    """
+    if len(probes) > MAX_PROBES:
+        raise ValueError(f"use with_nearest_node for more than {MAX_PROBES} points")
+    listed = [{"probe": number, "at": point, "towards": _on_unit_sphere(*point)} for number, point in enumerate(probes)]
+    chords = (
+        nodes.selectExpr(
+            "*",
+            "cos(radians(lat)) * cos(radians(lon)) AS x",
+            "cos(radians(lat)) * sin(radians(lon)) AS y",
+            "sin(radians(lat)) AS z",
+        )
+        .select("*", F.inline(constant(listed, "array<struct<probe:int,at:array<double>,towards:array<double>>>")))
+        .withColumn("chord", F.expr("sqrt(pow(x - towards[0], 2) + pow(y - towards[1], 2) + pow(z - towards[2], 2))"))
+        .where("NOT isnan(x)")
+    )
+    reach = chords.groupBy("probe").agg(F.expr(f"min(chord) + {_TOLERANCE_M / EARTH_RADIUS_M}D AS reach"))
+    distance = great_circle_sql("at[0]", "at[1]", "lat", "lon")
+    nearest = (
+        chords.join(F.broadcast(reach), "probe")
+        .where("chord <= reach")
+        .groupBy("probe")
+        .agg(F.expr(f"min_by(node_id, struct({distance}, node_id))"))
+    )
+    found = dict(nearest.collect())
+    return [found.get(number) for number in range(len(probes))]
+
+
+def _on_unit_sphere(lat: float, lon: float) -> tuple[float, float, float]:
+    lat, lon = math.radians(lat), math.radians(lon)
+    return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+
+
 def _index_nodes(nodes: DataFrame) -> tuple[DataFrame, list[int]]:
     """The distinct positions of the nodes, and the levels to search, from coarse to fine."""
     sites = materialize(

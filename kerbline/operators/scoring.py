@@ -35,7 +35,9 @@ def with_impact(events: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """Add the labels, the score's three factors and `cis_milli`, which is null without a created time."""
     weights = settings.weights
     factors = {
-        "severity": impact.max_severity("labels", weights),
+        "severity": F.coalesce(
+            impact.single_label_severity("violation_type", weights), impact.max_severity("labels", weights)
+        ),
         "vehicle_weight": impact.vehicle_weight("vehicle_type", weights),
         "time_weight": impact.traffic_weight(hour_of("created_at", settings.time_zone), weights),
     }

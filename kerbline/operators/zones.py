@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import geo
 from kerbline.functions.impact import as_cis
-from kerbline.operators.ordering import with_position_in_group
+from kerbline.operators.ordering import Order, with_position_in_group
 from kerbline.operators.scoring import CELL
 from kerbline.settings import STANDARD, TIERS, Grid, RankingRules, Settings
 from kerbline.sources.scratch import materialize
@@ -113,8 +113,8 @@ def priority_index(rules: RankingRules = STANDARD.ranking) -> Column:
 
 def priority_tier(rank: str, n_zones: str, rules: RankingRules = STANDARD.ranking) -> Column:
     """The tier that a rank falls in, by its fraction of all zones."""
-    upper_tiers = (F.when(F.expr(f"{rank} / {n_zones} <= {cut}D"), tier) for tier, cut in zip(TIERS, rules.tier_cuts))
-    return F.coalesce(*upper_tiers, F.lit(TIERS[-1]))
+    upper_tiers = " ".join(f"WHEN {rank} / {n_zones} <= {cut}D THEN '{tier}'" for tier, cut in zip(TIERS, rules.tier_cuts))
+    return F.expr(f"CASE {upper_tiers} ELSE '{TIERS[-1]}' END")
 
 
 def rank_zones(metrics: DataFrame, settings: Settings = STANDARD, by: Sequence[str] = ()) -> DataFrame:
@@ -132,12 +132,10 @@ def rank_zones(metrics: DataFrame, settings: Settings = STANDARD, by: Sequence[s
     return ranked.withColumn("priority_tier", tier).drop("peers")
 
 
-def _peer_statistics() -> dict[str, Column]:
+def _peers(over: str = "") -> Column:
     """What a zone is compared with: the number of hotspots and the range of each measure."""
-    statistics = {"n_zones": F.count("cluster_id")}
-    for measure in SCORE_MEASURES.values():
-        statistics |= {f"min_{measure}": F.min(measure), f"max_{measure}": F.max(measure)}
-    return statistics
+    ranges = (f"{end}({name}) {over} AS {end}_{name}" for name in SCORE_MEASURES.values() for end in ("min", "max"))
+    return F.expr(f"struct(count(*) {over} AS n_zones, {', '.join(ranges)}) AS peers")
 
 
 def _with_index(hotspots: DataFrame, rules: RankingRules) -> DataFrame:
@@ -149,17 +147,14 @@ def _with_index(hotspots: DataFrame, rules: RankingRules) -> DataFrame:
     return hotspots.withColumns(scores).withColumn("epi", priority_index(rules))
 
 
-def _rank_in_windows(hotspots: DataFrame, rules: RankingRules, by: Sequence[str], order: list) -> DataFrame:
-    group = Window.partitionBy(*by)
-    peers = F.struct(*(statistic.over(group).alias(name) for name, statistic in _peer_statistics().items()))
-    indexed = _with_index(hotspots.withColumn("peers", peers), rules)
-    return indexed.withColumn("priority_rank", F.row_number().over(group.orderBy(*order)).cast("long"))
+def _rank_in_windows(hotspots: DataFrame, rules: RankingRules, by: Sequence[str], order: Order) -> DataFrame:
+    compared = hotspots.select("*", _peers(f"OVER (PARTITION BY {', '.join(by)})" if by else "OVER ()"))
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return _with_index(compared, rules).withColumn("priority_rank", rank.cast("long"))
 
 
-def _rank_across_cluster(hotspots: DataFrame, rules: RankingRules, by: Sequence[str], order: list) -> DataFrame:
+def _rank_across_cluster(hotspots: DataFrame, rules: RankingRules, by: Sequence[str], order: Order) -> DataFrame:
     hotspots = materialize(hotspots)
-    peers = hotspots.groupBy(*by).agg(
-        F.struct(*(statistic.alias(name) for name, statistic in _peer_statistics().items())).alias("peers")
-    )
+    peers = hotspots.groupBy(*by).agg(_peers())
     compared = hotspots.join(peers, list(by)) if by else hotspots.withColumn("peers", peers.scalar())
     return with_position_in_group(_with_index(compared, rules), by, order, "priority_rank")

@@ -18,13 +18,12 @@ _application_folders: dict[tuple[str, str], str] = {}
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kerbline-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if not context.getCheckpointDir():
+        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="kerbline-"))
+    return folder or context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession) -> str:

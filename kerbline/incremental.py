@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import date_of, parse_instant
 from kerbline.operators import versions
 from kerbline.operators.cleaning import city_events, require_event_time, within_box
+from kerbline.operators.ordering import distinct_values
 from kerbline.operators.scoring import CELL, score_records, with_cell
 from kerbline.operators.zones import rank_zones, zone_metrics
 from kerbline.settings import STANDARD, Settings
@@ -130,12 +131,7 @@ def daily_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every date of either `daily_totals` with both sets of figures, and whether it `is_restated`."""
     old = before.selectExpr("date", "violation_count AS old_violation_count", "total_cis AS old_total_cis")
     both = old.join(after.select("date", "violation_count", "total_cis"), "date", "full").fillna(0)
-    return both.withColumn("is_restated", F.expr("violation_count != old_violation_count OR total_cis != old_total_cis"))
-
-
-def distinct_values(rows: DataFrame, partition_column: str) -> list:
-    """The partitions that rows fall in. Only for columns with few values, such as dates or buckets."""
-    return sorted(value for (value,) in rows.select(partition_column).distinct().collect())
+    return both.selectExpr("*", "violation_count != old_violation_count OR total_cis != old_total_cis AS is_restated")
 
 
 def _bucket(ids_per_bucket: int) -> Column:

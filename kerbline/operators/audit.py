@@ -111,19 +111,19 @@ def score_distribution(screened: DataFrame) -> DataFrame:
     A score is a product of three lookups, so there are only a few hundred values. The median is read off
     their histogram.
     """
-    histogram = screened.where("has_labels").groupBy("cis_milli").agg(F.expr("count(*) AS n"))
-    same_sign = Window.partitionBy(F.expr("cis_milli > 0"))
-    running = histogram.withColumns(
-        {"up_to": F.sum("n").over(same_sign.orderBy("cis_milli")), "total": F.sum("n").over(same_sign)}
-    )
-    lower_middle = "min(cis_milli) FILTER (WHERE cis_milli > 0 AND 2 * up_to >= total)"
-    upper_middle = "min(cis_milli) FILTER (WHERE cis_milli > 0 AND 2 * up_to > total)"
+    # Aggregates skip nulls, so a null score leaves the zeros out of the statistics.
+    score = F.expr("if(scored, cis_milli, NULL) AS score")
+    histogram = screened.where("has_labels").groupBy("scored", score).agg(F.expr("count(*) AS n"))
+    alike = Window.partitionBy("scored")
+    running = histogram.withColumns({"up_to": F.sum("n").over(alike.orderBy("score")), "total": F.sum("n").over(alike)})
+    lower_middle = "min(score) FILTER (WHERE 2 * up_to >= total)"
+    upper_middle = "min(score) FILTER (WHERE 2 * up_to > total)"
     return running.agg(
-        F.expr("coalesce(sum(n) FILTER (WHERE cis_milli <= 0), 0) AS n_zero"),
-        F.expr("coalesce(sum(n) FILTER (WHERE cis_milli > 0), 0) AS n_positive"),
-        as_cis(F.expr("sum(n * cis_milli) FILTER (WHERE cis_milli > 0) / sum(n) FILTER (WHERE cis_milli > 0)")).alias("mean_cis"),
+        F.expr("coalesce(sum(n) FILTER (WHERE NOT scored), 0) AS n_zero"),
+        F.expr("coalesce(sum(n) FILTER (WHERE scored), 0) AS n_positive"),
+        as_cis(F.expr("sum(n * score) / sum(n) FILTER (WHERE scored)")).alias("mean_cis"),
         as_cis(F.expr(f"({lower_middle} + {upper_middle}) / 2")).alias("median_cis"),
-        as_cis(F.expr("max(cis_milli) FILTER (WHERE cis_milli > 0)")).alias("max_cis"),
+        as_cis(F.max("score")).alias("max_cis"),
     )
 
 

@@ -60,8 +60,11 @@ class _Mesh:
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add each point's `row` and `col`. Scaling by a power of two keeps patches exactly nested."""
-        row, col = (f"floor({axis} * {self._per_square})" for axis in (f"latitude / {self.lat_step}D", f"longitude / {self.lon_step}D"))
-        return points.withColumns({"row": F.expr(row), "col": F.expr(col)})
+        return points.selectExpr(
+            "*",
+            f"floor(latitude / {self.lat_step}D * {self._per_square}) AS row",
+            f"floor(longitude / {self.lon_step}D * {self._per_square}) AS col",
+        )
 
     def square_id(self, row: str, col: str) -> Column:
         """One number for the unsplit square that a patch lies in."""
@@ -128,7 +131,8 @@ def _links_between_squares(points: DataFrame, mesh: _Mesh) -> DataFrame:
     while True:
         pairs = pairs.withColumns({"a": mesh.square_id("row_a", "col_a"), "b": mesh.square_id("row_b", "col_b")})
         links.append(materialize(_linked_among_tried(pairs, mesh)))
-        unsettled = materialize(pairs.where("has_more_a OR has_more_b").join(links[-1], ["a", "b"], "left_anti").select(*_PAIR))
+        partly_tried = pairs.where("has_more_a OR has_more_b")
+        unsettled = materialize(partly_tried.join(links[-1], ["a", "b"], "left_anti").select(*_PAIR))
         if unsettled.isEmpty():
             return reduce(DataFrame.union, links)
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators import offenders, patrols
@@ -25,9 +25,15 @@ def matrix_document(cells: DataFrame, row: str, column: str, value: str) -> Data
 
 def offender_document(city_concentration: DataFrame, top_offenders: DataFrame) -> DataFrame:
     """The shares of the worst vehicles, the concentration curve and the top chronic offenders."""
+    tier_breakdown = offenders.tier_breakdown(city_concentration).selectExpr(
+        *map(offenders.share_column, offenders.TOP_PERCENTS),
+        "struct(chronic_count AS count, chronic_population_share_pct AS population_share_pct,"
+        " chronic_cis_share_pct AS cis_share_pct) AS chronic_offenders_3_plus",
+        "total_unique_vehicles",
+    )
     return _document(
-        city_concentration,
-        tier_breakdown=_as_object(offenders.tier_breakdown(city_concentration)),
+        city_concentration.sparkSession,
+        tier_breakdown=_as_object(tier_breakdown),
         lorenz_curve_data=_as_list(offenders.lorenz_points(city_concentration), ["x"]),
         top_chronic_offenders=_as_list(top_offenders, ["offender_rank"]),
     )
@@ -50,7 +56,7 @@ def metadata_document(
         f" over the top {settings.patrol.max_stops} critical zones."
     )
     return _document(
-        data_summary,
+        data_summary.sparkSession,
         data_summary=_as_object(data_summary),
         **({} if model_performance is None else {"model_performance": _as_object(model_performance)}),
         methodology_upgrades=_texts(intersection_mapping=intersection_method, routing_optimization=routing),
@@ -60,7 +66,13 @@ def metadata_document(
 
 def model_performance(backtest: DataFrame, importances: DataFrame) -> DataFrame:
     """One row for `metadata_document`: the backtest's summary to four places, and the importances."""
-    published = {"r2_score": "r2_mean", "mae": "mae_mean", "rmse": "rmse_mean", "cv_r2_std": "r2_std", "cv_mae_std": "mae_std"}
+    published = {
+        "r2_score": "r2_mean",
+        "mae": "mae_mean",
+        "rmse": "rmse_mean",
+        "cv_r2_std": "r2_std",
+        "cv_mae_std": "mae_std",
+    }
     summary = backtest.selectExpr(*(f"bround(max({column}), 4) AS {name}" for name, column in published.items()))
     largest_first = _as_list(importances, ["importance_rank"], ["feature", "importance"])
     return summary.select(
@@ -73,9 +85,9 @@ def model_performance(backtest: DataFrame, importances: DataFrame) -> DataFrame:
     )
 
 
-def _document(any_frame: DataFrame, **parts: Column) -> DataFrame:
+def _document(spark: SparkSession, **parts: Column) -> DataFrame:
     document = F.struct(*(part.alias(name) for name, part in parts.items()))
-    return any_frame.sparkSession.range(1, numPartitions=1).select(document.alias("document"))
+    return spark.range(1, numPartitions=1).select(document.alias("document"))
 
 
 def _as_object(one_row: DataFrame) -> Column:

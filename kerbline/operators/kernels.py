@@ -10,6 +10,7 @@ import math
 import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -53,17 +54,16 @@ def component_finder(chunk_edges: int, seed: int) -> Callable[[Batches], Batches
 
 
 def spread_distances(edges: pa.Table, known: pa.Table) -> pa.Table:
-    """Dijkstra's search through one block of edges, from the `known` nodes that are marked `is_start`.
+    """Dijkstra's search through one block of edges, from those of its `known` nodes whose distance `is_news`.
 
-    Returns the nodes whose distance it lowered.
+    Returns the known nodes whose distance it lowered.
     """
     leaving = defaultdict(list)
     for src, dst, length in zip(*(edges[name].to_numpy().tolist() for name in ("src", "dst", "length_m"))):
         leaving[src].append((dst, length))
-    entries = known.to_pylist()
-    before = {entry["node"]: entry["metres"] for entry in entries}
-    frontier = sorted((entry["metres"], entry["node"]) for entry in entries if entry["is_start"])
-    best = dict(before)
+    nodes, before = known["node"].to_pylist(), known["metres"].to_pylist()
+    best = dict(zip(nodes, before))
+    frontier = sorted(compress(zip(before, nodes), known["is_news"].to_pylist()))
     while frontier:
         metres, node = heapq.heappop(frontier)
         if metres > best[node]:
@@ -72,14 +72,8 @@ def spread_distances(edges: pa.Table, known: pa.Table) -> pa.Table:
             if metres + length < best.get(neighbour, math.inf):
                 best[neighbour] = metres + length
                 heapq.heappush(frontier, (metres + length, neighbour))
-    lowered = [node for node, metres in best.items() if metres < before.get(node, math.inf)]
-    return pa.table(
-        {
-            "node": pa.array(lowered, pa.int64()),
-            "metres": pa.array([best[node] for node in lowered], pa.float64()),
-            "found_in": pa.repeat(known["block"][0], len(lowered)),
-        }
-    )
+    after = np.array([best[node] for node in nodes])
+    return known.select(["block", "node"]).append_column("metres", [after]).filter(after < before)
 
 
 def tour_planner(vehicles: int, max_tour_m: int, span_cost: int) -> Callable[[pa.Table], pa.Table]:

@@ -149,7 +149,11 @@ def _shortlists(points: DataFrame, sites: DataFrame, levels: Sequence[int], poin
     for coarse, fine in pairwise(levels):
         pairs = split(pairs, points_at(fine, coarse), nodes_at(fine, coarse))
     single_nodes = sites.selectExpr(
-        f"shiftright(z, {levels[-1]}) AS node_parent", "node_id", "lat AS node_lat", "lon AS node_lon", "0D AS node_radius"
+        f"shiftright(z, {levels[-1]}) AS node_parent",
+        "node_id",
+        "lat AS node_lat",
+        "lon AS node_lon",
+        "0D AS node_radius",
     )
     pairs = split(pairs, points_at(point_level, levels[-1]), single_nodes)
     return pairs.groupBy("tile").agg(

@@ -47,7 +47,9 @@ def top(rows: DataFrame, order: Order, k: int, name: str) -> DataFrame:
     return rows.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int = 1, name: str | None = None) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Order, k: int = 1, name: str | None = None
+) -> DataFrame:
     """The first `k` rows of each group, numbered from 1 in column `name` if one is given.
 
     Spark applies a limit like this in every task before the shuffle too, so that even a huge group sends
@@ -56,3 +58,8 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int =
     place = name or "_place"
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(f"{place} <= {k}").drop("_place")
+
+
+def distinct_values(rows: DataFrame, partition_column: str) -> list:
+    """The partitions that rows fall in, sorted. Only for columns with few values, such as dates or buckets."""
+    return sorted(value for (value,) in rows.select(partition_column).distinct().collect())

@@ -10,7 +10,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbline.functions.geo import great_circle_sql, whole_metres
 from kerbline.functions.impact import MILLI, as_cis
@@ -67,7 +66,7 @@ def plan_patrols(stops: DataFrame, rules: PatrolRules = STANDARD.patrol) -> Data
     area with too few stops, or with stops too far apart for the longest tour allowed, gets no rows.
     """
     plannable = _with_legs(stops).where(f"size(legs) >= {rules.min_stops}").withColumn("legs", F.expr("legs.metres"))
-    planned = StructType(list(stops.schema)).add("vehicle", "integer").add("stop_seq", "integer").add("plan_cost", "long")
+    planned = f"{ddl(dict(stops.dtypes))}, vehicle int, stop_seq int, plan_cost bigint"
     planner = tour_planner(rules.vehicles, rules.max_tour_m, rules.span_cost)
     return plannable.groupBy("area").applyInArrow(planner, planned)
 

@@ -61,21 +61,19 @@ def violation_breakdown(scored: DataFrame, k: int | None = None) -> DataFrame:
 
 def vehicle_breakdown(scored: DataFrame, k: int | None = None) -> DataFrame:
     """Vehicle types ranked by records, or the first `k`."""
-    return _ranked(_vehicle_counts(scored), "count", "vehicle_type", k)
+    counts = scored.where("vehicle_type IS NOT NULL").groupBy("vehicle_type").count()
+    return _ranked(counts, "count", "vehicle_type", k)
 
 
 def vehicle_mix_with_rest(scored: DataFrame, k: int = 7, rest_label: str = "Others") -> DataFrame:
     """The `k` commonest vehicle types, then one slot for all others, present even if it is empty."""
-    counts = _vehicle_counts(scored)
-    leaders = _ranked(counts, "count", "vehicle_type", k)
-    rest = F.struct(F.lit(k + 1).alias("slot"), F.lit(rest_label).alias("label"))
-    # The last slot receives every record and gives back those of the leaders.
-    moves = F.array(
-        F.expr("struct(struct(int(sort_rank) AS slot, vehicle_type AS label) AS to, count)"),
-        F.struct(rest.alias("to"), F.expr("-count AS count")),
+    slots = vehicle_breakdown(scored).select(
+        F.expr(f"int(least(sort_rank, {k + 1})) AS slot"),
+        F.when(F.col("sort_rank") <= k, F.col("vehicle_type")).otherwise(rest_label).alias("label"),
+        "count",
     )
-    everything = counts.agg(rest.alias("to"), F.expr("coalesce(sum(count), 0) AS count"))
-    return leaders.select(F.inline(moves)).union(everything).groupBy("to.slot", "to.label").agg(F.expr("sum(count) AS count"))
+    empty_rest = axis(scored.sparkSession, "slot", [k + 1], "int").select("slot", F.lit(rest_label), F.lit(0))
+    return slots.union(empty_rest).groupBy("slot", "label").agg(F.expr("sum(count) AS count"))
 
 
 def top_labels_and_stations(scored: DataFrame, n_labels: int = 8, n_stations: int = 10) -> DataFrame:
@@ -89,10 +87,6 @@ def top_labels_and_stations(scored: DataFrame, n_labels: int = 8, n_stations: in
     return labels.union(stations)
 
 
-def _vehicle_counts(scored: DataFrame) -> DataFrame:
-    return scored.where("vehicle_type IS NOT NULL").groupBy("vehicle_type").count()
-
-
 def _ranked(totals: DataFrame, measure: str, name: str, k: int | None) -> DataFrame:
     # Names are free text, so nothing bounds how many there are.
     order = [F.desc(measure), name]

@@ -17,12 +17,12 @@ from kerbline.functions.literals import axis
 from kerbline.functions.rounding import percent
 from kerbline.operators.cleaning import status_is_kept
 from kerbline.operators.scoring import CELL, score_records
-from kerbline.operators.zones import is_hotspot, rank_zones, zone_metrics
+from kerbline.operators.zones import RANKING_COLUMNS, is_hotspot, rank_zones, zone_metrics
 from kerbline.settings import STANDARD, TIERS, Settings
 
 CITY_TIME_ZONE = "+05:30"
 
-_RANKING = ("total_cis", "epi", "priority_rank", "priority_tier")
+_RANKING = ("total_cis", *RANKING_COLUMNS)
 
 
 def local_time_ranking(scored: DataFrame, settings: Settings = STANDARD, time_zone: str = CITY_TIME_ZONE) -> DataFrame:

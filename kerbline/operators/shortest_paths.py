@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.literals import axis
 from kerbline.operators.kernels import spread_distances
+from kerbline.operators.ordering import distinct_values, with_position
 from kerbline.sources.scratch import materialize
 
-# Edges that one task searches at a time. A power of two, so that no block spans two partitions.
-BLOCK_EDGES = 2**17
+# Edges that one task searches at a time.
+BLOCK_EDGES = 250_000
 
 
 def shortest_distances(edges: DataFrame, source: int, targets: DataFrame, near: Sequence[str] = ()) -> DataFrame:
@@ -22,40 +23,39 @@ def shortest_distances(edges: DataFrame, source: int, targets: DataFrame, near:
     that has news, and only distances at nodes that blocks share are exchanged. So passes are counted in
     blocks along a route, not in edges, and they go on until no distance falls.
     """
-    blocks = materialize(
-        edges.orderBy(*near, "src", "dst", "length_m").selectExpr(
-            "src", "dst", "length_m", f"monotonically_increasing_id() div {BLOCK_EDGES} AS block"
-        )
-    )
+    shortest_edges = edges.groupBy(*near, "src", "dst").agg(F.expr("min(length_m) AS length_m"))
+    numbered = with_position(shortest_edges, [*near, "src", "dst"], "edge_no", start=0)
+    blocks = materialize(numbered.selectExpr("src", "dst", "length_m", f"edge_no div {BLOCK_EDGES} AS block"))
     start = axis(edges.sparkSession, "node", [source], "bigint")
-    shared = (
-        blocks.selectExpr("explode(array(src, dst)) AS node", "block")
-        .groupBy("node")
-        .agg(F.expr("min(block) < max(block) AS is_shared"))
-        .where("is_shared")
-    )
-    watched = materialize(shared.select("node").union(targets.select("node")).union(start).distinct())
-    entrances = materialize(blocks.selectExpr("src AS node", "block").distinct().join(watched, "node", "left_semi"))
-
-    known = start.selectExpr("node", "0D AS metres", "true AS is_new", "-1L AS found_in")
-    while True:
-        at_entrances = known.join(entrances, "node").selectExpr(
-            "block", "node", "metres", "is_new AND found_in != block AS is_start"
+    known = materialize(
+        _watched_nodes(blocks, targets.select("node").union(start)).selectExpr(
+            "*", f"if(node = {source}, 0D, double('Infinity')) AS metres", f"node = {source} AS is_news"
         )
-        active = materialize(at_entrances.where("is_start").select("block").distinct())
-        if active.isEmpty():
-            return known.join(targets, "node", "left_semi").select("node", "metres")
+    )
+    while active := distinct_values(known.where("is_news"), "block"):
+        is_active = f"block IN ({', '.join(map(str, active))})"
         lowered = (
-            blocks.join(active, "block", "left_semi")
+            blocks.where(is_active)
             .groupBy("block")
-            .cogroup(at_entrances.join(active, "block", "left_semi").groupBy("block"))
-            .applyInArrow(spread_distances, "node bigint, metres double, found_in bigint")
+            .cogroup(known.where(is_active).groupBy("block"))
+            .applyInArrow(spread_distances, "block bigint, node bigint, metres double")
         )
-        known = materialize(_keep_shortest(known, lowered.join(watched, "node", "left_semi")))
+        known = materialize(_share_between_blocks(known.drop("is_news").unionByName(lowered)))
+    reached = known.where("metres < double('Infinity')").select("node", "metres")
+    return reached.union(start.selectExpr("node", "0D")).distinct().join(targets, "node", "left_semi")
+
+
+def _watched_nodes(blocks: DataFrame, asked: DataFrame) -> DataFrame:
+    """(block, node) for the nodes that lie in several blocks or were asked about."""
+    members = blocks.selectExpr("block", "explode(array(src, dst)) AS node").distinct()
+    # Being asked about counts like lying in one more block.
+    mentions = members.unionByName(asked.distinct(), allowMissingColumns=True)
+    counted = mentions.withColumn("n", F.expr("count(*) OVER (PARTITION BY node)"))
+    return counted.where("n > 1 AND block IS NOT NULL").drop("n")
 
 
-def _keep_shortest(known: DataFrame, found: DataFrame) -> DataFrame:
-    both = known.withColumn("is_new", F.lit(False)).unionByName(found.withColumn("is_new", F.lit(True)))
-    # On a tie the known distance wins, so an equally long route is no news.
-    shortest = both.groupBy("node").agg(F.expr("min(struct(metres, is_new, found_in)) AS shortest"))
-    return shortest.select("node", "shortest.*")
+def _share_between_blocks(distances: DataFrame) -> DataFrame:
+    """Give a node its lowest distance in all its blocks. It is news to those that did not find it themselves."""
+    own = distances.repartition("node").groupBy("node", "block").agg(F.expr("min(metres) AS own"))
+    shared = own.withColumn("metres", F.expr("min(own) OVER (PARTITION BY node)"))
+    return shared.selectExpr("block", "node", "metres", "metres < own AS is_news")

@@ -20,8 +20,8 @@ HLL_PRECISION = 13
 # Quantiles are off by at most one ten-thousandth of the vehicles, in rank.
 QUANTILE_ACCURACY = 10_000
 
-# Plates are split this many ways by hash, so that no one task has to merge every task's whole sketch.
-FREQUENCY_SHARDS = 64
+# Tasks' sketches are first merged in this many groups, so that no one task has to merge them all.
+MERGE_GROUPS = 256
 
 
 def zone_vehicle_estimates(scored: DataFrame) -> DataFrame:
@@ -76,23 +76,20 @@ def offender_cutoffs(scored: DataFrame, percents: Sequence[int] = CURVE_PERCENTS
 def frequent_vehicles(scored: DataFrame, min_share: float = 0.0004) -> DataFrame:
     """Every plate with at least `min_share` of the plated records, and none with under half that share.
 
-    A frequent-items sketch that tracks m plates miscounts by under 3/m of the records it sees. It is
-    sized to be off by a quarter of `min_share`, even if one shard gets every record, and plates are
-    reported from three quarters of it.
+    No plate is shuffled: each task passes on one frequent-items sketch of fixed size. A sketch that tracks
+    m plates miscounts by under 3/m of the records, also after merging. It is sized to be off by a quarter
+    of `min_share`, and plates are reported from three quarters of it.
     """
-    tracked = math.ceil(12 / min_share)
-    could_qualify = math.ceil(2 / min_share)
-    shards = (
-        scored.where("vehicle_number IS NOT NULL")
-        .groupBy(F.expr(f"pmod(hash(vehicle_number), {FREQUENCY_SHARDS})"))
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"approx_top_k(vehicle_number, {could_qualify}, {tracked}) AS leaders"),
-        )
+    tracked, could_qualify = math.ceil(12 / min_share), math.ceil(2 / min_share)
+    plated = scored.where("vehicle_number IS NOT NULL")
+    partly_merged = plated.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(vehicle_number, {tracked}) AS plates")
     )
-    with_total = shards.selectExpr("leaders", "sum(n) OVER () AS n_records")
-    plates = with_total.selectExpr("inline(leaders) AS (vehicle_number, approx_violations)", "n_records")
-    return plates.where(f"approx_violations >= {0.75 * min_share}D * n_records")
+    merged = partly_merged.selectExpr("sum(n) AS n_records", f"approx_top_k_combine(plates, {tracked}) AS plates")
+    leaders = merged.selectExpr(
+        f"inline(approx_top_k_estimate(plates, {could_qualify})) AS (vehicle_number, approx_violations)", "n_records"
+    )
+    return leaders.where(f"approx_violations >= {0.75 * min_share}D * n_records")
 
 
 def _plate_sketch() -> Column:

@@ -34,21 +34,27 @@ SCORE_MEASURES = {
     "score_severity": "max_cis",
 }
 
+RANKING_COLUMNS = ("epi", "priority_rank", "priority_tier")
+
 # The number of zones is bounded by the city's area, not by the number of records: the standard grid has
 # under 200,000 cells. Up to this bound one task sorts them; beyond it they are range-sorted.
 MAX_CELLS_SORTED_IN_ONE_TASK = 1_000_000
 
 
 def zone_metrics(scored: DataFrame, grid: Grid = STANDARD.grid, by: Sequence[str] = ()) -> DataFrame:
-    """Volume, impact, persistence and vehicles of every cell, separately for each group of `by`."""
-    totals = scored.groupBy(*by, *CELL).agg(
-        F.expr("count(*) AS total_violations"),
-        F.expr("sum(cis_milli) AS cis_milli"),
-        F.expr("max(cis_milli) AS max_cis_milli"),
-        F.expr("count(DISTINCT date) AS n_days_active"),
-        *([F.expr("count(DISTINCT vehicle_number) AS n_unique_vehicles")] if "vehicle_number" in scored.columns else []),
-    )
-    return with_derived_metrics(totals, grid)
+    """Volume, impact and persistence of every cell, separately for each group of `by`.
+
+    Distinct vehicles, by far the costliest measure, are counted if the records come with their plates.
+    """
+    totals = [
+        "count(*) AS total_violations",
+        "sum(cis_milli) AS cis_milli",
+        "max(cis_milli) AS max_cis_milli",
+        "count(DISTINCT date) AS n_days_active",
+    ]
+    if "vehicle_number" in scored.columns:
+        totals.append("count(DISTINCT vehicle_number) AS n_unique_vehicles")
+    return with_derived_metrics(scored.groupBy(*by, *CELL).agg(*map(F.expr, totals)), grid)
 
 
 def with_derived_metrics(totals: DataFrame, grid: Grid = STANDARD.grid) -> DataFrame:
@@ -113,8 +119,8 @@ def priority_index(rules: RankingRules = STANDARD.ranking) -> Column:
 
 def priority_tier(rank: str, n_zones: str, rules: RankingRules = STANDARD.ranking) -> Column:
     """The tier that a rank falls in, by its fraction of all zones."""
-    upper_tiers = " ".join(f"WHEN {rank} / {n_zones} <= {cut}D THEN '{tier}'" for tier, cut in zip(TIERS, rules.tier_cuts))
-    return F.expr(f"CASE {upper_tiers} ELSE '{TIERS[-1]}' END")
+    upper_tiers = (f"WHEN {rank} / {n_zones} <= {cut}D THEN '{tier}'" for tier, cut in zip(TIERS, rules.tier_cuts))
+    return F.expr(f"CASE {' '.join(upper_tiers)} ELSE '{TIERS[-1]}' END")
 
 
 def rank_zones(metrics: DataFrame, settings: Settings = STANDARD, by: Sequence[str] = ()) -> DataFrame:

@@ -25,6 +25,7 @@ _JOBS = (
     quality.dropped_records,
     quality.station_data_quality,
     quality.score_distribution,
+    quality.dataset_profile,
     quality.cell_concentration,
     quality.run_metadata,
     hotspots.zone_metrics,
@@ -79,6 +80,7 @@ _JOBS = (
     forecasting.lag_baseline_errors,
     forecasting.risk_backtest,
     forecasting.forest_size_comparison,
+    forecasting.risk_feature_ablation,
     forecasting.risk_model_training,
     forecasting.risk_panel_scoring,
     forecasting.risk_request_scoring,

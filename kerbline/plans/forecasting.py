@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.incremental import distinct_values
+from kerbline.operators.ordering import distinct_values
 from kerbline.operators.zone_views import critical_zones
 from kerbline.plans.run import Run
 from kerbline.risk import features, forecasts, hourly, model, panel, validation
@@ -109,6 +109,13 @@ def forest_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.compare_forests(features.risk_features(data.panel, data.codes))
 
 
+def risk_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the last fold's errors change with true clock lags, and without the predicted hour's own vehicle type."""
+    data = TrainingData(Run(spark, data_dir).scored())
+    rows = features.risk_features(panel.with_clock_lags(data.panel), data.codes, keep=panel.CLOCK_LAGS)
+    return validation.compare_forests(rows, validation.FEATURE_SETS).drop("n_trees", "max_depth", "min_leaf_rows")
+
+
 def risk_model_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the risk forest on all history, save it with its encoders, and publish the importances."""
     run = Run(spark, data_dir, out_dir)

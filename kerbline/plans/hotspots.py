@@ -50,7 +50,7 @@ def zone_dominant_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hotspot zones, ranked by enforcement priority index and sorted into four tiers."""
     ranked = Run(spark, data_dir).ranked_zones()
-    return ranked.select("cluster_id", *zones.SCORE_MEASURES, "epi", "priority_rank", "priority_tier")
+    return ranked.select("cluster_id", *zones.SCORE_MEASURES, *zones.RANKING_COLUMNS)
 
 
 def top_priority_zones(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

@@ -35,6 +35,12 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.score_distribution(audit.screen_records(run.table("violations"), run.settings))
 
 
+def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at a new export: its usable records, the dates that they span and their stations."""
+    run = Run(spark, data_dir)
+    return audit.dataset_profile(audit.screen_records(run.table("violations"), run.settings))
+
+
 def cell_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that no single cell holds so many records that it dominates the ranking."""
     return audit.cell_concentration(Run(spark, data_dir).scored())

@@ -8,10 +8,12 @@ call the functions of `kerbline.streaming` directly.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbline.operators.zones import RANKING_COLUMNS
 from kerbline.plans.run import Run
 from kerbline.sources import csv_files, replay
 from kerbline.sources.scratch import scratch_path
@@ -37,7 +39,9 @@ def stream_score_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_hour_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly impact of every cell and station current."""
     hours = _replay_records(Run(spark, data_dir), totals.maintain_zone_hours, totals.ZONE_HOURS)
-    return hours.select("cluster_id", "hour_start", "police_station", "total_cis", "violation_count", "dominant_vehicle")
+    return hours.select(
+        "cluster_id", "hour_start", "police_station", "total_cis", "violation_count", "dominant_vehicle"
+    )
 
 
 def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +53,7 @@ def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the hotspot ranking as records arrive."""
     ranking = _replay_records(Run(spark, data_dir), totals.maintain_zone_ranking, totals.ZONE_RANKING)
-    return ranking.select(
-        "cluster_id", "total_violations", "total_cis", "max_cis", "n_days_active", "epi", "priority_rank", "priority_tier"
-    )
+    return ranking.select("cluster_id", "total_violations", "total_cis", "max_cis", "n_days_active", *RANKING_COLUMNS)
 
 
 def stream_chronic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +64,8 @@ def stream_chronic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's records by review status current as outcomes arrive."""
     run = Run(spark, data_dir)
-    records = run.table("violations")
-    _replay(run, "violation_updates", "update_id", lambda updates: backlog.maintain_review_backlog(records, updates, run.outputs))
+    job = partial(backlog.maintain_review_backlog, run.table("violations"), outputs=run.outputs)
+    _replay(run, "violation_updates", "update_id", job)
     return run.outputs.table(backlog.REVIEW_BACKLOG).read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline import incremental
 from kerbline.operators.cleaning import drop_unused
 from kerbline.operators.reports import daily_totals
+from kerbline.operators.zones import RANKING_COLUMNS
 from kerbline.plans.run import Run
 from kerbline.sources.schemas import RECORD_FIELDS
 
@@ -29,7 +30,7 @@ def incremental_zone_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     before = store.ranking.read()
     store.refresh(drop_unused(run.table("violations")), run.table("violation_updates"))
     after = store.ranking.read().select(
-        "cluster_id", "total_violations", "total_cis", "max_cis", "n_unique_vehicles", "epi", "priority_rank", "priority_tier"
+        "cluster_id", "total_violations", "total_cis", "max_cis", "n_unique_vehicles", *RANKING_COLUMNS
     )
     return incremental.ranking_changes(before, after)
 

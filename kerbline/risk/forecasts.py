@@ -84,6 +84,6 @@ def _lags_as_of(panel: DataFrame, zone_hours: DataFrame) -> DataFrame:
     timeline = panel.select(*PANEL_KEY, LABEL).unionByName(zone_hours, allowMissingColumns=True)
     # An asked row has no station, so it sorts before the observed rows of its own hour.
     history = "PARTITION BY cluster_id ORDER BY date, hour, police_station NULLS FIRST"
-    lags = (f"coalesce(lag({LABEL}, {rows}) IGNORE NULLS OVER ({history}), 0D) AS {name}" for name, rows in ROW_LAGS.items())
+    lags = (f"lag({LABEL}, {rows}, 0D) IGNORE NULLS OVER ({history}) AS {name}" for name, rows in ROW_LAGS.items())
     known_cell = f"count({LABEL}) OVER (PARTITION BY cluster_id) > 0 AS known_cell"
     return timeline.selectExpr("*", known_cell, *lags).where(f"{LABEL} IS NULL").drop(LABEL, "police_station")

@@ -48,7 +48,7 @@ def forecast_test_hours(series: DataFrame) -> DataFrame:
         return history.selectExpr(*result, f"0D AS {PREDICTION}")
 
     last_trained = last_hour - (last_hour - first_hour + 1) // TEST_PARTS
-    rows = with_calendar_features(history).withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))
+    rows = with_calendar_features(history).withColumn("features", array_to_vector(F.array(*map(F.expr, _FEATURES))))
     regression = LinearRegression(labelCol=LABEL, solver="normal", regParam=RIDGE_PENALTY)
     model = regression.fit(rows.where(f"epoch_hour <= {last_trained}"))
     predicted = model.transform(rows.where(f"epoch_hour > {last_trained}"))

@@ -61,8 +61,8 @@ def with_row_lags(panel: DataFrame) -> DataFrame:
 
     The panel has no rows for quiet hours, so despite their names these may reach back weeks.
     """
-    cell_history = Window.partitionBy("cluster_id").orderBy("date", "hour", "police_station")
-    return panel.withColumns({name: F.lag("total_cis", rows, 0.0).over(cell_history) for name, rows in ROW_LAGS.items()})
+    history = Window.partitionBy("cluster_id").orderBy("date", "hour", "police_station")
+    return panel.withColumns({name: F.lag("total_cis", rows, 0.0).over(history) for name, rows in ROW_LAGS.items()})
 
 
 def with_clock_lags(panel: DataFrame) -> DataFrame:

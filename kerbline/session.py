@@ -21,6 +21,21 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For one machine and modest data, where time goes into compiling plans and touching fresh memory.
+SINGLE_MACHINE = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-Xms4g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+        " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2048",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def start_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. They also run on any other session, with the same results."""

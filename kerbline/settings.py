@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
 
 from kerbline import default_weights
 
@@ -116,6 +116,10 @@ class ForestShape:
     seed: int = 42
     features: tuple[str, ...] = RISK_FEATURES
 
+    def with_features(self, remove: Collection[str] = (), add: Collection[str] = ()) -> ForestShape:
+        """The same forest on other inputs."""
+        return replace(self, features=(*(name for name in self.features if name not in remove), *add))
+
 
 @dataclass(frozen=True)
 class PatrolRules:

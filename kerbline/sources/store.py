@@ -13,6 +13,7 @@ Readers see the old state or the new one, never a mixture. A table has one write
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable
 from urllib.parse import unquote
@@ -28,6 +29,7 @@ COMMITS_KEPT = 10
 
 _COMMITS = "_commits"
 _PART = "part"
+_VERSION_NAME = re.compile(r"v\d+-[0-9a-f]+")
 
 
 class StoredTable:
@@ -55,6 +57,12 @@ class StoredTable:
         """The paths of the subfolders that hold the current contents."""
         return [self._folder.path_of(part) for part in self._current()["parts"].values()]
 
+    def superseded_folders(self) -> list[str]:
+        """The paths of subfolders that are no longer part of the table, for a retention job to expire."""
+        in_use = _versions_of(self._current())
+        versions = (name for name in self._folder.names_in("") if _VERSION_NAME.fullmatch(name))
+        return [self._folder.path_of(name) for name in versions if name not in in_use]
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows: all of them, or those of the given partition values."""
         state = self._current()
@@ -123,7 +131,7 @@ class StoredTable:
         if len(self._own_commits) <= COMMITS_KEPT:
             return
         self._folder.discard(_commit_name(self._own_commits.pop(0)))
-        in_use = {part.partition("/")[0] for state in self._own_commits for part in state["parts"].values()}
+        in_use = set().union(*map(_versions_of, self._own_commits))
         for version in self._own_versions - in_use:
             self._folder.discard(version)
         self._own_versions &= in_use
@@ -133,6 +141,10 @@ def _commit_name(state: dict) -> str:
     return f"{_COMMITS}/{state['number']:010d}.json"
 
 
+def _versions_of(state: dict) -> set[str]:
+    return {part.partition("/")[0] for part in state["parts"].values()}
+
+
 def _layout(rows: DataFrame, format: str, partition_by: str | None) -> dict:
     return {"format": format, "partition_by": partition_by, "schema": rows.schema.jsonValue()}
 

@@ -49,4 +49,5 @@ def raise_chronic_alerts(
             batch.append_once(alerts, raised)
             batch.append_once(openings, new_openings.select(*_OPENING))
 
-    return for_each_scored_batch(records, alert, outputs.checkpoint(CHRONIC_ALERTS), settings, every, ["vehicle_number"])
+    checkpoint = outputs.checkpoint(CHRONIC_ALERTS)
+    return for_each_scored_batch(records, alert, checkpoint, settings, every, columns=["vehicle_number"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbline.functions.literals import small_table
 from kerbline.sources import csv_files
 from kerbline.sources.outputs import Outputs
 from kerbline.streaming.batches import MicroBatch, for_each_batch
@@ -27,7 +28,11 @@ def load_exports(lines: DataFrame, outputs: Outputs, every: str | None = None) -
 
 def load_report(outputs: Outputs) -> DataFrame:
     """Per export file: the lines loaded and quarantined, the records without a position, and the range of ids."""
-    lines = outputs.table(LOADED_RECORDS).read().unionByName(outputs.table(QUARANTINED_LINES).read(), allowMissingColumns=True)
+    columns = "file_name string, line_text string, record_id bigint, latitude double, longitude double"
+    lines = small_table(outputs.spark, [], columns)
+    for table in map(outputs.table, (LOADED_RECORDS, QUARANTINED_LINES)):
+        if table.exists:
+            lines = lines.unionByName(table.read(), allowMissingColumns=True)
     return lines.groupBy("file_name").agg(
         F.expr("count(record_id) AS n_loaded"),
         F.expr("count(line_text) AS n_quarantined"),

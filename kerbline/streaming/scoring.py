@@ -40,7 +40,8 @@ def for_each_scored_batch(
     assessed = with_impact(events, settings)
     if columns is not None:
         assessed = assessed.select(*_ALWAYS_CARRIED, *columns)
-    stream = assessed.withColumn("is_marker", F.lit(False)).unionByName(_new_event_markers(events), allowMissingColumns=True)
+    unmarked = assessed.withColumn("is_marker", F.lit(False))
+    stream = unmarked.unionByName(_new_event_markers(events), allowMissingColumns=True)
 
     def newly_scored(batch: DataFrame) -> DataFrame:
         follows_marker = F.expr("lag(is_marker) OVER (PARTITION BY record_id ORDER BY is_marker DESC)")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.functions.clock import epoch_hour_of_slot
 from kerbline.functions.impact import as_cis
-from kerbline.incremental import distinct_values
+from kerbline.operators.ordering import distinct_values
 from kerbline.operators.reports import daily_totals
 from kerbline.operators.scoring import CELL
 from kerbline.operators.zones import rank_zones, with_derived_metrics
@@ -84,8 +84,8 @@ def maintain_zone_ranking(
                 F.expr("array_distinct(flatten(collect_list(dates))) AS dates"),
             )
             cells.replace(totals, batch_id=batch.batch_id)
-        metrics = with_derived_metrics(cells.read().withColumn("n_days_active", F.expr("bigint(size(dates))")), settings.grid)
-        ranking.replace(rank_zones(metrics.drop("dates"), settings))
+        so_far = cells.read().selectExpr("* EXCEPT (dates)", "bigint(size(dates)) AS n_days_active")
+        ranking.replace(rank_zones(with_derived_metrics(so_far, settings.grid), settings))
 
     return for_each_scored_batch(records, republish, outputs.checkpoint(ZONE_RANKING), settings, every, columns=[])
 

@@ -1,10 +1,108 @@
-"""Helpers that the tests share."""
+"""Helpers that the tests share. Every plate, station and address in the tests is made up."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from kerbline.plans.definitions import sql_definition
+from kerbline.settings import STANDARD
+from kerbline.sources.schemas import TABLE_SCHEMAS
+
+
+def record(record_id: int, **changes) -> dict:
+    """A valid raw record with its own plate and a score of 7.5, unless `changes` say otherwise."""
+    usual = {
+        "record_id": record_id,
+        "created_datetime": "2026-01-05 08:00:00+00",
+        "modified_datetime": "2026-01-05 09:00:00+00",
+        "latitude": 13.0,
+        "longitude": 77.6,
+        "vehicle_number": f"PLATE-{record_id}",
+        "vehicle_type": "CAR",
+        "violation_type": '["NO PARKING"]',
+        "validation_status": "approved",
+        "police_station": "Mill Lane",
+        "location": "1 Mill Lane, Old Ward, Sample City",
+        "junction_name": None,
+    }
+    return usual | changes
+
+
+def in_cell(row: int, column: int = 0) -> dict:
+    """The coordinates of the middle of a cell, counted from cell 9600_55900."""
+    grid = STANDARD.grid
+    return {"latitude": (9600.5 + row) * grid.lat_step, "longitude": (55900.5 + column) * grid.lon_step}
+
+
+def on_day(day: int, hour: int = 8) -> dict:
+    """A created time in January 2026."""
+    return {"created_datetime": f"2026-01-{day:02d} {hour:02d}:00:00+00"}
+
+
+def hotspot(first_id: int, n: int, days: int = 3, **changes) -> list[dict]:
+    """`n` records at one place, spread over so many days."""
+    return [record(first_id + number, **on_day(1 + number % days), **changes) for number in range(n)]
+
+
+def arrow_table(rows: Iterable[dict | tuple], schema: str) -> pa.Table:
+    """Rows under a schema, which is DDL text or the name of an input table."""
+    fields = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
+
+
+def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str = "violations") -> DataFrame:
+    return spark.createDataFrame(arrow_table(rows, schema))
+
+
+def column(rows: DataFrame, name: str, order_by: str | None = None) -> list:
+    """One column's values, in its own order or another column's."""
+    return [row[0] for row in rows.orderBy(order_by or name).select(name).collect()]
+
+
+def by_key(rows: DataFrame, key: str, *values: str) -> dict:
+    """The value, or tuple of values, of every key. No key may occur twice."""
+    collected = rows.select(key, *values).collect()
+    found = {row[0]: row[1] if len(values) == 1 else tuple(row[1:]) for row in collected}
+    assert len(found) == len(collected)
+    return found
+
+
+def defined_result(data_dir: str, name: str) -> pa.Table:
+    """What the SQL definition of that name gives for a data folder."""
+    with duckdb.connect() as database:
+        for table in TABLE_SCHEMAS:
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return database.sql(sql_definition(name)).to_arrow_table()
+
+
+def metres_between(a: tuple[float, float], b: tuple[float, float]) -> float:
+    """The haversine distance between two points (lat, lon)."""
+    across = math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2
+    return 2 * 6_371_000 * math.asin(math.sqrt(math.sin(math.radians(b[0] - a[0]) / 2) ** 2 + across))
+
+
+def linked_groups(items: Iterable, links: Iterable[tuple]) -> set[frozenset]:
+    """The largest sets of items that chains of links join."""
+    group_of = {item: {item} for item in items}
+    for a, b in links:
+        small, large = sorted((group_of[a], group_of[b]), key=len)
+        if small is not large:
+            large |= small
+            group_of.update(dict.fromkeys(small, large))
+    return {frozenset(group) for group in group_of.values()}
+
+
+def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
+    """`actual` has the rows of `expected`, in the columns of `expected`."""
+    assert_same_tables(actual.select(*expected.columns).toArrow(), expected.toArrow())
 
 
 def plain_rows(table: pa.Table) -> list[tuple]:

@@ -85,7 +85,10 @@ def frequent_vehicles(scored: DataFrame, min_share: float = 0.0004) -> DataFrame
     partly_merged = plated.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
         F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(vehicle_number, {tracked}) AS plates")
     )
-    merged = partly_merged.selectExpr("sum(n) AS n_records", f"approx_top_k_combine(plates, {tracked}) AS plates")
+    # Combining fails on an empty input, so it is done per group, of which there is one or none.
+    merged = partly_merged.groupBy(F.lit(True)).agg(
+        F.expr("sum(n) AS n_records"), F.expr(f"approx_top_k_combine(plates, {tracked}) AS plates")
+    )
     leaders = merged.selectExpr(
         f"inline(approx_top_k_estimate(plates, {could_qualify})) AS (vehicle_number, approx_violations)", "n_records"
     )

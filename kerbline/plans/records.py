@@ -11,7 +11,7 @@ from kerbline.plans.run import Run
 from kerbline.sources import csv_files
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.replay import restore_export_files
-from kerbline.sources.scratch import scratch_path
+from kerbline.sources.scratch import temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -29,9 +29,9 @@ def ingest_folder(spark: SparkSession, exports_dir: str, out_dir: str | None = N
 
 def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore the archived CSV exports and load them as typed records, setting malformed lines aside."""
-    exports_dir = scratch_path(spark)
-    restore_export_files(Run(spark, data_dir).table("export_lines"), exports_dir)
-    return ingest_folder(spark, exports_dir, out_dir)
+    with temporary_folder(spark) as exports_dir:
+        restore_export_files(Run(spark, data_dir).table("export_lines"), exports_dir)
+        return ingest_folder(spark, exports_dir, out_dir)
 
 
 def clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,17 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbline.operators.zones import RANKING_COLUMNS
 from kerbline.plans.run import Run
 from kerbline.sources import csv_files, replay
-from kerbline.sources.scratch import scratch_path
+from kerbline.sources.scratch import temporary_folder
 from kerbline.streaming import alerts, backlog, exports, scoring, totals
 from kerbline.streaming.batches import read_arrivals
 
 
 def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each CSV export exactly once as it lands, and report what became of every file's lines."""
-    run, landing = Run(spark, data_dir), scratch_path(spark)
-    for wave in replay.waves_by_file(run.table("export_lines")):
-        replay.restore_export_files(wave, landing)
-        exports.load_exports(csv_files.read_export_lines(spark.readStream, landing), run.outputs).awaitTermination()
+    run = Run(spark, data_dir)
+    with temporary_folder(spark) as landing:
+        for wave in replay.waves_by_file(run.table("export_lines")):
+            replay.restore_export_files(wave, landing)
+            exports.load_exports(csv_files.read_export_lines(spark.readStream, landing), run.outputs).awaitTermination()
     return exports.load_report(run.outputs)
 
 
@@ -75,7 +76,7 @@ def _replay_records(run: Run, job: Callable[..., StreamingQuery], result: str) -
 
 
 def _replay(run: Run, table: str, id_column: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
-    landing = scratch_path(run.spark)
-    for wave in replay.waves_by_id(run.table(table), id_column):
-        wave.write.mode("append").parquet(landing)
-        start(read_arrivals(run.spark, landing, table)).awaitTermination()
+    with temporary_folder(run.spark) as landing:
+        for wave in replay.waves_by_id(run.table(table), id_column):
+            wave.write.mode("append").parquet(landing)
+            start(read_arrivals(run.spark, landing, table)).awaitTermination()

@@ -16,5 +16,5 @@ SELECT
 FROM timed_records
 WHERE created_at IS NOT NULL
     AND record_id = first_record_id
-    AND latitude BETWEEN 12.7 AND 13.3 AND longitude BETWEEN 77.3 AND 77.9
+    AND in_box
     AND coalesce(validation_status NOT IN ('rejected', 'duplicate'), true)

@@ -3,7 +3,7 @@ SELECT
     CASE
         WHEN created_at IS NULL THEN 'bad_time'
         WHEN record_id != first_record_id THEN 'repeat'
-        WHEN (latitude BETWEEN 12.7 AND 13.3 AND longitude BETWEEN 77.3 AND 77.9) IS NOT TRUE THEN 'outside_box'
+        WHEN in_box IS NOT TRUE THEN 'outside_box'
         WHEN validation_status IN ('rejected', 'duplicate') THEN 'invalid_status'
         WHEN record_id NOT IN (SELECT record_id FROM labelled_records) THEN 'no_labels'
         ELSE 'zero_score'

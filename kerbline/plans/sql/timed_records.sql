@@ -6,10 +6,12 @@ WITH instants AS (
 )
 SELECT
     violations.*,
+    -- Parquet statistics leave out NaN, so a range test alone can be optimised into letting it through.
+    latitude BETWEEN 12.7 AND 13.3 AND longitude BETWEEN 77.3 AND 77.9 AND NOT isnan(latitude + longitude) AS in_box,
     timezone('UTC', created.instant) AS created_at,
     timezone('UTC', modified.instant) AS modified_at,
     min(record_id) OVER (
-        PARTITION BY nullif(latitude, 'NaN'), nullif(longitude, 'NaN'), vehicle_number, created.instant
+        PARTITION BY coalesce(latitude, 'NaN'), coalesce(longitude, 'NaN'), vehicle_number, created.instant
     ) AS first_record_id
 FROM violations
 LEFT JOIN instants created ON created.text = created_datetime

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -43,6 +44,11 @@ def start_session(master: str | None = None, config: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def run_together(spark: SparkSession, tasks: Sequence[Callable[[], Result]]) -> list[Result]:
     """Submit independent tasks at once, so that one's last stragglers do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.session import is_single_machine
 from kerbline.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -20,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if not context.getCheckpointDir():
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not folder and not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="kerbline-"))
     return folder or context.getCheckpointDir()
@@ -35,13 +37,23 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_application_folders[key]}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A scratch path for large files, which are removed as soon as the block ends."""
+    parent, _, name = scratch_path(spark).rpartition("/")
+    try:
+        yield f"{parent}/{name}"
+    finally:
+        Folder(spark, parent).discard(name)
+
+
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once, into a scratch table, and return that table.
 
     This cuts the lineage, lets each later reader prune columns, and tells the planner the true size, so
     that it broadcasts the table in a join only if it is small.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = path or scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -9,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbline.session import is_single_machine
 from kerbline.sources.schemas import TABLE_SCHEMAS
 from kerbline.sources.store import StoredTable
 
@@ -21,6 +23,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 class MicroBatch(NamedTuple):
     """One trigger's rows. After a stop, Spark offers the last batch again under the same `batch_id`."""
@@ -57,7 +62,7 @@ def for_each_batch(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _unless_set(stream.sparkSession, STATE_DEFAULTS):
+    with _state_settings(stream.sparkSession):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -73,13 +78,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply defaults just long enough for a starting query to copy them."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Change the session just long enough for a starting query to copy its settings."""
+    with _starting:
+        changes = {key: value for key, value in STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        if is_single_machine(spark):
+            # Each partition is a state store that Spark never merges, and one machine gains nothing from many.
+            changes[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        before = {key: spark.conf.get(key, None) for key in changes}
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

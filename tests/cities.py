@@ -115,7 +115,8 @@ def _random_record(chance: random.Random, record_id: int) -> dict:
 
 
 def _road_map(chance: random.Random) -> tuple[list, list]:
-    nodes = [(7 * number - 50, *in_cell(chance.uniform(-9, 24), chance.uniform(-9, 24)).values()) for number in range(150)]
+    places = (in_cell(chance.uniform(-9, 24), chance.uniform(-9, 24)) for _ in range(150))
+    nodes = [(7 * number - 50, *place.values()) for number, place in enumerate(places)]
     nodes += [(2000 + number, *nodes[number][1:]) for number in range(10)]
     ids = [node[0] for node in nodes] + [9998, 9999]
     lengths = [None, math.nan, -1.0, 0.0, *(chance.uniform(5, 900) for _ in range(40))]

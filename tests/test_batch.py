@@ -76,7 +76,8 @@ def test_the_metadata_holds_the_summary_and_the_quality_of_the_saved_model(publi
     assert metadata["model_performance"]["rmse"] == round(first_fold.rmse_mean, 4)
     importances = metadata["model_performance"]["feature_importances"]
     assert list(importances) == sorted(RISK_FEATURES, key=lambda name: (-importances[name], name))
-    assert metadata["epi_methodology"]["formula"] == "0.5 * volume_score + 0.3 * persistence_score + 0.2 * severity_score"
+    formula = metadata["epi_methodology"]["formula"]
+    assert formula == "0.5 * volume_score + 0.3 * persistence_score + 0.2 * severity_score"
     saved = RiskModel.load(outputs.table(SAVED_MODEL))
     assert_same_tables(saved.codes.toArrow(), defined_result(city, "category_codes"))
 
@@ -97,7 +98,8 @@ def test_a_rerun_without_map_or_routes_replaces_every_output(spark, published, t
     assert inventory["hotspot_zones_export"] == (12, 7.5 * len(records))
     assert inventory["daily_trend"] == (3, 7.5 * len(records))
     assert inventory["patrol_routes"] == (0, None) and document(outputs, "patrol_routes") == []
-    assert column(outputs.table("hotspot_zones_export").read(), "is_intersection", "priority_rank") == [1] * 10 + [0] * 2
+    zones = outputs.table("hotspot_zones_export").read()
+    assert column(zones, "is_intersection", order_by="priority_rank") == [1] * 10 + [0] * 2
     method = document(outputs, "run_metadata")["methodology_upgrades"]["intersection_mapping"]
     assert method == "Heuristic Proxy (Top 10 EPI Zones)"
     assert f"scored: {len(records)} rows left" in caplog.text and "Route planning failed" in caplog.text

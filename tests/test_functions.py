@@ -78,7 +78,8 @@ def test_any_other_text_has_no_labels(spark):
 
 def test_labels_survive_a_round_trip_at_any_length(spark):
     chance = random.Random(1)
-    lists = [["".join(chance.choices("ab ,[]'\"\\\n\té📍", k=chance.randrange(9))) for _ in range(3)] for _ in range(300)]
+    alphabet = "ab ,[]'\"\\\n\té📍"
+    lists = [["".join(chance.choices(alphabet, k=chance.randrange(9))) for _ in range(3)] for _ in range(300)]
     lists += [["LABEL"] * 20_000, ["x" * 200_000], ["\\" * 50_000]]
     texts = [json.dumps(labels, ensure_ascii=number % 2 == 0) for number, labels in enumerate(lists)]
     assert evaluate(spark, parse_labels("text"), texts) == lists

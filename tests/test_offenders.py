@@ -86,7 +86,7 @@ def test_frequent_plates_of_the_city_are_found(spark, sample_city, scored_rows):
     assert_frequent_plates_found(found, [row["vehicle_number"] for row in scored_rows], 0.0004)
 
 
-def test_frequent_plates_are_found_when_the_sketch_overflows(spark):
+def test_frequent_plates_are_found_when_the_sketch_overflows(spark, many_partitions):
     plates = [f"ONCE-{number}" for number in range(40_000)] + ["STAND-IN"] * 30_000 + [None, ""] * 2000
     plates += [f"FLEET-{size}" for size in range(100, 1600, 100) for _ in range(size)]
     random.Random(3).shuffle(plates)

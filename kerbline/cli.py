@@ -14,12 +14,24 @@ from kerbline.plans.batch import run_batch
 from kerbline.plans.catalog import JOBS
 from kerbline.plans.records import ingest_folder
 from kerbline.session import start_session
-from kerbline.settings import STANDARD
+from kerbline.settings import STANDARD, Settings
+from kerbline.sources.csv_files import read_export_lines
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.tables import read_road_map, read_weights
+from kerbline.streaming import alerts, exports, scoring, totals
+from kerbline.streaming.batches import read_arrivals
 
 ROWS_SHOWN = 20
 
+# The tables that can be kept current from arriving Parquet files of violation records.
+LIVE_TABLES = {
+    scoring.SCORED_RECORDS: scoring.append_scored_records,
+    totals.DAILY_TREND: totals.maintain_daily_trend,
+    totals.ZONE_HOURS: totals.maintain_zone_hours,
+    totals.ZONE_RANKING: totals.maintain_zone_ranking,
+    alerts.CHRONIC_ALERTS: alerts.raise_chronic_alerts,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -34,17 +46,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session(args.master, dict(args.conf))
-    if args.command == "files":
-        print(*sorted(Outputs(spark, args.out).table(args.name).read().inputFiles()), sep="\n")
-    else:
-        args.run(spark, args).show(ROWS_SHOWN, truncate=40)
+    result = args.run(spark, args)
+    if result is not None:
+        result.show(ROWS_SHOWN, truncate=40)
 
 
-def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
     weights = read_weights(spark, args.weights) if args.weights else STANDARD.weights
-    settings = replace(STANDARD, weights=weights, time_zone=args.time_zone)
+    return replace(STANDARD, weights=weights, time_zone=args.time_zone)
+
+
+def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     road_map = read_road_map(spark, args.road_nodes, args.road_edges) if args.road_nodes else None
-    return run_batch(spark, args.violations, args.out, road_map, settings, multiline=not args.single_line)
+    return run_batch(spark, args.violations, args.out, road_map, _settings(spark, args), multiline=not args.single_line)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -59,6 +73,20 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Outputs(spark, args.out).write_table(args.name, result) if args.out else result
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    outputs = Outputs(spark, args.out)
+    if args.table == exports.LOADED_RECORDS:
+        query = exports.load_exports(read_export_lines(spark.readStream, args.landing), outputs, args.every)
+    else:
+        records = read_arrivals(spark, args.landing, "violations")
+        query = LIVE_TABLES[args.table](records, outputs, _settings(spark, args), args.every)
+    query.awaitTermination()
+
+
+def _files(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(*sorted(Outputs(spark, args.out).table(args.name).read().inputFiles()), sep="\n")
+
+
 def _key_and_value(text: str) -> tuple[str, str]:
     key, separator, value = text.partition("=")
     if not separator:
@@ -79,8 +107,6 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--out", required=True, help="folder to publish into")
     batch.add_argument("--road-nodes", help="Parquet table of node_id, lat, lon")
     batch.add_argument("--road-edges", help="Parquet table of src, dst, length_m")
-    batch.add_argument("--weights", help="folder with the tables offence_severities and vehicle_weights")
-    batch.add_argument("--time-zone", default=STANDARD.time_zone, help="clock for hours and dates (default: UTC)")
     batch.add_argument("--single-line", action="store_true", help="no value spans lines, so large files can be split")
     batch.set_defaults(run=_batch)
 
@@ -95,9 +121,21 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--out", help="folder to keep the job's outputs in")
     job.set_defaults(run=_job)
 
+    watch = commands.add_parser("watch", help="keep a table current as files land in a folder")
+    watch.add_argument("table", choices=[*LIVE_TABLES, exports.LOADED_RECORDS])
+    watch.add_argument("--landing", required=True, help="folder that the files arrive in")
+    watch.add_argument("--out", required=True, help="folder for the table and the stream's progress")
+    watch.add_argument("--every", help="such as '1 minute'; without it, process what has arrived and stop")
+    watch.set_defaults(run=_watch)
+
+    for scores in (batch, watch):
+        scores.add_argument("--weights", help="folder with the tables offence_severities and vehicle_weights")
+        scores.add_argument("--time-zone", default=STANDARD.time_zone, help="clock for hours and dates (default: UTC)")
+
     commands.add_parser("jobs", help="list the jobs")
 
     files = commands.add_parser("files", help="print the files that currently make up an output")
     files.add_argument("name", help="the output, such as hotspot_zones_export")
     files.add_argument("--out", required=True, help="folder that it was published into")
+    files.set_defaults(run=_files)
     return parser

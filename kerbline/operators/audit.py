@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions import clock, geo
 from kerbline.functions.impact import as_cis
+from kerbline.functions.labels import parse_labels
 from kerbline.functions.rounding import percent
 from kerbline.operators import cleaning, scoring
 from kerbline.operators.skew import join_lookup
@@ -33,7 +34,7 @@ def screen_records(records: DataFrame, settings: Settings = STANDARD) -> DataFra
 
     A flag is true if the record is still there after that stage.
     """
-    assessed = scoring.with_impact(cleaning.parse_records(records), settings)
+    assessed = _assessed(cleaning.parse_records(records), settings)
     still_there, flags = F.lit(True), {}
     for stage, passes in _row_checks(settings).items():
         still_there = flags[stage] = still_there & passes
@@ -92,7 +93,7 @@ def dropped_records(records: DataFrame, settings: Settings = STANDARD) -> DataFr
         .agg(F.expr("min(record_id) AS first_record_id"), F.expr("count(*) AS n_copies"))
         .where("n_copies > 1")
     )
-    matched = join_lookup(scoring.with_impact(events, settings), resent, cleaning.COPY_KEY, "n_copies", "left")
+    matched = join_lookup(_assessed(events, settings), resent, cleaning.COPY_KEY, "n_copies", "left")
     checks = {
         "valid_time": F.expr("created_at IS NOT NULL"),
         "deduplicated": F.expr("first_record_id IS NULL OR first_record_id = record_id"),
@@ -170,11 +171,16 @@ def cell_concentration(scored: DataFrame, limit_pct: float = 2.0) -> DataFrame:
     return busiest.withColumns({"top_share_pct": share, "under_limit": share < limit_pct})
 
 
+def _assessed(events: DataFrame, settings: Settings) -> DataFrame:
+    is_labelled = F.expr("severity > 0") | (F.size(parse_labels("violation_type")) > 0)
+    return scoring.with_impact(events, settings).withColumn("is_labelled", is_labelled)
+
+
 def _row_checks(settings: Settings) -> dict[str, Column]:
     """The stages after the removal of copies, each as a test that is never null for a timed record."""
     return {
         "in_box": F.coalesce(geo.in_box("latitude", "longitude", settings.city), F.lit(False)),
         "status_kept": cleaning.status_is_kept(settings.invalid_statuses),
-        "has_labels": F.expr("n_violations > 0"),
+        "has_labels": F.col("is_labelled"),
         "scored": F.expr("cis_milli > 0"),
     }

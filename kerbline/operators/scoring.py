@@ -32,16 +32,16 @@ def explode_labels(labelled: DataFrame) -> DataFrame:
 
 
 def with_impact(events: DataFrame, settings: Settings = STANDARD) -> DataFrame:
-    """Add the labels, the score's three factors and `cis_milli`, which is null without a created time."""
-    weights = settings.weights
+    """Add the `labels`, the score's three factors and `cis_milli`, which is null without a created time."""
+    weights, labels = settings.weights, parse_labels("violation_type")
+    # Given as an expression and not as a column, the labels are parsed only where the shortcut fails.
+    severity = F.coalesce(impact.single_label_severity("violation_type", weights), impact.max_severity(labels, weights))
     factors = {
-        "severity": F.coalesce(
-            impact.single_label_severity("violation_type", weights), impact.max_severity("labels", weights)
-        ),
+        "severity": severity,
         "vehicle_weight": impact.vehicle_weight("vehicle_type", weights),
         "time_weight": impact.traffic_weight(hour_of("created_at", settings.time_zone), weights),
     }
-    return with_labels(events).withColumns(factors).withColumn("cis_milli", impact.impact_milli(*factors))
+    return events.withColumns({"labels": labels, **factors}).withColumn("cis_milli", impact.impact_milli(*factors))
 
 
 def congestion_only(events: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import datetime
 import json
 import logging
 import shutil
@@ -13,7 +14,7 @@ from kerbline.risk.model import RiskModel
 from kerbline.settings import RISK_FEATURES
 from kerbline.sources.csv_files import write_violations_csv
 from kerbline.sources.outputs import Outputs
-from tests.support import assert_same_tables, by_key, column, defined_result, frame, hotspot, in_cell
+from tests.support import assert_same_tables, by_key, column, defined_result, frame, hotspot, in_cell, on_day, record
 
 EXACT_RECORDS = [name for name in batch.PUBLISHED_RECORDS if not name.startswith("risk_")]
 
@@ -113,3 +114,11 @@ def test_the_command_line_lists_and_runs_jobs(spark, city, tmp_path, capsys):
         assert "total_cis" in capsys.readouterr().out
         cli.main(["files", name, "--out", str(tmp_path)])
         assert f"{tmp_path}/{name}/v1-" in capsys.readouterr().out
+
+
+def test_the_command_line_works_through_a_landing_folder_on_the_chosen_clock(spark, tmp_path):
+    frame(spark, [record(1, **on_day(5, hour=20))]).write.parquet(str(tmp_path / "landing"))
+    folders = ["--landing", str(tmp_path / "landing"), "--out", str(tmp_path / "out")]
+    cli.main(["watch", "live_daily_trend", *folders, "--time-zone", "Asia/Kolkata"])
+    days = Outputs(spark, tmp_path / "out").table("live_daily_trend").read()
+    assert by_key(days, "date", "total_cis") == {datetime.date(2026, 1, 6): 1.8}

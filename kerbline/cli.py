@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,7 @@ from kerbline.session import start_session
 from kerbline.settings import STANDARD, Settings
 from kerbline.sources.csv_files import read_export_lines
 from kerbline.sources.outputs import Outputs
-from kerbline.sources.tables import read_road_map, read_weights
+from kerbline.sources.tables import read_road_map, with_weight_tables
 from kerbline.streaming import alerts, exports, scoring, totals
 from kerbline.streaming.batches import read_arrivals
 
@@ -52,8 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
-    weights = read_weights(spark, args.weights) if args.weights else STANDARD.weights
-    return replace(STANDARD, weights=weights, time_zone=args.time_zone)
+    settings = STANDARD.changed(json.loads(args.settings.read_text("utf-8"))) if args.settings else STANDARD
+    if args.time_zone:
+        settings = replace(settings, time_zone=args.time_zone)
+    return with_weight_tables(spark, args.weights, settings) if args.weights else settings
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -129,8 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.set_defaults(run=_watch)
 
     for scores in (batch, watch):
+        scores.add_argument("--settings", type=Path, help="JSON file of changes to the standard settings")
         scores.add_argument("--weights", help="folder with the tables offence_severities and vehicle_weights")
-        scores.add_argument("--time-zone", default=STANDARD.time_zone, help="clock for hours and dates (default: UTC)")
+        scores.add_argument("--time-zone", help="clock for hours and dates (default: UTC)")
 
     commands.add_parser("jobs", help="list the jobs")
 

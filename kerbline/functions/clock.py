@@ -27,7 +27,7 @@ DAY_PART_FROM_HOUR = {
 # Months of heavy rain.
 MONSOON_MONTHS = (4, 5, 9, 10, 11)
 
-_DATE_AND_TIME = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+_DATE_AND_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _OFFSET = r"(?:Z|[+-]\d\d(?::\d\d)?)"
 
 

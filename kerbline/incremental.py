@@ -38,6 +38,7 @@ class RecordTable:
         self.table = table
 
     def create_if_absent(self, records: DataFrame) -> None:
+        """Store the original records, unless an earlier run did and may have merged updates into them."""
         if self.table.exists:
             return
         width = max(MIN_IDS_PER_BUCKET, math.ceil(records.count() / RECORD_BUCKETS))
@@ -53,12 +54,13 @@ class RecordTable:
 
     def upsert_deliveries(self, updates: DataFrame) -> None:
         """Merge updates in order of `delivered_at`, committing after each delivery."""
-        delivered = F.unix_micros("delivered_at")
-        deliveries = updates.select(delivered.alias("at")).distinct().orderBy("at").take(MAX_SEPARATE_DELIVERIES)
-        for delivery in deliveries:
-            is_last = delivery is deliveries[-1]
-            at = F.timestamp_micros(F.lit(delivery.at))
-            self.upsert(updates.where(F.col("delivered_at") >= at if is_last else F.col("delivered_at") == at))
+        delivered = F.col("delivered_at")
+        deliveries = updates.select(F.unix_micros(delivered)).distinct().orderBy(1).take(MAX_SEPARATE_DELIVERIES)
+        instants = [F.timestamp_micros(F.lit(micros)) for (micros,) in deliveries]
+        for instant in instants[:-1]:
+            self.upsert(updates.where(delivered == instant))
+        if instants:
+            self.upsert(updates.where(delivered >= instants[-1]))
 
 
 class ZoneStore:
@@ -68,10 +70,11 @@ class ZoneStore:
         self.metrics, self.ranking, self.settings = metrics, ranking, settings
 
     def rebuild(self, records: DataFrame) -> None:
+        """Measure and rank all cells afresh."""
         self._store(self._measure(records))
 
     def refresh(self, records: DataFrame, updates: DataFrame) -> None:
-        """Apply `updates` to a store that was built from `records`.
+        """Apply `updates` to the store. `records` are the versions that it reflected before them.
 
         A maximum or a distinct count cannot be undone, so touched cells are measured afresh. Copies of a
         record share its position, so a cell's own records are all that this takes.
@@ -100,6 +103,7 @@ class ScoredDays:
         self.table, self.settings = table, settings
 
     def rebuild(self, records: DataFrame) -> None:
+        """Score and store all dates afresh."""
         self.table.replace(self._score(records), partition_by="date")
 
     def restate(self, records: DataFrame, updates: DataFrame) -> list:
@@ -112,8 +116,7 @@ class ScoredDays:
         changed = require_event_time(city_events(revision.changed, self.settings))
         if touched := distinct_values(changed.withColumn("date", date), "date"):
             timed = revision.merged.withColumn("created_at", parse_instant("created_datetime"))
-            on_touched_date = F.expr(f"date IN ({', '.join(f'DATE{str(day)!r}' for day in touched)})")
-            affected = timed.withColumn("date", date).where(on_touched_date).select(*revision.merged.columns)
+            affected = timed.where(date.isin(touched)).drop("created_at")
             self.table.replace_partitions(self._score(affected), "date", touched)
         return touched
 

@@ -87,7 +87,7 @@ def station_data_quality(records: DataFrame, settings: Settings = STANDARD) -> D
 
 def dropped_records(records: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """Every raw record that is not scored, with the first `reason` and, for a repeat, its `first_record_id`."""
-    events = cleaning.parse_records(records)
+    events = cleaning.parse_records(records.withColumn("raw", F.struct("*")))
     resent = materialize(
         events.groupBy(*cleaning.COPY_KEY)
         .agg(F.expr("min(record_id) AS first_record_id"), F.expr("count(*) AS n_copies"))
@@ -101,9 +101,7 @@ def dropped_records(records: DataFrame, settings: Settings = STANDARD) -> DataFr
     }
     reason = F.coalesce(*(F.when(~passes, REASON_BY_STAGE[stage]) for stage, passes in checks.items()))
     dropped = matched.withColumn("reason", reason).where("reason IS NOT NULL")
-    return dropped.select(
-        *records.columns, "reason", F.expr("if(reason = 'repeat', first_record_id, NULL) AS first_record_id")
-    )
+    return dropped.selectExpr("raw.*", "reason", "if(reason = 'repeat', first_record_id, NULL) AS first_record_id")
 
 
 def score_distribution(screened: DataFrame) -> DataFrame:

@@ -136,7 +136,7 @@ def _links_between_squares(points: DataFrame, mesh: _Mesh) -> DataFrame:
         if unsettled.isEmpty():
             return reduce(DataFrame.union, links)
 
-        involved = unsettled.selectExpr("stack(2, row_a, col_a, row_b, col_b) AS (row, col)").distinct()
+        involved = materialize(unsettled.selectExpr("stack(2, row_a, col_a, row_b, col_b) AS (row, col)").distinct())
         points = materialize(mesh.locate(points).join(involved, ["row", "col"], "left_semi").drop("row", "col"))
         mesh = mesh.split()
         patches = _patches(points, mesh)

@@ -66,13 +66,16 @@ def with_nearest_node(points: DataFrame, lat: str, lon: str, nodes: DataFrame) -
 
 
 def nearest_to_few(probes: Sequence[tuple[float, float]], nodes: DataFrame) -> list[int | None]:
-    """The nearest `node_id` to each of at most `MAX_PROBES` points (lat, lon), by the same rules.
+    """The nearest `node_id` to each of a list of points (lat, lon), by the same rules.
 
-    For so few points, two scans of the nodes are cheaper than tiling them. The first finds how near the
+    Up to `MAX_PROBES`, two scans of the nodes are cheaper than tiling them. The first finds how near the
     nearest is, in plain arithmetic on the unit sphere. The second measures the nodes that are that near.
     """
     if len(probes) > MAX_PROBES:
-        raise ValueError(f"use with_nearest_node for more than {MAX_PROBES} points")
+        listed = ({"probe": number, "y": lat, "x": lon} for number, (lat, lon) in enumerate(probes))
+        points = small_table(nodes.sparkSession, listed, "probe int, y double, x double")
+        return [point.node_id for point in with_nearest_node(points, "y", "x", nodes).orderBy("probe").collect()]
+
     listed = [{"probe": number, "at": point, "towards": _on_unit_sphere(*point)} for number, point in enumerate(probes)]
     chords = (
         nodes.selectExpr(

@@ -105,15 +105,19 @@ def risk_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def forest_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a larger forest forecasts the last fold better than the standard one."""
-    data = TrainingData(Run(spark, data_dir).scored())
-    return validation.compare_forests(features.risk_features(data.panel, data.codes))
+    run = Run(spark, data_dir)
+    data = TrainingData(run.scored())
+    rows = features.risk_features(data.panel, data.codes)
+    return validation.compare_forests(rows, validation.forest_sizes(run.settings.forest))
 
 
 def risk_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the last fold's errors change with true clock lags, and without the predicted hour's own vehicle type."""
-    data = TrainingData(Run(spark, data_dir).scored())
+    run = Run(spark, data_dir)
+    data = TrainingData(run.scored())
     rows = features.risk_features(panel.with_clock_lags(data.panel), data.codes, keep=panel.CLOCK_LAGS)
-    return validation.compare_forests(rows, validation.FEATURE_SETS).drop("n_trees", "max_depth", "min_leaf_rows")
+    compared = validation.compare_forests(rows, validation.feature_sets(run.settings.forest))
+    return compared.drop("n_trees", "max_depth", "min_leaf_rows")
 
 
 def risk_model_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

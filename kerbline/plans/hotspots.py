@@ -21,7 +21,8 @@ SAVED_SEARCHES = (
 
 def zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, impact, persistence and vehicles of every grid cell."""
-    return zones.zone_metrics(Run(spark, data_dir).scored()).select(
+    run = Run(spark, data_dir)
+    return zones.zone_metrics(run.scored(), run.settings.grid).select(
         "cluster_id",
         "centroid_lat",
         "centroid_lon",

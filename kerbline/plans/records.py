@@ -36,11 +36,12 @@ def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events with a readable time, inside the city, not resent and not ruled invalid, with calendar parts."""
-    records = Run(spark, data_dir).table("violations")
-    counts = audit.stage_counts(records, audit.screen_records(records))
+    run = Run(spark, data_dir)
+    records, settings = run.table("violations"), run.cleaning_settings
+    counts = audit.stage_counts(records, audit.screen_records(records, settings))
     removed = counts.selectExpr("valid_time - deduplicated", "in_box - status_kept").first()
     log.info("Cleaning removed %d resent copies and %d invalid records", *removed)
-    return cleaning.clean_records(records).select(
+    return cleaning.clean_records(records, settings).select(
         "record_id",
         "created_at",
         "modified_at",
@@ -64,7 +65,8 @@ def clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per offence label of every clean record."""
-    labelled = scoring.with_labels(cleaning.clean_records(Run(spark, data_dir).table("violations")))
+    run = Run(spark, data_dir)
+    labelled = scoring.with_labels(cleaning.clean_records(run.table("violations"), run.cleaning_settings))
     return scoring.explode_labels(labelled).select("record_id", "label_index", "label", "n_violations")
 
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import zones
 from kerbline.operators.scoring import CELL, score_records
-from kerbline.settings import STANDARD, Settings
+from kerbline.settings import Settings
 from kerbline.sources import tables
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.scratch import materialize
@@ -21,10 +20,15 @@ class Run:
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark, self.data_dir, self.out_dir = spark, data_dir, out_dir
 
+    @cached_property
+    def cleaning_settings(self) -> Settings:
+        """The data folder's settings, for jobs that score nothing and so need no weight tables."""
+        return tables.read_settings(self.spark, self.data_dir)
+
     @cached_property
     def settings(self) -> Settings:
-        """The standard settings, with the weights of the data folder."""
-        return replace(STANDARD, weights=tables.read_weights(self.spark, self.data_dir))
+        """The data folder's settings and weights."""
+        return tables.with_weight_tables(self.spark, self.data_dir, self.cleaning_settings)
 
     @cached_property
     def outputs(self) -> Outputs:

@@ -3,6 +3,7 @@ WITH instants AS (
     SELECT text, try_cast(if(regexp_matches(text[20:], '[Z+-]'), text, text || 'Z') AS TIMESTAMPTZ) AS instant
     FROM (SELECT created_datetime AS text FROM violations UNION SELECT modified_datetime FROM violations)
     WHERE regexp_full_match(text, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d(:\d\d)?)?')
+        AND text NOT LIKE '0000%'
 )
 SELECT
     violations.*,

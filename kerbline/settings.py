@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field, fields, is_dataclass, replace
 
 from kerbline import default_weights
 
@@ -151,5 +151,23 @@ class Settings:
     forest: ForestShape = ForestShape()
     patrol: PatrolRules = PatrolRules()
 
+    def changed(self, changes: Mapping) -> Settings:
+        """These settings with nested changes as JSON gives them, such as `{"grid": {"cell_size_m": 300}}`."""
+        return _changed(self, changes)
+
+
+def _changed(settings, changes: Mapping):
+    def new_value(name: str, change):
+        if name not in {known.name for known in fields(settings)}:
+            raise ValueError(f"{type(settings).__name__} has no setting {name!r}")
+        current = getattr(settings, name)
+        if is_dataclass(current):
+            return _changed(current, change)
+        if name == "traffic_from_hour":
+            return {int(hour): weight for hour, weight in change.items()}
+        return tuple(change) if isinstance(current, tuple) else change
+
+    return replace(settings, **{name: new_value(name, change) for name, change in changes.items()})
+
 
 STANDARD = Settings()

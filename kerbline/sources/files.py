@@ -16,9 +16,12 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def names_in(self, name: str) -> list[str]:
         """What a subfolder holds, sorted; nothing if it does not exist."""
-        if not self._fs.exists(self._child(name)):
+        if not self.holds(name):
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._child(name)))
 
@@ -36,7 +39,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(self._child(name)) or not self._fs.rename(self._child(draft), self._child(name)):
+        if self.holds(name) or not self._fs.rename(self._child(draft), self._child(name)):
             raise FileExistsError(self.path_of(name))
 
     def discard(self, name: str) -> None:

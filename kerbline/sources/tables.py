@@ -1,17 +1,22 @@
-"""The Parquet inputs: a data folder holds each table as `<name>.parquet`, a file or a folder."""
+"""A data folder holds each table as `<name>.parquet`, a file or a folder, and may hold a `settings.json`."""
 
 from __future__ import annotations
 
+import json
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.settings import Weights
+from kerbline.settings import STANDARD, Settings
+from kerbline.sources.files import Folder
 from kerbline.sources.schemas import TABLE_SCHEMAS
 
 # The weight lookups are sent to every task as constants, so their size is checked when they are read.
 MAX_WEIGHT_ROWS = 10_000
 
+SETTINGS_FILE = "settings.json"
+
 
 class RoadMap(NamedTuple):
     """`nodes` (node_id, lat, lon) and `edges` (src, dst, length_m), one edge per direction of travel."""
@@ -20,14 +25,9 @@ class RoadMap(NamedTuple):
     edges: DataFrame
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table of the data folder lies."""
-    return f"{data_dir}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with its fixed schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_road_map(spark: SparkSession, nodes_path: str, edges_path: str) -> RoadMap:
@@ -38,15 +38,23 @@ def read_road_map(spark: SparkSession, nodes_path: str, edges_path: str) -> Road
     )
 
 
-def read_weights(spark: SparkSession, data_dir: str) -> Weights:
-    """The score's lookups, from the tables `offence_severities` and `vehicle_weights`."""
+def read_settings(spark: SparkSession, data_dir: str) -> Settings:
+    """The standard settings, with any changes that the folder's settings file makes for its city."""
+    folder = Folder(spark, data_dir)
+    return STANDARD.changed(json.loads(folder.read_text(SETTINGS_FILE))) if folder.holds(SETTINGS_FILE) else STANDARD
+
+
+def with_weight_tables(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> Settings:
+    """The settings with the lookups of the tables `offence_severities` and `vehicle_weights`."""
     both = read_table(spark, data_dir, "offence_severities").unionByName(
         read_table(spark, data_dir, "vehicle_weights"), allowMissingColumns=True
     )
     rows = both.coalesce(1).take(MAX_WEIGHT_ROWS + 1)
     if len(rows) > MAX_WEIGHT_ROWS:
         raise ValueError(f"the weight lookups in {data_dir} have more than {MAX_WEIGHT_ROWS} rows")
-    return Weights(
+    weights = replace(
+        settings.weights,
         severities={row.offence: row.severity for row in rows if row.offence is not None},
         footprints={row.vehicle_type: row.footprint_weight for row in rows if row.vehicle_type is not None},
     )
+    return replace(settings, weights=weights)

@@ -11,11 +11,15 @@ from kerbline.operators.offenders import CHRONIC_MIN_RECORDS
 from kerbline.operators.ordering import first_per_group
 from kerbline.settings import STANDARD, Settings
 from kerbline.sources.outputs import Outputs
+from kerbline.sources.store import StoredTable
 from kerbline.streaming.batches import MicroBatch, cached
 from kerbline.streaming.scoring import for_each_scored_batch
 
 CHRONIC_ALERTS = "chronic_alerts"
 
+# Every batch reads the remembered records, so their folders are merged before they become many.
+MAX_OPENING_FOLDERS = 32
+
 _OPENING = ("vehicle_number", "record_id", "cis_milli")
 
 
@@ -47,7 +51,14 @@ def raise_chronic_alerts(
         with cached(counted.where("created_at IS NOT NULL")) as new_openings:
             raised = new_openings.where(f"nth = {min_records}").drop("nth", "cis_milli")
             batch.append_once(alerts, raised)
-            batch.append_once(openings, new_openings.select(*_OPENING))
+            _remember(openings, new_openings.select(*_OPENING), batch.batch_id)
 
     checkpoint = outputs.checkpoint(CHRONIC_ALERTS)
     return for_each_scored_batch(records, alert, checkpoint, settings, every, columns=["vehicle_number"])
+
+
+def _remember(openings: StoredTable, rows: DataFrame, batch_id: int) -> None:
+    if len(openings.folders()) < MAX_OPENING_FOLDERS:
+        openings.append(rows, batch_id=batch_id)
+    else:
+        openings.replace(openings.read().unionByName(rows), batch_id=batch_id)

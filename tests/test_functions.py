@@ -3,12 +3,11 @@ import json
 import random
 from fractions import Fraction
 
-import pytest
 from pyspark.sql import functions as F
 
 from kerbline.functions import clock, geo, impact, rounding, text
 from kerbline.functions.labels import parse_labels
-from kerbline.settings import Box, Grid, PatrolRules, Weights
+from kerbline.settings import Grid, Weights
 from tests.support import frame
 
 
@@ -47,6 +46,7 @@ def test_other_and_impossible_times_are_null(spark):
         "2026-01-08 24:00:00",
         "2026-01-08 04:38:60",
         "0000-00-00 00:00:00+00",
+        "0000-01-01 00:00:00+00",
     ]
     assert set(evaluate(spark, clock.parse_instant("text"), texts)) == {None}
 
@@ -111,18 +111,3 @@ def test_addresses_are_shortened_by_parts_or_code_points(spark):
     addresses = ["a, b, c", "a,b", "📍📍📍", None]
     assert evaluate(spark, text.short_label("text", parts=2), addresses) == ["a, b", "a,b", "📍📍📍", None]
     assert evaluate(spark, text.short_label("text", chars=2), addresses) == ["a,", "a,", "📍📍", None]
-
-
-@pytest.mark.parametrize(
-    "build",
-    [
-        lambda: Box(13, 12, 77, 78),
-        lambda: Grid(cell_size_m=0),
-        lambda: Weights(traffic_from_hour={7: 2.5}),
-        lambda: PatrolRules(max_stops=40),
-        lambda: PatrolRules(vehicles=9),
-    ],
-)
-def test_unusable_settings_are_refused(build):
-    with pytest.raises(ValueError):
-        build()

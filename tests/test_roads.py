@@ -23,7 +23,7 @@ def uneven_map(chance):
 
 
 def distant_map(chance):
-    return scatter(chance, 300, 28.6, 77.2, 0.1), scatter(chance, 60, 13, 77.6, 0.3)
+    return scatter(chance, 300, 28.6, 77.2, 0.1), scatter(chance, nearest.MAX_PROBES + 1, 13, 77.6, 0.3)
 
 
 def world_map(chance):

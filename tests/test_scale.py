@@ -42,7 +42,7 @@ def test_rows_of_hot_keys_are_joined_where_they_lie(spark, many_partitions, monk
 def test_weight_lookups_beyond_their_bound_are_refused(spark, sample_city, monkeypatch):
     monkeypatch.setattr(tables, "MAX_WEIGHT_ROWS", 10)
     with pytest.raises(ValueError, match="more than 10 rows"):
-        tables.read_weights(spark, sample_city)
+        tables.with_weight_tables(spark, sample_city)
 
 
 def test_the_ranking_prunes_pushes_down_and_thins_copies_before_the_shuffle(spark, sample_city, capsys):

@@ -25,8 +25,7 @@ def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each CSV export exactly once as it lands, and report what became of every file's lines."""
     run = Run(spark, data_dir)
     with temporary_folder(spark) as landing:
-        for wave in replay.waves_by_file(run.table("export_lines")):
-            replay.restore_export_files(wave, landing)
+        for _ in replay.land_export_files(run.table("export_lines"), landing):
             exports.load_exports(csv_files.read_export_lines(spark.readStream, landing), run.outputs).awaitTermination()
     return exports.load_report(run.outputs)
 
@@ -77,6 +76,5 @@ def _replay_records(run: Run, job: Callable[..., StreamingQuery], result: str) -
 
 def _replay(run: Run, table: str, id_column: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
     with temporary_folder(run.spark) as landing:
-        for wave in replay.waves_by_id(run.table(table), id_column):
-            wave.write.mode("append").parquet(landing)
+        for _ in replay.land_records(run.table(table), id_column, landing):
             start(read_arrivals(run.spark, landing, table)).awaitTermination()

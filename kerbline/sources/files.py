@@ -39,8 +39,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(self._child(draft), self._child(name)):
-            raise FileExistsError(self.path_of(name))
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is not taken yet."""
+        if self.holds(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(self.path_of(new_name))
 
     def discard(self, name: str) -> None:
         """Remove a file or subfolder. Callers pass only names that they made up in this run."""

@@ -1,40 +1,63 @@
 """Replaying stored tables as arriving files, to backfill or rehearse the file and streaming jobs.
 
-Rows are delivered exactly as stored: none is added, changed or left out.
+Rows are delivered exactly as stored: none is added, changed or left out. All waves are written in one
+pass, to a subfolder that Spark's readers ignore, and each step of the returned iterator lands the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.sources.csv_files import PARTS_FOLDER_KEY, PARTS_FOLDER_SUFFIX
+from kerbline.sources.files import Folder
 
 WAVES = 3
 
+# Small row groups let all cores read a wave, even if only a few tasks wrote it.
+ROW_GROUP_BYTES = 8 * 2**20
+
+_WAVE = "wave"
 
-def waves_by_id(rows: DataFrame, id_column: str, n_waves: int = WAVES) -> list[DataFrame]:
-    """All rows, in waves of rising id and of about equal size."""
-    fractions = [wave / n_waves for wave in range(1, n_waves + 1)]
-    quantiles = rows.agg(F.percentile_approx(id_column, fractions, 100)).first()[0] or []
-    waves = []
-    for last_id in sorted(set(quantiles[:-1])):
-        waves.append(rows.where(F.col(id_column) <= last_id))
-        rows = rows.where(F.col(id_column) > last_id)
-    return [*waves, rows]
 
+def land_records(rows: DataFrame, id_column: str, landing: str, n_waves: int = WAVES) -> Iterator[str]:
+    """Land all rows as Parquet files, in waves of rising id."""
+    # A partitioned write of no rows makes no file, and a stream that never sees one makes no table.
+    writer = rows.write if rows.isEmpty() else _with_wave(rows, id_column, n_waves).write.partitionBy(_WAVE)
+    return _land(rows.sparkSession, landing, writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet)
 
-def waves_by_file(lines: DataFrame, n_waves: int = WAVES) -> list[DataFrame]:
-    """All archived lines, in waves of whole files."""
-    keyed = lines.withColumn("file_key", F.hash("file_name"))
-    return [wave.drop("file_key") for wave in waves_by_id(keyed, "file_key", n_waves)]
+
+def land_export_files(lines: DataFrame, landing: str, n_waves: int = WAVES) -> Iterator[str]:
+    """Land the files of archived lines (file_name, line_no, line_text), in waves of whole files."""
+    return _land(lines.sparkSession, landing, _file_writer(_with_wave(lines, "hash(file_name)", n_waves), _WAVE).text)
 
 
 def restore_export_files(lines: DataFrame, folder: str) -> None:
-    """Add the files of archived lines (file_name, line_no, line_text) to `folder`, each in line order.
+    """Add all files of archived lines to a folder at once."""
+    _file_writer(lines).mode("append").text(folder)
+
 
-    A large file is written by several tasks, as consecutive parts.
-    """
+def _file_writer(lines: DataFrame, *outer_folders: str) -> DataFrameWriter:
+    """Each file's lines in order. A large file is written by several tasks, as consecutive parts."""
+    folders = [*outer_folders, PARTS_FOLDER_KEY]
     named = lines.withColumn(PARTS_FOLDER_KEY, F.concat("file_name", F.lit(PARTS_FOLDER_SUFFIX)))
-    in_order = named.orderBy(PARTS_FOLDER_KEY, "line_no").select(PARTS_FOLDER_KEY, "line_text")
-    in_order.write.mode("append").partitionBy(PARTS_FOLDER_KEY).text(folder)
+    return named.orderBy(*folders, "line_no").select(*folders, "line_text").write.partitionBy(*folders)
+
+
+def _with_wave(rows: DataFrame, key: str, n_waves: int) -> DataFrame:
+    """Cut the range of a whole-number key into equal parts."""
+    lowest, highest = rows.selectExpr(f"coalesce(min({key}), 0)", f"coalesce(max({key}), 0)").first()
+    cuts = (lowest + (highest - lowest) * wave // n_waves for wave in range(1, n_waves + 1))
+    return rows.withColumn(_WAVE, F.expr(" + ".join(f"int({key} > {cut})" for cut in cuts)))
+
+
+def _land(spark: SparkSession, landing: str, write: Callable[[str], None]) -> Iterator[str]:
+    folder, staged = Folder(spark, landing), f"_staged-{uuid.uuid4().hex}"
+    write(folder.path_of(staged))
+    waves = (name for name in folder.names_in(staged) if not name.startswith(("_", ".")))
+    for wave in sorted(waves, key=lambda name: (len(name), name)):
+        folder.move(f"{staged}/{wave}", wave)
+        yield folder.path_of(wave)

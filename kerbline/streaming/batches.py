@@ -14,15 +14,7 @@ from kerbline.session import is_single_machine
 from kerbline.sources.schemas import TABLE_SCHEMAS
 from kerbline.sources.store import StoredTable
 
-# State outgrows the executors' heaps, so it is kept on their disks and only its changes are checkpointed.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
+_STATE_STORE = "spark.sql.streaming.stateStore"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
@@ -62,7 +54,7 @@ def for_each_batch(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _state_settings(stream.sparkSession):
+    with _state_settings(stream.sparkSession, keeps_running=bool(every)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -78,10 +70,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
     """Change the session just long enough for a starting query to copy its settings."""
+    defaults = {
+        # State outgrows the executors' heaps, so it is kept on their disks.
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # A log of changes makes frequent small batches cheap, but has to be replayed at every start.
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": keeps_running,
+        f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
+    }
     with _starting:
-        changes = {key: value for key, value in STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        changes = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
         if is_single_machine(spark):
             # Each partition is a state store that Spark never merges, and one machine gains nothing from many.
             changes[_PARTITIONS] = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)

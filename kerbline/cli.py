@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.plans.batch import run_batch
 from kerbline.plans.catalog import JOBS
 from kerbline.plans.records import ingest_folder
-from kerbline.session import start_session
+from kerbline.session import SINGLE_MACHINE, start_session
 from kerbline.settings import STANDARD, Settings
 from kerbline.sources.csv_files import read_export_lines
 from kerbline.sources.outputs import Outputs
@@ -47,12 +47,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or start_session(args.master, dict(args.conf))
+    spark = SparkSession.getActiveSession() or _new_session(args)
     result = args.run(spark, args)
     if result is not None:
         result.show(ROWS_SHOWN, truncate=40)
 
 
+def _new_session(args: argparse.Namespace) -> SparkSession:
+    if args.local:
+        return start_session("local[*]", SINGLE_MACHINE | dict(args.conf))
+    return start_session(args.master, dict(args.conf))
+
+
 def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
     settings = STANDARD.changed(json.loads(args.settings.read_text("utf-8"))) if args.settings else STANDARD
     if args.time_zone:
@@ -100,7 +106,9 @@ def _key_and_value(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("kerbline", description="Turn parking violations into enforcement priorities.")
-    parser.add_argument("--master", help="Spark master, if the environment does not name one")
+    where = parser.add_mutually_exclusive_group()
+    where.add_argument("--local", action="store_true", help="run on this machine, tuned for a few million records")
+    where.add_argument("--master", help="Spark master, if the environment does not name one")
     parser.add_argument(
         "--conf", action="append", default=[], type=_key_and_value, metavar="KEY=VALUE", help="a Spark setting"
     )

@@ -66,18 +66,20 @@ def read_violations_csv(spark: SparkSession, path: str, multiline: bool = True)
 def read_export_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Every line under `folder` as (file_name, line_text), through `spark.read` or `spark.readStream`."""
     lines = reader.option("recursiveFileLookup", True).text(folder)
-    path = _percent_decoded(F.col("_metadata.file_path"))
-    parts_of = F.regexp_extract(path, rf"/{PARTS_FOLDER_KEY}=([^/]*)\Q{PARTS_FOLDER_SUFFIX}\E/[^/]*+\z", 1)
-    in_parts = path.rlike(rf"/{PARTS_FOLDER_KEY}=[^/]*\Q{PARTS_FOLDER_SUFFIX}\E/[^/]*+\z")
-    file_name = F.when(in_parts, _percent_decoded(parts_of)).otherwise(F.substring_index(path, "/", -1))
+    parent = F.expr("split_part(_metadata.file_path, '/', -2)")
+    prefix = f"{PARTS_FOLDER_KEY}="
+    is_part = parent.startswith(prefix) & parent.endswith(PARTS_FOLDER_SUFFIX)
+    whole_file = F.substring(parent, len(prefix) + 1, F.length(parent) - len(prefix + PARTS_FOLDER_SUFFIX))
+    # Spark reports paths as URLs, and a name in a parts folder was already escaped when it was written.
+    file_name = _percent_decoded(F.when(is_part, _percent_decoded(whole_file)).otherwise(F.col("_metadata.file_name")))
     return lines.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
-    """Each line that is neither empty nor a header, with its typed record.
+    """Each line that is neither empty nor a header, as a typed record or, if malformed, as its `line_text`.
 
-    `record_id` is null exactly for malformed lines: those with a wrong number of fields, an unclosed
-    quote, or an id that is no 64-bit integer.
+    Malformed lines are those with a wrong number of fields, an unclosed quote, or an id that is no 64-bit
+    integer. Exactly those have no `record_id`.
     """
     text = F.col("line_text")
     as_text = ddl(dict.fromkeys(EXPORT_FIELDS, "string"))
@@ -85,7 +87,8 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         "fields", F.when(text.rlike(_WHOLE_RECORD), F.from_csv(text, as_text, _DIALECT))
     )
     record = (_typed(F.col(f"fields.{name}"), kind).alias(name) for name, kind in RECORD_FIELDS.items())
-    return split.select("file_name", "line_text", *record)
+    parsed = split.select("file_name", "line_text", *record)
+    return parsed.withColumn("line_text", F.expr("if(record_id IS NULL, line_text, NULL)"))
 
 
 def loaded_records(parsed: DataFrame) -> DataFrame:

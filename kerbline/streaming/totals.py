@@ -27,17 +27,21 @@ ZONE_RANKING = "live_zone_ranking"
 def maintain_daily_trend(
     records: DataFrame, outputs: Outputs, settings: Settings = STANDARD, every: str | None = None
 ) -> StreamingQuery:
-    """Add each batch to its days in the table `DAILY_TREND`."""
-    table = outputs.table(DAILY_TREND)
+    """Upsert the days that each batch changes into the table `DAILY_TREND`, rewriting only their months."""
+    table, month = outputs.table(DAILY_TREND), F.trunc("date", "month")
 
-    def add(batch: MicroBatch) -> None:
-        if batch.is_new_to(table):
-            days = _with_stored(daily_totals(batch.rows), table).groupBy("date").agg(
-                F.expr("sum(cis_milli) AS cis_milli"), F.expr("sum(violation_count) AS violation_count")
-            )
-            table.replace(days.withColumn("total_cis", as_cis("cis_milli")), batch_id=batch.batch_id)
-
-    return for_each_scored_batch(records, add, outputs.checkpoint(DAILY_TREND), settings, every, columns=[])
+    def upsert(batch: MicroBatch) -> None:
+        if not batch.is_new_to(table):
+            return
+        months = distinct_values(batch.rows.withColumn("period", month), "period")
+        days = _with_stored(daily_totals(batch.rows), table, months).groupBy("date").agg(
+            F.expr("sum(cis_milli) AS cis_milli"),
+            F.expr("sum(violation_count) AS violation_count"),
+            as_cis(F.sum("cis_milli")).alias("total_cis"),
+        )
+        table.replace_partitions(days.withColumn("period", month), "period", months, batch_id=batch.batch_id)
+
+    return for_each_scored_batch(records, upsert, outputs.checkpoint(DAILY_TREND), settings, every, columns=[])
 
 
 def maintain_zone_hours(

@@ -6,11 +6,8 @@ They are sent to the workers by value, so executors need NumPy and PyArrow but n
 from __future__ import annotations
 
 import heapq
-import math
 import sys
-from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -58,21 +55,27 @@ def spread_distances(edges: pa.Table, known: pa.Table) -> pa.Table:
 
     Returns the known nodes whose distance it lowered.
     """
-    leaving = defaultdict(list)
-    for src, dst, length in zip(*(edges[name].to_numpy().tolist() for name in ("src", "dst", "length_m"))):
-        leaving[src].append((dst, length))
-    nodes, before = known["node"].to_pylist(), known["metres"].to_pylist()
-    best = dict(zip(nodes, before))
-    frontier = sorted(compress(zip(before, nodes), known["is_news"].to_pylist()))
+    edges = edges.sort_by("src")
+    nodes, ends = np.unique(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]), return_inverse=True)
+    src, dst = np.split(ends, 2)
+    first_edge = np.searchsorted(src, np.arange(len(nodes) + 1)).tolist()
+    leads_to, lengths = dst.tolist(), edges["length_m"].to_numpy().tolist()
+
+    watched, before = np.searchsorted(nodes, known["node"].to_numpy()), known["metres"].to_numpy()
+    best = np.full(len(nodes), np.inf)
+    best[watched] = before
+    best = best.tolist()
+    frontier = sorted((best[node], node) for node in watched[known["is_news"].to_numpy()].tolist())
     while frontier:
         metres, node = heapq.heappop(frontier)
         if metres > best[node]:
             continue
-        for neighbour, length in leaving[node]:
-            if metres + length < best.get(neighbour, math.inf):
-                best[neighbour] = metres + length
-                heapq.heappush(frontier, (metres + length, neighbour))
-    after = np.array([best[node] for node in nodes])
+        for edge in range(first_edge[node], first_edge[node + 1]):
+            neighbour, further = leads_to[edge], metres + lengths[edge]
+            if further < best[neighbour]:
+                best[neighbour] = further
+                heapq.heappush(frontier, (further, neighbour))
+    after = np.array(best)[watched]
     return known.select(["block", "node"]).append_column("metres", [after]).filter(after < before)
 
 

@@ -42,7 +42,8 @@ def depot_drive_distances(zones: DataFrame, road_map: RoadMap) -> DataFrame:
             lambda: road_components(road_map),
         ],
     )
-    snapped = materialize(with_nearest_node(zones, "centroid_lat", "centroid_lon", city_network(components, zones)))
+    network = RoadMap(materialize(city_network(components, zones).select("node_id", "lat", "lon")), road_map.edges)
+    snapped = materialize(with_nearest_node(zones, "centroid_lat", "centroid_lon", network.nodes))
     depot = snapped.where("priority_rank = 1").first()
     if depot is None:
         return snapped.selectExpr("cluster_id", "node_id", "0L AS straight_m", "0D AS drive_m")
@@ -52,7 +53,7 @@ def depot_drive_distances(zones: DataFrame, road_map: RoadMap) -> DataFrame:
     if depot.node_id is None:
         return in_line.withColumn("drive_m", F.expr("double(NULL)"))
 
-    drivable = _edges_on_map(road_map).where("length_m >= 0 AND NOT isnan(length_m)")
+    drivable = _edges_on_map(network).where("length_m >= 0 AND NOT isnan(length_m)")
     reached = shortest_distances(drivable, depot.node_id, snapped.selectExpr("node_id AS node"), near=["z"])
     by_road = reached.selectExpr("node AS node_id", "metres AS drive_m")
     return in_line.join(by_road, "node_id", "left").select(*in_line.columns, "drive_m")

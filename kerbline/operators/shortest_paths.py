@@ -12,8 +12,8 @@ from kerbline.operators.kernels import spread_distances
 from kerbline.operators.ordering import distinct_values, with_position
 from kerbline.sources.scratch import materialize
 
-# Edges that one task searches at a time.
-BLOCK_EDGES = 250_000
+# Edges that one task searches at a time, in a few seconds and about 400 MB. Smaller blocks take more passes.
+BLOCK_EDGES = 2_000_000
 
 
 def shortest_distances(edges: DataFrame, source: int, targets: DataFrame, near: Sequence[str] = ()) -> DataFrame:

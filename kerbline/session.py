@@ -26,7 +26,7 @@ SESSION_DEFAULTS = {
 SINGLE_MACHINE = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": (
-        "-Xms4g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+        "-Xms4g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
         " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
     ),
     "spark.buffer.pageSize": "2m",

@@ -23,7 +23,7 @@ from kerbline.functions.geo import (
     great_circle_sql,
     z_order,
 )
-from kerbline.functions.literals import constant
+from kerbline.functions.literals import constant, small_table
 from kerbline.operators.skew import join_lookup
 from kerbline.session import run_together
 from kerbline.sources.scratch import materialize

@@ -33,15 +33,18 @@ def explode_labels(labelled: DataFrame) -> DataFrame:
 
 def with_impact(events: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """Add the `labels`, the score's three factors and `cis_milli`, which is null without a created time."""
-    weights, labels = settings.weights, parse_labels("violation_type")
-    # Given as an expression and not as a column, the labels are parsed only where the shortcut fails.
-    severity = F.coalesce(impact.single_label_severity("violation_type", weights), impact.max_severity(labels, weights))
+    weights = settings.weights
     factors = {
-        "severity": severity,
         "vehicle_weight": impact.vehicle_weight("vehicle_type", weights),
         "time_weight": impact.traffic_weight(hour_of("created_at", settings.time_zone), weights),
     }
-    return events.withColumns({"labels": labels, **factors}).withColumn("cis_milli", impact.impact_milli(*factors))
+    # If a job reads no labels, Spark moves their parsing into this fallback, which most records never reach.
+    fallback = impact.max_severity("labels", weights)
+    return (
+        events.withColumns({**factors, "labels": parse_labels("violation_type")})
+        .withColumn("severity", F.coalesce(impact.single_label_severity("violation_type", weights), fallback))
+        .withColumn("cis_milli", impact.impact_milli("severity", *factors))
+    )
 
 
 def congestion_only(events: DataFrame) -> DataFrame:

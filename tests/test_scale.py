@@ -51,6 +51,7 @@ def test_the_ranking_prunes_pushes_down_and_thins_copies_before_the_shuffle(spar
     assert not re.search("location|police_station|modified|description", read_schema)
     assert "GreaterThanOrEqual(latitude,12.7)" in plan
     assert "row_number(), 1, Partial" in plan
+    assert "AS labels" not in plan
 
 
 @pytest.mark.parametrize(

@@ -46,7 +46,8 @@ def scope_nodes(nodes: DataFrame, zones: DataFrame, k: int = ZONES_CHECKED) -> D
 def tag_by_map(zones: DataFrame, road_map: RoadMap, k: int = ZONES_CHECKED) -> DataFrame:
     """Flag those of the `k` top zones whose nearest node in scope is an intersection; the rest get 0.
 
-    The map is only scanned, under filters, and never shuffled. To match all zones, use `zone_nearest_nodes`.
+    Only those `k` zones are fetched and broadcast. The map is scanned, under filters, and never shuffled.
+    To match all zones, use `zone_nearest_nodes`.
     """
     zones = materialize(zones)
     centroids = _top_centroids(zones, k)

@@ -12,7 +12,7 @@ SELECT
     cell_size_m,
     count(n) AS n_cells,
     count(*) FILTER (is_hotspot) AS n_hotspot_zones,
-    100 * sum(if(is_hotspot, cis, 0)) / sum(cis) AS hotspot_cis_share_pct,
+    100 * sum(if(is_hotspot, 1000 * cis, 0)) / sum(1000 * cis) AS hotspot_cis_share_pct,
     100 * max(n) / sum(n) AS top_share_pct
 FROM sizes LEFT JOIN cells USING (cell_size_m)
 GROUP BY cell_size_m

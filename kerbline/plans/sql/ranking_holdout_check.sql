@@ -14,7 +14,7 @@ SELECT
     count(DISTINCT cluster_id) FILTER (held_out) AS n_active_cells,
     count(*) FILTER (held_out) AS holdout_violations,
     coalesce(sum(cis) FILTER (held_out), 0)::DOUBLE AS holdout_cis,
-    100 * holdout_cis / (SELECT sum(cis) FROM periods WHERE held_out) AS holdout_share_pct
+    100 * round(1000 * holdout_cis) / (SELECT sum(1000 * cis) FROM periods WHERE held_out) AS holdout_share_pct
 FROM (VALUES ('Critical'), ('High'), ('Medium'), ('Low'), ('Unranked')) tiers(priority_tier)
 LEFT JOIN tiered USING (priority_tier)
 GROUP BY priority_tier

@@ -10,6 +10,6 @@ WITH parts(starts, time_bucket) AS (
 )
 SELECT
     * EXCLUDE (starts),
-    100 * total_cis / sum(total_cis) OVER (PARTITION BY cluster_id) AS cis_share_pct,
+    100 * round(1000 * total_cis) / sum(round(1000 * total_cis)) OVER (PARTITION BY cluster_id) AS cis_share_pct,
     row_number() OVER (PARTITION BY cluster_id ORDER BY total_cis DESC, starts) = 1 AS is_peak
 FROM totals

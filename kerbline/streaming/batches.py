@@ -27,7 +27,10 @@ class MicroBatch(NamedTuple):
 
     def is_new_to(self, table: StoredTable) -> bool:
         """Whether the table still lacks this batch, going by the `batch_id` committed with its rows."""
-        return table.properties.get("batch_id", -1) < self.batch_id
+        last_applied = table.properties.get("batch_id", -1)
+        if last_applied > self.batch_id:
+            raise RuntimeError("the table is ahead of its stream, whose checkpoint must have been lost or replaced")
+        return last_applied < self.batch_id
 
     def append_once(self, table: StoredTable, rows: DataFrame) -> None:
         if self.is_new_to(table):

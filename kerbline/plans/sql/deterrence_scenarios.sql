@@ -7,5 +7,7 @@ WITH areas AS (
     FROM station_patrol_stops JOIN zone_metrics USING (cluster_id)
     GROUP BY police_station
 )
-SELECT scope, area, rate::INT AS rate, n_zones, cis::DOUBLE AS base_cis, round(cis * rate * 0.01)::BIGINT AS cis_reduction
+SELECT
+    scope, area, rate::INT AS rate, n_zones, cis::DOUBLE AS base_cis,
+    round(cis * rate * 0.01)::BIGINT AS cis_reduction
 FROM areas, range(20, 81) rates(rate)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import count
 
@@ -24,8 +25,8 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
     edges together keep chunks compact, so that two passes usually do.
     """
     shrinkings = []
+    in_chunks = edges.orderBy(*near, "a", "b").select("a", "b")
     for seed in count():
-        in_chunks = edges.orderBy(*near, "a", "b").select("a", "b")
         roots = in_chunks.mapInArrow(component_finder(CHUNK_EDGES, seed), "node bigint, root bigint")
         # A node has one row per chunk that it occurs in, however many edges it has.
         same_node = Window.partitionBy("node").orderBy("root")
@@ -34,9 +35,11 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
         )
         shrinkings.append(roots.where("copy = 1").select("node", "component"))
         joins = roots.where("root != component")
-        if joins.isEmpty():
+        if not (n_joins := joins.count()):
             break
-        edges, near = joins.selectExpr("component AS a", "root AS b").distinct(), ()
+        # The fuller its chunks, the more a pass shrinks, so a small graph is not spread over many partitions.
+        in_order = joins.selectExpr("component AS a", "root AS b").distinct().orderBy("a", "b")
+        in_chunks = in_order.coalesce(math.ceil(n_joins / CHUNK_EDGES))
 
     labels = shrinkings.pop()
     for earlier in reversed(shrinkings):

@@ -24,7 +24,7 @@ from kerbline.llm.license_notices import STANDARD_NOTICES, Notice
 GRAM_WORDS = 3
 
 # Digits, ASCII letters and every character beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = "[0-9A-Za-z\x80-\U0010ffff]+"
 
 # Diagonals are neighbours if at most so many words lie between them, and no more than the notice may lose.
 MAX_SHIFT = 8

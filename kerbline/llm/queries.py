@@ -9,16 +9,21 @@ from kerbline.llm import bpe
 from kerbline.llm.corpus import read_corpus_table, tokenizer_file
 from kerbline.llm.decontamination import flag_contaminated
 from kerbline.llm.exact_dedup import find_exact_copies
+from kerbline.llm.html_extraction import extract_main_text
 from kerbline.llm.jaccard_join import find_near_copies
 from kerbline.llm.license_notices import COUNTED_PHRASES, STANDARD_NOTICES
 from kerbline.llm.license_scan import scan_licenses
 from kerbline.llm.secret_scan import RULE_KINDS, find_secrets
 from kerbline.llm.sharding import assign_shards
 from kerbline.llm.token_counts import count_tokens, read_pieces
+from kerbline.llm.toxicity import TOXIC_SCORE, ToxicityModel, fit_to_labels, score_toxicity
 
 BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
 SCORED_PIECES = "piece_bpe_32k.model"
 
+# The third of the documents whose labels are never learnt from, so that the classifier can be audited on them.
+HELD_OUT = "crc32(cast(cast(doc_id AS string) AS binary)) % 3 <=> 1"
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with digests by which to audit the ids and the decoded bytes."""
@@ -44,6 +49,12 @@ def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> D
     return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds benchmark items, how much of one, and whether with new parameters."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -73,6 +84,19 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The classifier for `docs`, learnt from those labels of the data folder that are not held out."""
+    return fit_to_labels(docs, read_corpus_table(docs.sparkSession, data_dir, "labels").where(f"NOT ({HELD_OUT})"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and say whether its label was held out from training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_toxicity(docs, toxicity_model(docs, data_dir)).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {TOXIC_SCORE}D) AS predicted"
+    )
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate every document's secrets without repeating them. `base_sha256` digests the rules' spans."""
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 PLACEHOLDERS = (NUMBER, NAME, UNIT)
 
-# One ideograph or kana, a word, a number with its separators, or a sign of currency, percentage or degree.
-TOKEN = r"[\u3040-\u30FF\u3400-\u9FFF]|[\p{L}\p{M}&&[^\u3040-\u9FFF]]++|[0-9]++(?:[.,][0-9]++){0,8}+|[\p{Sc}%°]"
+# A word, a number with its separators, or one kana, ideograph or sign of currency, percentage or degree.
+TOKEN = r"[\p{L}\p{M}&&[^\u3040-\u9FFF]]++|[0-9]++(?:[.,][0-9]++){0,8}+|[\u3040-\u9FFF\p{Sc}%°]"
 
 # Numbers that are written out.
 NUMBER_WORDS = """

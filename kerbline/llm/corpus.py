@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.operators.ordering import first_per_group
+from kerbline.sources.scratch import materialize
+
+# The 64-bit words of the bit set by which `sift` spares texts a shuffle. It is broadcast, and never has more.
+SIEVE_WORDS = 1 << 21
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,15 +40,34 @@ def row_key() -> Column:
     return F.concat_ws(":", "doc_id", F.hex(F.xxhash64(whole_text()))).alias("row_key")
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of `docs`, with all its columns, for each `row_key` in `keys`."""
-    once = first_per_group(_keyed(docs), ["row_key"], [F.col("row").cast("string")])
-    return once.join(keys.select("row_key"), "row_key", "left_semi").select("row.*")
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `row_key` may be in the stored table `keys`, and those whose key is certainly not.
+
+    Only the first kind has to be shuffled to meet the keys. The test is a bit set of fixed size, so the more keys
+    there are, the more rows it lets through in vain; it never holds one back wrongly.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64("row_key"), 6), F.lit(SIEVE_WORDS))
+    bit = F.expr("shiftleft(1L, int(xxhash64(row_key) & 63))")
+    sieve = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    tested = rows.withColumn("word", word).join(sieve, "word", "left")
+    is_set = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    return tested.where(is_set).select(*rows.columns), tested.where(~is_set).select(*rows.columns)
+
+
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of `docs`, with all its columns, for each `row_key` that is `kept`. `verdicts` has a row for every row."""
+    per_key = verdicts.groupBy("row_key").agg(F.count("*").alias("n_rows"), F.bool_or("kept").alias("kept"))
+    affected = materialize(per_key.where("n_rows > 1 OR NOT kept"))
+    suspects, others = sift(_keyed(docs), affected)
+    once = first_per_group(suspects, ["row_key"], [F.col("row").cast("string")])
+    return others.unionByName(once.join(affected.where("NOT kept"), "row_key", "left_anti")).select("row.*")
 
 
 def drop_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose `row_key` is not in `keys`."""
-    return _keyed(docs).join(keys.select("row_key"), "row_key", "left_anti").select("row.*")
+    dropped = materialize(keys.select("row_key").distinct())
+    suspects, others = sift(_keyed(docs), dropped)
+    return others.unionByName(suspects.join(dropped, "row_key", "left_anti")).select("row.*")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

@@ -95,7 +95,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with all their columns. Clean repeated rows all stay."""
-    return drop_rows(docs, materialize(find_leaks(docs, benchmark, rules).select("row_key")))
+    return drop_rows(docs, find_leaks(docs, benchmark, rules))
 
 
 def _windows(texts: DataFrame, size: int) -> DataFrame:

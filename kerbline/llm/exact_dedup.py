@@ -88,7 +88,7 @@ def find_exact_copies(docs: DataFrame, ignored: bytes = WHITE_SPACE, bucket_byte
 
 def drop_exact_copies(docs: DataFrame, ignored: bytes = WHITE_SPACE) -> DataFrame:
     """The rows that `find_exact_copies` keeps, with all their columns."""
-    return keep_rows(docs, find_exact_copies(docs, ignored).where("kept"))
+    return keep_rows(docs, find_exact_copies(docs, ignored))
 
 
 def first_equal(contents: Sequence[bytes], hash_of: Callable[[bytes], int] = xxh3_64_intdigest) -> list[int]:

@@ -81,7 +81,7 @@ def find_near_copies(
 
 def drop_near_copies(docs: DataFrame, n_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row of each component of `find_near_copies`, with all its columns. A repeated row stays once."""
-    return keep_rows(docs, find_near_copies(docs, n_words, similarity).where("kept"))
+    return keep_rows(docs, find_near_copies(docs, n_words, similarity))
 
 
 def _profile(batch: pa.RecordBatch, n_words: int, threshold: Threshold) -> pa.RecordBatch:

@@ -14,10 +14,12 @@ exact, so a word is cut in the same way wherever it stands, and its count can be
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from operator import itemgetter
 from pathlib import Path
 
 import ahocorasick
@@ -73,28 +75,30 @@ def piece_counter(vocabulary: UnigramVocabulary) -> Callable[[str], int]:
     """A function that counts the pieces on the best path through a normalised string."""
     automaton = ahocorasick.Automaton()
     for piece, score in vocabulary.scores.items():
-        automaton.add_word(piece, (len(piece), score))
+        automaton.add_word(piece, (len(piece), score, 1))
     automaton.make_automaton()
-    known, unknown_score = vocabulary.scores, min(vocabulary.scores.values()) - UNKNOWN_PENALTY
+    characters = {piece for piece in vocabulary.scores if len(piece) == 1}
+    unknown_score = min(vocabulary.scores.values()) - UNKNOWN_PENALTY
+
+    def unknown_matches(text: str) -> Iterator[tuple]:
+        for last, character in enumerate(text):
+            if character not in characters:
+                yield last, (1, unknown_score, len(character.encode()) if vocabulary.byte_fallback else None)
 
     def count_pieces(text: str) -> int:
-        best, counts, unknown_end = [0.0], [0], None
         matches = automaton.iter(text)
-        last, match = next(matches, (None, None))
-        for position, character in enumerate(text):
-            score, count = -math.inf, 0
-            # Matches with one end come longest first, so only a strictly better one replaces an earlier start.
-            while last == position:
-                length, piece_score = match
-                if best[-length] + piece_score > score:
-                    score, count = best[-length] + piece_score, counts[-length] + 1
-                last, match = next(matches, (None, None))
-            if character not in known and best[-1] + unknown_score > score:
-                added = len(character.encode()) if vocabulary.byte_fallback else int(unknown_end != position)
-                score, count, unknown_end = best[-1] + unknown_score, counts[-1] + added, position + 1
-            best.append(score)
-            counts.append(count)
-        return counts[-1]
+        if not characters.issuperset(text):
+            matches = heapq.merge(matches, unknown_matches(text), key=itemgetter(0))
+        # Entries are by the last character covered. The extra one, at index -1, is the start of the text.
+        best, counts, last_unknown = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1), None
+        # Matches with one end come longest first, so only a strictly better one replaces an earlier start.
+        for last, (length, score, pieces) in matches:
+            score += best[last - length]
+            if score > best[last]:
+                if pieces is None:
+                    pieces, last_unknown = int(last_unknown != last - 1), last
+                best[last], counts[last] = score, counts[last - length] + pieces
+        return counts[len(text) - 1]
 
     return count_pieces
 

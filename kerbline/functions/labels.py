@@ -6,22 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long the text is.
-_ESCAPE = r"""\\(?:["'\\/bfnrt]|u\p{XDigit}{4})"""
-_QUOTED = rf"""(?:"(?:[^"\\]++|{_ESCAPE})*+"|'(?:[^'\\]++|{_ESCAPE})*+')"""
+_QUOTED = r"""(?s:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _LABEL_TEXT = rf"\A\s*+(?:\[\s*+{_QUOTED}(?:\s*+,\s*+{_QUOTED})*+\s*+\]|{_QUOTED})\s*+\z"
+_ESCAPE_OR_BACKSLASH = r"""(\\["'\\/bfnrt]|\\u\p{XDigit}{4})|(\\)"""
 _BETWEEN_QUOTES = r"""(?s)(["'])(.*?)\1"""
 
 
 def parse_labels(text: str) -> Column:
     """The labels of `["A", 'B']` or of a lone `"A"`, in written order. Any other text has none.
 
-    Backslashes escape as in JSON. Text without one, which is nearly all, skips the JSON reader.
+    Backslashes escape as in JSON, and also an apostrophe; any other escape stays as it is written. Text without
+    a backslash, which is nearly all, skips the JSON reader.
     """
     written = F.col(text)
     plain = F.regexp_extract_all(written, F.lit(_BETWEEN_QUOTES), 2)
     items = F.array_join(F.regexp_extract_all(written, F.lit(_QUOTED), 0), ",")
-    unescaped = F.from_json(
-        F.format_string("[%s]", items), "array<string>", {"allowUnquotedControlChars": "true"}
-    )
+    as_json = F.format_string("[%s]", F.regexp_replace(items, _ESCAPE_OR_BACKSLASH, "$1$2$2"))
+    unescaped = F.from_json(as_json, "array<string>", {"allowUnquotedControlChars": "true"})
     labels = F.when(written.contains("\\"), unescaped).otherwise(plain)
     return F.coalesce(F.when(written.rlike(_LABEL_TEXT), labels), F.array())

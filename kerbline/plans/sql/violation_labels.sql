@@ -13,7 +13,9 @@ SELECT
     (place - 1)::INT AS label_index,
     if(
         contains(body, '\'),
-        ('"' || replace(regexp_replace(body, $$\\(['"])|(\\.)$$, '\1\2', 'g'), '"', '\"') || '"') ->> '$',
+        ('"' || replace(
+            regexp_replace(body, $$\\(['"])|(\\[\\/bfnrt]|\\u[[:xdigit:]]{4})|(\\)$$, '\1\2\3\3', 'g'), '"', '\"'
+        ) || '"') ->> '$',
         body
     ) AS label,
     n::INT AS n_violations

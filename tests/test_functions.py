@@ -66,13 +66,14 @@ def test_label_lists_are_read_in_either_quote(spark):
         '"ALONE"': ["ALONE"],
         '[""]': [""],
         r"""['it\'s', "É\n\\", "\""]""": ["it's", "É\n\\", '"'],
+        r"""["\q\\q", 'É\u12 \ ']""": [r"\q\q", r"É\u12 \ "],
     }
     assert evaluate(spark, parse_labels("text"), cases) == list(cases.values())
 
 
 def test_any_other_text_has_no_labels(spark):
     texts = [None, "", "[]", "A", "[A]", '["A', '["A"', '["A",]', '["A" "B"]', '["A",1]', '["A",null]', '[["A"]]']
-    texts += ['"A","B"', '["A"] x', "[\"A']", r'["\q"]', '("A",)']
+    texts += ['"A","B"', '["A"] x', "[\"A']", r'["A\"]', '("A",)']
     assert evaluate(spark, parse_labels("text"), texts) == [[]] * len(texts)
 
 

@@ -51,21 +51,29 @@ def component_finder(chunk_edges: int, seed: int) -> Callable[[Batches], Batches
 
 
 def spread_distances(edges: pa.Table, known: pa.Table) -> pa.Table:
-    """Dijkstra's search through one block of edges, from those of its `known` nodes whose distance `is_news`.
+    """Carry each search through one block of edges, from those of its `known` nodes whose distance `is_news`.
 
-    Returns the known nodes whose distance it lowered.
+    Returns the known nodes whose distance it lowered. A search with a negative number runs backwards.
     """
-    edges = edges.sort_by("src")
     nodes, ends = np.unique(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]), return_inverse=True)
-    src, dst = np.split(ends, 2)
-    first_edge = np.searchsorted(src, np.arange(len(nodes) + 1)).tolist()
-    leads_to, lengths = dst.tolist(), edges["length_m"].to_numpy().tolist()
-
-    watched, before = np.searchsorted(nodes, known["node"].to_numpy()), known["metres"].to_numpy()
-    best = np.full(len(nodes), np.inf)
-    best[watched] = before
-    best = best.tolist()
-    frontier = sorted((best[node], node) for node in watched[known["is_news"].to_numpy()].tolist())
+    searches, before, is_news = (known[name].to_numpy() for name in ("search", "metres", "is_news"))
+    watched, after = np.searchsorted(nodes, known["node"].to_numpy()), before.copy()
+    for backwards, (src, dst) in enumerate([np.split(ends, 2), np.split(ends, 2)[::-1]]):
+        if not len(waiting := np.unique(searches[is_news & ((searches < 0) == backwards)])):
+            continue
+        by_start = np.argsort(src, kind="stable")
+        first_edge = np.searchsorted(src[by_start], np.arange(len(nodes) + 1)).tolist()
+        leads_to, lengths = dst[by_start].tolist(), edges["length_m"].to_numpy()[by_start].tolist()
+        for own in (searches == search for search in waiting):
+            best = np.full(len(nodes), np.inf)
+            best[watched[own]] = before[own]
+            lowered = _dijkstra(first_edge, leads_to, lengths, best.tolist(), watched[own & is_news].tolist())
+            after[own] = np.array(lowered)[watched[own]]
+    return known.select(["block", "search", "node"]).append_column("metres", [after]).filter(after < before)
+
+
+def _dijkstra(first_edge: list, leads_to: list, lengths: list, best: list[float], news: list[int]) -> list[float]:
+    frontier = sorted((best[node], node) for node in news)
     while frontier:
         metres, node = heapq.heappop(frontier)
         if metres > best[node]:
@@ -75,8 +83,7 @@ def spread_distances(edges: pa.Table, known: pa.Table) -> pa.Table:
             if further < best[neighbour]:
                 best[neighbour] = further
                 heapq.heappush(frontier, (further, neighbour))
-    after = np.array(best)[watched]
-    return known.select(["block", "node"]).append_column("metres", [after]).filter(after < before)
+    return best
 
 
 def tour_planner(vehicles: int, max_tour_m: int, span_cost: int) -> Callable[[pa.Table], pa.Table]:

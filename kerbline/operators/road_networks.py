@@ -9,7 +9,7 @@ from kerbline.functions.geo import whole_metres, z_order
 from kerbline.operators.components import with_component
 from kerbline.operators.intersections import scope_nodes
 from kerbline.operators.nearest import with_nearest_node
-from kerbline.operators.shortest_paths import shortest_distances
+from kerbline.operators.shortest_paths import shortest_distances, strong_components
 from kerbline.operators.skew import join_lookup
 from kerbline.session import run_together
 from kerbline.sources.scratch import materialize
@@ -19,11 +19,28 @@ from kerbline.sources.tables import RoadMap
 def road_components(road_map: RoadMap) -> DataFrame:
     """Every node with its network's `component_id`, the lowest node id in it, and `component_size`."""
     links = _edges_on_map(road_map).selectExpr("src AS a", "dst AS b", "z")
-    labelled = materialize(with_component(road_map.nodes, "node_id", links, near=["z"]))
-    networks = materialize(
-        labelled.groupBy("component").agg(F.expr("min(node_id) AS component_id"), F.expr("count(*) AS component_size"))
-    )
-    return join_lookup(labelled, networks, ["component"], "component_size").drop("component")
+    return _named(with_component(road_map.nodes, "node_id", links, near=["z"]))
+
+
+def drivable_components(road_map: RoadMap) -> DataFrame:
+    """Like `road_components`, but a network is a largest set of nodes that can all be driven to from each other.
+
+    Two-way streets join most nodes outright, which leaves only a small graph of one-way streets to be searched.
+    """
+    edges = materialize(drivable_edges(road_map).select("src", "dst", "z").distinct())
+    streets = edges.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    two_way = streets.agg(F.expr("min(z) AS z"), F.expr("count(*) AS ways")).where("ways = 2")
+    joined = materialize(with_component(road_map.nodes, "node_id", two_way, ["z"]).withColumnRenamed("component", "node"))
+    for end in ("src", "dst"):
+        edges = edges.join(joined.selectExpr(f"node_id AS {end}", "node"), end).withColumn(end, F.col("node")).drop("node")
+    circuits = strong_components(materialize(edges.where("src != dst").select("src", "dst").distinct()))
+    labelled = joined.join(circuits, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return _named(labelled.drop("node"))
+
+
+def drivable_edges(road_map: RoadMap) -> DataFrame:
+    """The edges between two different known nodes that have a usable length, with their position `z`."""
+    return _edges_on_map(road_map).where("length_m >= 0 AND NOT isnan(length_m)")
 
 
 def city_network(components: DataFrame, zones: DataFrame) -> DataFrame:
@@ -53,12 +70,21 @@ def depot_drive_distances(zones: DataFrame, road_map: RoadMap) -> DataFrame:
     if depot.node_id is None:
         return in_line.withColumn("drive_m", F.expr("double(NULL)"))
 
-    drivable = _edges_on_map(network).where("length_m >= 0 AND NOT isnan(length_m)")
-    reached = shortest_distances(drivable, depot.node_id, snapped.selectExpr("node_id AS node"), near=["z"])
+    start = snapped.where("priority_rank = 1").selectExpr("0 AS search", "node_id AS node", "0D AS metres")
+    reached = shortest_distances(drivable_edges(network), start, snapped.selectExpr("node_id AS node"), near=["z"])
     by_road = reached.selectExpr("node AS node_id", "metres AS drive_m")
     return in_line.join(by_road, "node_id", "left").select(*in_line.columns, "drive_m")
 
 
+def _named(labelled: DataFrame) -> DataFrame:
+    """Trade each node's `component` for the lowest node id in it and its size."""
+    labelled = materialize(labelled)
+    networks = materialize(
+        labelled.groupBy("component").agg(F.expr("min(node_id) AS component_id"), F.expr("count(*) AS component_size"))
+    )
+    return join_lookup(labelled, networks, ["component"], "component_size").drop("component")
+
+
 def _edges_on_map(road_map: RoadMap) -> DataFrame:
     """The edges between two different known nodes, with the position `z` at which they start."""
     starts = road_map.nodes.select(F.expr("node_id AS src"), z_order("lat", "lon").alias("z"))

@@ -1,48 +1,94 @@
-"""Shortest distances from one node over a directed graph of any size."""
+"""Shortest distances over a directed graph of any size, and the parts of it in which all nodes reach each other."""
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.literals import axis
 from kerbline.operators.kernels import spread_distances
 from kerbline.operators.ordering import distinct_values, with_position
-from kerbline.sources.scratch import materialize
+from kerbline.sources.files import Folder
+from kerbline.sources.scratch import materialize, temporary_folder
 
-# Edges that one task searches at a time, in a few seconds and about 400 MB. Smaller blocks take more passes.
-BLOCK_EDGES = 2_000_000
+log = logging.getLogger(__name__)
 
+# Smaller blocks spread a pass over more tasks, but a route then crosses more of them and takes more passes.
+# A block gets this many times the square root of all edges, which lets both grow slowly.
+BLOCK_SCALE = 40
+MAX_BLOCK_EDGES = 1_000_000
 
-def shortest_distances(edges: DataFrame, source: int, targets: DataFrame, near: Sequence[str] = ()) -> DataFrame:
-    """The `metres` from `source` to each `node` of `targets` that `edges` (src, dst, length_m >= 0) reach.
 
-    Edges are sorted by `near` into blocks of bounded size. Each pass searches right through every block
-    that has news, and only distances at nodes that blocks share are exchanged. So passes are counted in
+def shortest_distances(edges: DataFrame, starts: DataFrame, targets: DataFrame, near: Sequence[str] = ()) -> DataFrame:
+    """For each `search`, the `metres` to every `node` of `targets` that `edges` (src, dst, length_m >= 0) reach.
+
+    `starts` (search, node, metres) says where each of a few searches begins, and with how many metres behind it.
+    A search with a negative number follows the edges backwards.
+
+    Edges are sorted by `near` into blocks, which tasks search side by side. Each pass goes right through every
+    block that has news, and only distances at nodes that blocks share are exchanged. So passes are counted in
     blocks along a route, not in edges, and they go on until no distance falls.
     """
-    shortest_edges = edges.groupBy(*near, "src", "dst").agg(F.expr("min(length_m) AS length_m"))
-    numbered = with_position(shortest_edges, [*near, "src", "dst"], "edge_no", start=0)
-    blocks = materialize(numbered.selectExpr("src", "dst", "length_m", f"edge_no div {BLOCK_EDGES} AS block"))
-    start = axis(edges.sparkSession, "node", [source], "bigint")
-    known = materialize(
-        _watched_nodes(blocks, targets.select("node").union(start)).selectExpr(
-            "*", f"if(node = {source}, 0D, double('Infinity')) AS metres", f"node = {source} AS is_news"
+    spark, targets = edges.sparkSession, targets.select("node")
+    with temporary_folder(spark) as work:
+        shortest_edges = edges.groupBy(*near, "src", "dst").agg(F.expr("min(length_m) AS length_m"))
+        numbered = with_position(shortest_edges, [*near, "src", "dst"], "edge_no", start=0)
+        block_edges = min(BLOCK_SCALE * (math.isqrt(numbered.count()) + 1), MAX_BLOCK_EDGES)
+        blocks = numbered.selectExpr("src", "dst", "length_m", f"edge_no div {block_edges} AS block")
+
+        searches = F.explode(F.lit(distinct_values(starts, "search")).cast("array<int>"))
+        watched = _watched_nodes(blocks, targets.union(starts.select("node"))).withColumn("search", searches)
+        known = watched.join(starts, ["search", "node"], "left").selectExpr(
+            "block", "search", "node", "coalesce(metres, double('Infinity')) AS metres", "metres IS NOT NULL AS is_news"
+        )
+        for passes in count():
+            known = materialize(known, f"{work}/pass-{passes}")
+            if passes:
+                Folder(spark, work).discard(f"pass-{passes - 1}")
+            if not (active := distinct_values(known.where("is_news"), "block")):
+                break
+            # A stated number of partitions keeps Spark from merging blocks of few bytes into one task.
+            roads, distances = (
+                rows.where(F.col("block").isin(active)).repartition(len(active), "block").groupBy("block")
+                for rows in (blocks, known)
+            )
+            lowered = roads.cogroup(distances).applyInArrow(spread_distances, known.drop("is_news").schema)
+            known = _share_between_blocks(known.drop("is_news").unionByName(lowered))
+        log.info("Searched blocks of %d edges in %d passes", block_edges, passes)
+        reached = known.where("metres < double('Infinity')").select(*starts.columns).union(starts)
+        wanted = reached.join(targets, "node", "left_semi")
+        return materialize(wanted.groupBy("search", "node").agg(F.expr("min(metres) AS metres")))
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """Give nodes that reach each other over stored `edges` (src, dst) one of them as their `component`.
+
+    A `node` that is left out is a component of its own. Nodes are put in a random order, and each learns the first
+    node that reaches it and the first that it reaches. If these are one node, that names its component. The others
+    can only share a component with nodes that learnt the same pair, so all other edges go before the next try.
+    """
+    settled = [edges.selectExpr("src AS node", "dst AS component").limit(0)]
+    while not edges.isEmpty():
+        nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+        placed = with_position(nodes, [F.xxhash64(F.lit(len(settled)), "node"), "node"], "place")
+        starts = placed.selectExpr("explode(array(1, -1)) AS search", "node", "double(place) AS metres")
+        firsts = shortest_distances(edges.withColumn("length_m", F.lit(0.0)), starts, placed).groupBy("node").agg(
+            F.expr("bigint(min(metres) FILTER (WHERE search = 1)) AS reached_by"),
+            F.expr("bigint(min(metres) FILTER (WHERE search = -1)) AS reaches"),
         )
-    )
-    while active := distinct_values(known.where("is_news"), "block"):
-        is_active = f"block IN ({', '.join(map(str, active))})"
-        lowered = (
-            blocks.where(is_active)
-            .groupBy("block")
-            .cogroup(known.where(is_active).groupBy("block"))
-            .applyInArrow(spread_distances, "block bigint, node bigint, metres double")
+        names = placed.selectExpr("place AS reaches", "node AS component")
+        settled.append(firsts.where("reached_by = reaches").join(names, "reaches").select("node", "component"))
+        rest = firsts.where("reached_by != reaches")
+        alike = edges.join(rest.withColumnRenamed("node", "src"), "src").join(
+            rest.withColumnRenamed("node", "dst"), ["dst", "reached_by", "reaches"], "left_semi"
         )
-        known = materialize(_share_between_blocks(known.drop("is_news").unionByName(lowered)))
-    reached = known.where("metres < double('Infinity')").select("node", "metres")
-    return reached.union(start.selectExpr("node", "0D")).distinct().join(targets, "node", "left_semi")
+        edges = materialize(alike.select("src", "dst"))
+    return reduce(DataFrame.union, settled)
 
 
 def _watched_nodes(blocks: DataFrame, asked: DataFrame) -> DataFrame:
@@ -56,6 +102,6 @@ def _watched_nodes(blocks: DataFrame, asked: DataFrame) -> DataFrame:
 
 def _share_between_blocks(distances: DataFrame) -> DataFrame:
     """Give a node its lowest distance in all its blocks. It is news to those that did not find it themselves."""
-    own = distances.repartition("node").groupBy("node", "block").agg(F.expr("min(metres) AS own"))
-    shared = own.withColumn("metres", F.expr("min(own) OVER (PARTITION BY node)"))
-    return shared.selectExpr("block", "node", "metres", "metres < own AS is_news")
+    own = distances.repartition("node").groupBy("search", "node", "block").agg(F.expr("min(metres) AS own"))
+    shared = own.withColumn("metres", F.expr("min(own) OVER (PARTITION BY search, node)"))
+    return shared.selectExpr("block", "search", "node", "metres", "metres < own AS is_news")

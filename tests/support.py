@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable
+from pathlib import Path
+from urllib.parse import urlparse
+from urllib.request import url2pathname
 
 import duckdb
 import pyarrow as pa
@@ -83,12 +87,36 @@ def defined_result(data_dir: str, name: str) -> pa.Table:
         return database.sql(sql_definition(name)).to_arrow_table()
 
 
+def published_json(folder: str | Path, name: str) -> list:
+    """The records or the one document at a published path, read without Spark."""
+    path = Path(folder, f"{name}.json")
+    files = [path] if path.is_file() else sorted(path.glob("*.json"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
+
+
 def metres_between(a: tuple[float, float], b: tuple[float, float]) -> float:
     """The haversine distance between two points (lat, lon)."""
     across = math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(math.radians(b[1] - a[1]) / 2) ** 2
     return 2 * 6_371_000 * math.asin(math.sqrt(math.sin(math.radians(b[0] - a[0]) / 2) ** 2 + across))
 
 
+def distances_from(start: int, edges: list[tuple[int, int, float]]) -> dict[int, float]:
+    """The shortest distance to every node that can be reached, by relaxing all edges until nothing changes."""
+    metres, before = {start: 0.0}, None
+    while metres != before:
+        before = dict(metres)
+        for src, dst, length in edges:
+            if metres.get(src, math.inf) + length < metres.get(dst, math.inf):
+                metres[dst] = metres[src] + length
+    return metres
+
+
+def spoil(files: Iterable[str]) -> None:
+    """Overwrite a test's own Parquet files with made-up bytes, so that any job that reads them fails."""
+    for file in files:
+        Path(url2pathname(urlparse(file).path)).write_bytes(b"spoilt for the test")
+
+
 def linked_groups(items: Iterable, links: Iterable[tuple]) -> set[frozenset]:
     """The largest sets of items that chains of links join."""
     group_of = {item: {item} for item in items}
@@ -116,13 +144,20 @@ def plain_rows(table: pa.Table) -> list[tuple]:
 
 
 def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal columns and rows, in any order. Floats may differ in their last few digits."""
+    """Equal columns, types and rows, in any order of rows. Floats may differ in their last few digits."""
     assert actual.column_names == expected.column_names
+    assert list(map(_plain_type, actual.schema.types)) == list(map(_plain_type, expected.schema.types))
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     for got, wanted in zip(plain_rows(actual), plain_rows(expected)):
         assert got == wanted or all(map(_agree, got, wanted)), f"{got}\nexpected\n{wanted}"
 
 
+def _plain_type(data_type: pa.DataType) -> str:
+    if pa.types.is_list(data_type):
+        return f"list of {_plain_type(data_type.value_type)}"
+    return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type)
+
+
 def _agree(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-11) or (math.isnan(got) and math.isnan(wanted))

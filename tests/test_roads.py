@@ -1,11 +1,13 @@
 import math
 import random
+from pathlib import Path
 
 import pytest
 
 from kerbline.operators import components, intersections, nearest, road_networks, shortest_paths
+from kerbline.sources.scratch import scratch_path
 from kerbline.sources.tables import RoadMap
-from tests.support import by_key, frame, linked_groups, metres_between
+from tests.support import by_key, distances_from, frame, linked_groups, metres_between
 
 POINTS = "point int, y double, x double"
 ZONES = "cluster_id string, priority_rank long, centroid_lat double, centroid_lon double"
@@ -79,22 +81,35 @@ def test_components_are_complete_across_many_chunks(spark, many_partitions, monk
 
 
 def test_shortest_distances_are_exact_across_many_blocks(spark, monkeypatch):
-    monkeypatch.setattr(shortest_paths, "BLOCK_EDGES", 250)
+    monkeypatch.setattr(shortest_paths, "MAX_BLOCK_EDGES", 250)
     chance = random.Random(17)
     streets = [(node, node + step) for node in range(400) for step in (1, -1, 20, -20) if chance.random() < 0.7]
     edges = [(*street, chance.choice([0.0, chance.uniform(1, 99), 50.0])) for street in streets + streets[:60]]
     edges += [(210, 1000, 1.0), (210, 1300, 9999.0), *((node, node + 1, 1.0) for node in range(1000, 1300))]
-    expected = {210: 0.0}
-    for _ in edges:
-        for src, dst, length in edges:
-            if expected.get(src, math.inf) + length < expected.get(dst, math.inf):
-                expected[dst] = expected[src] + length
+    expected = {1: distances_from(210, edges), -1: distances_from(1300, [(b, a, metres) for a, b, metres in edges])}
 
     targets = [*range(0, 400, 3), 1300, 1300, 5555]
+    starts = frame(spark, [(1, 210, 0.0), (-1, 1300, 0.0)], "search int, node long, metres double")
     found = shortest_paths.shortest_distances(
-        frame(spark, edges, "road_edges"), 210, frame(spark, zip(targets), "node long")
+        frame(spark, edges, "road_edges"), starts, frame(spark, zip(targets), "node long")
     )
-    assert by_key(found, "node", "metres") == {node: expected[node] for node in targets if node in expected}
+    for search, metres in expected.items():
+        reached = by_key(found.where(f"search = {search}"), "node", "metres")
+        assert reached == {node: metres[node] for node in targets if node in metres}
+    assert not list(Path(scratch_path(spark).removeprefix("file:")).parent.glob("*/pass-*"))
+
+
+def test_drivable_networks_are_the_sets_of_nodes_that_reach_each_other(spark):
+    chance = random.Random(19)
+    ring_roads = [(node, node // 5 * 5 + (node + 1) % 5, 1.0) for node in range(40)]
+    edges = ring_roads + [(chance.randrange(70), chance.randrange(72), chance.choice([1.0, 1.0, None])) for _ in range(60)]
+    edges += [(b, a, metres) for a, b, metres in edges[-12:]]
+    usable = [edge for edge in edges if edge[2] is not None and max(edge[:2]) < 70]
+    reached = [distances_from(node, usable) for node in range(70)]
+    road_map = RoadMap(frame(spark, [(n, 13.0, 77.6) for n in range(70)], "road_nodes"), frame(spark, edges, "road_edges"))
+    assert by_key(road_networks.drivable_components(road_map), "node_id", "component_id") == {
+        node: min(other for other in reached[node] if node in reached[other]) for node in range(70)
+    }
 
 
 def test_zones_are_matched_to_the_city_network_and_not_to_an_island(spark):

@@ -45,13 +45,16 @@ def write_violations_csv(records: DataFrame, path: str) -> None:
     records.write.options(header=True, **_DIALECT).csv(path)
 
 
-def read_violations_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_violations_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Typed records from a headed CSV file, or from a folder of files with the same header.
 
     Columns are matched by name and others are ignored. Without a `record_id` column, records are numbered
-    in file order. Spark cannot split a file whose values may span lines, so pass `multiline=False` for
-    very large files that have no such values.
+    in file order. A large file is parsed by many tasks, unless values span lines: Spark cannot split such a
+    file. `multiline` says whether they do; if it is not given, a quick scan for open quotes finds out.
     """
+    if multiline is None:
+        open_quote = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
+        multiline = not spark.read.text(path).where(open_quote).isEmpty()
     options = {"header": True, "multiLine": multiline, "enforceSchema": False, **_DIALECT}
     header = spark.read.options(**options).csv(path).columns or list(EXPORT_FIELDS)
     if absent := RECORD_FIELDS.keys() - {"record_id", *header}:
@@ -64,15 +67,19 @@ def read_violations_csv(spark: SparkSession, path: str, multiline: bool = True)
 
 
 def read_export_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every line under `folder` as (file_name, line_text), through `spark.read` or `spark.readStream`."""
-    lines = reader.option("recursiveFileLookup", True).text(folder)
+    """Every line under `folder` as (file_name, line_text), through `spark.read` or `spark.readStream`.
+
+    A line ends at a line feed, with or without a carriage return before it. Any other carriage return is text.
+    """
+    lines = reader.options(recursiveFileLookup=True, lineSep="\n").text(folder)
     parent = F.expr("split_part(_metadata.file_path, '/', -2)")
     prefix = f"{PARTS_FOLDER_KEY}="
     is_part = parent.startswith(prefix) & parent.endswith(PARTS_FOLDER_SUFFIX)
     whole_file = F.substring(parent, len(prefix) + 1, F.length(parent) - len(prefix + PARTS_FOLDER_SUFFIX))
     # Spark reports paths as URLs, and a name in a parts folder was already escaped when it was written.
     file_name = _percent_decoded(F.when(is_part, _percent_decoded(whole_file)).otherwise(F.col("_metadata.file_name")))
-    return lines.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+    line_text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text")
+    return lines.select(file_name.alias("file_name"), line_text)
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

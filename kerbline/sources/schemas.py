@@ -38,6 +38,7 @@ TABLE_SCHEMAS = {
         "request_id bigint, latitude double, longitude double, target_time timestamp, "
         "police_station string, vehicle_type string"
     ),
+    "patrol_visits": "visit_id bigint, cluster_id string, vehicle string, arrived_at timestamp, left_at timestamp",
     "offence_severities": "offence string, severity int",
     "vehicle_weights": "vehicle_type string, footprint_weight double",
 }

@@ -35,7 +35,7 @@ ODD_VALUES = {
         '"DOUBLE PARKING"',
         '["UNLISTED"]',
         """ [ 'NO PARKING' , "IN DOCTOR'S BAY, [TIMED]", 'NO PARKING', ""] """,
-        r"""['NO PARKING', 'IT\'S "SO"', "A\\B\"C"]""",
+        r"""['NO PARKING', 'IT\'S "SO"', "A\\B\"C", "D\EÉ"]""",
     ],
     "validation_status": [None, "rejected", "duplicate", "Rejected", "processing", "unreviewed"],
     "police_station": [None, "", "Unknown", "all", "mill lane", "Étang Market"],
@@ -66,6 +66,7 @@ def write_awkward_city(folder: Path) -> str:
         export_lines=_export_lines(chance, records[:200]),
         road_nodes=nodes,
         road_edges=edges,
+        patrol_visits=_patrol_visits(chance),
     )
 
 
@@ -124,6 +125,20 @@ def _road_map(chance: random.Random) -> tuple[list, list]:
     return nodes, edges + edges[:20]
 
 
+def _patrol_visits(chance: random.Random) -> list[tuple]:
+    """Stays that begin and end when records are made, overlap, run backwards, last for years or lack a value."""
+    cells = [f"{9600 + row}_{55900 + column}" for row in range(0, 8, 2) for column in (0, 2, 4)]
+    first_days = {cell: chance.choice([-5, 27, 28, 30, 35, 41, 42]) for cell in [*cells, None, "9601_55900 ", "the mill"]}
+    visits = []
+    for number in range(400):
+        cell = chance.choice(list(first_days))
+        arrived = START + datetime.timedelta(days=first_days[cell], minutes=30 * chance.randrange(500))
+        left = arrived + datetime.timedelta(minutes=chance.choice([-30, 0, 0.01, 7, 30, 90, 3000]))
+        visits.append((number, cell, "UNIT-1", *(None if chance.random() < 0.03 else end for end in (arrived, left))))
+    for_years = (400, "9603_55900", None, START - datetime.timedelta(days=900), START + datetime.timedelta(days=9000))
+    return [*visits, *visits[:9], for_years]
+
+
 def _export_lines(chance: random.Random, records: list[dict]) -> list[tuple]:
     def as_line(fields: dict) -> str:
         text = io.StringIO()

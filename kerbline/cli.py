@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbline.plans.batch import run_batch
 from kerbline.plans.catalog import JOBS
 from kerbline.plans.records import ingest_folder
+from kerbline.plans.run import WithScores
 from kerbline.session import SINGLE_MACHINE, start_session
 from kerbline.settings import STANDARD, Settings
 from kerbline.sources.csv_files import read_export_lines
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.tables import read_road_map, with_weight_tables
 from kerbline.streaming import alerts, exports, scoring, totals
-from kerbline.streaming.batches import read_arrivals
+from kerbline.streaming.batches import BATCH_BYTES, arrival_reader, read_arrivals
 
 ROWS_SHOWN = 20
 
@@ -31,7 +32,6 @@ LIVE_TABLES = {
     totals.DAILY_TREND: totals.maintain_daily_trend,
     totals.ZONE_HOURS: totals.maintain_zone_hours,
     totals.ZONE_RANKING: totals.maintain_zone_ranking,
-    alerts.CHRONIC_ALERTS: alerts.raise_chronic_alerts,
 }
 
 
@@ -44,6 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if args.command == "batch" and bool(args.road_nodes) != bool(args.road_edges):
         parser.error("give both --road-nodes and --road-edges, or neither")
+    if args.command == "watch" and not args.landing and args.table != alerts.CHRONIC_ALERTS:
+        parser.error("give the --landing folder")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kerbline").setLevel(logging.INFO)
@@ -68,7 +70,7 @@ def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     road_map = read_road_map(spark, args.road_nodes, args.road_edges) if args.road_nodes else None
-    return run_batch(spark, args.violations, args.out, road_map, _settings(spark, args), multiline=not args.single_line)
+    return run_batch(spark, args.violations, args.out, road_map, _settings(spark, args), args.multiline)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -76,19 +78,22 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job = JOBS[args.name]
+    job, data = JOBS[args.name], WithScores(args.data, args.scored) if args.scored else args.data
     if "out_dir" in inspect.signature(job).parameters:
-        return job(spark, args.data, args.out)
-    result = job(spark, args.data)
+        return job(spark, data, args.out)
+    result = job(spark, data)
     return Outputs(spark, args.out).write_table(args.name, result) if args.out else result
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     outputs = Outputs(spark, args.out)
-    if args.table == exports.LOADED_RECORDS:
-        query = exports.load_exports(read_export_lines(spark.readStream, args.landing), outputs, args.every)
+    if args.table == alerts.CHRONIC_ALERTS:
+        query = alerts.raise_chronic_alerts(outputs, args.every)
+    elif args.table == exports.LOADED_RECORDS:
+        lines = read_export_lines(arrival_reader(spark, args.batch_bytes), args.landing)
+        query = exports.load_exports(lines, outputs, args.every)
     else:
-        records = read_arrivals(spark, args.landing, "violations")
+        records = read_arrivals(spark, args.landing, "violations", args.batch_bytes)
         query = LIVE_TABLES[args.table](records, outputs, _settings(spark, args), args.every)
     query.awaitTermination()
 
@@ -119,7 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--out", required=True, help="folder to publish into")
     batch.add_argument("--road-nodes", help="Parquet table of node_id, lat, lon")
     batch.add_argument("--road-edges", help="Parquet table of src, dst, length_m")
-    batch.add_argument("--single-line", action="store_true", help="no value spans lines, so large files can be split")
+    batch.add_argument(
+        "--multiline", action=argparse.BooleanOptionalAction, help="whether values span lines (default: find out)"
+    )
     batch.set_defaults(run=_batch)
 
     ingest = commands.add_parser("ingest", help="load raw CSV exports and quarantine malformed lines")
@@ -130,12 +137,14 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("run", help="run one job on a folder of Parquet tables")
     job.add_argument("name", choices=JOBS, metavar="name", help="as listed by the command 'jobs'")
     job.add_argument("--data", required=True, help="folder of input tables")
+    job.add_argument("--scored", help="a table that score_violations stored, to start from in place of raw records")
     job.add_argument("--out", help="folder to keep the job's outputs in")
     job.set_defaults(run=_job)
 
     watch = commands.add_parser("watch", help="keep a table current as files land in a folder")
-    watch.add_argument("table", choices=[*LIVE_TABLES, exports.LOADED_RECORDS])
-    watch.add_argument("--landing", required=True, help="folder that the files arrive in")
+    watch.add_argument("table", choices=[*LIVE_TABLES, exports.LOADED_RECORDS, alerts.CHRONIC_ALERTS])
+    watch.add_argument("--landing", help=f"folder that the files arrive in; the alerts follow {scoring.SCORED_RECORDS}")
+    watch.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="how much of a backlog one batch takes")
     watch.add_argument("--out", required=True, help="folder for the table and the stream's progress")
     watch.add_argument("--every", help="such as '1 minute'; without it, process what has arrived and stop")
     watch.set_defaults(run=_watch)
@@ -147,8 +156,8 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("jobs", help="list the jobs")
 
-    files = commands.add_parser("files", help="print the files that currently make up an output")
-    files.add_argument("name", help="the output, such as hotspot_zones_export")
+    files = commands.add_parser("files", help="print the files that currently make up a table that is kept current")
+    files.add_argument("name", help="the table, such as live_zone_hours")
     files.add_argument("--out", required=True, help="folder that it was published into")
     files.set_defaults(run=_files)
     return parser

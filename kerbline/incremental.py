@@ -7,25 +7,35 @@ completed by running it again.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import date_of, parse_instant
+from kerbline.functions.clock import date_of
 from kerbline.operators import versions
-from kerbline.operators.cleaning import city_events, require_event_time, within_box
+from kerbline.operators.cleaning import parse_records, within_box
 from kerbline.operators.ordering import distinct_values
 from kerbline.operators.scoring import CELL, score_records, with_cell
 from kerbline.operators.zones import rank_zones, zone_metrics
+from kerbline.session import run_together
 from kerbline.settings import STANDARD, Settings
+from kerbline.sources.outputs import Outputs
+from kerbline.sources.schemas import RECORD_FIELDS
 from kerbline.sources.scratch import materialize
 from kerbline.sources.store import StoredTable
 
 RECORD_BUCKETS = 1024
 MIN_IDS_PER_BUCKET = 50_000
+CELL_BUCKETS = 32
+MAX_BROADCAST_CELL_DAYS = 1_000_000
 
-# A job that has fallen further behind than this many deliveries merges the remaining ones in one step.
-MAX_SEPARATE_DELIVERIES = 31
+# The partition of the records whose created time cannot be read.
+UNDATED = "undated"
+
+_INDEXED = ("record_id", "update_id", "modified_datetime", "latitude", "longitude", "day")
 
 
 class RecordTable:
@@ -39,57 +49,121 @@ class RecordTable:
 
     def create_if_absent(self, records: DataFrame) -> None:
         """Store the original records, unless an earlier run did and may have merged updates into them."""
-        if self.table.exists:
-            return
+        if not self.table.exists:
+            self.create(records)
+
+    def create(self, records: DataFrame) -> None:
+        """Make the given records the whole table."""
         width = max(MIN_IDS_PER_BUCKET, math.ceil(records.count() / RECORD_BUCKETS))
         bucketed = versions.as_versions(records).withColumn("bucket", _bucket(width))
         self.table.replace(bucketed, partition_by="bucket", ids_per_bucket=width)
 
     def upsert(self, updates: DataFrame) -> list[int]:
         """Merge one delivery and return the buckets that it touched."""
-        bucketed = updates.withColumn("bucket", _bucket(self.table.properties["ids_per_bucket"]))
+        bucketed = self._bucketed(updates)
         if touched := distinct_values(bucketed, "bucket"):
             self.table.replace_partitions(versions.merge_updates(self.table.read(touched), bucketed), "bucket", touched)
         return touched
 
     def upsert_deliveries(self, updates: DataFrame) -> None:
         """Merge updates in order of `delivered_at`, committing after each delivery."""
-        delivered = F.col("delivered_at")
-        deliveries = updates.select(F.unix_micros(delivered)).distinct().orderBy(1).take(MAX_SEPARATE_DELIVERIES)
-        instants = [F.timestamp_micros(F.lit(micros)) for (micros,) in deliveries]
-        for instant in instants[:-1]:
-            self.upsert(updates.where(delivered == instant))
-        if instants:
-            self.upsert(updates.where(delivered >= instants[-1]))
+        for micros in distinct_values(updates.select(F.unix_micros("delivered_at").alias("micros")), "micros"):
+            self.upsert(updates.where(F.col("delivered_at") == F.timestamp_micros(F.lit(micros))))
 
+    def buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The stored records that share a bucket with a `record_id` of `rows`."""
+        return self.table.read(distinct_values(self._bucketed(rows), "bucket"))
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", _bucket(self.table.properties["ids_per_bucket"]))
+
+
+class Revision(NamedTuple):
+    """The `days` that updates touch, all `records` of those days afterwards, and the versions that `changed`."""
+
+    days: list[str]
+    records: DataFrame
+    changed: DataFrame
 
-class ZoneStore:
-    """The metrics of every cell and the ranking that follows from them."""
 
-    def __init__(self, metrics: StoredTable, ranking: StoredTable, settings: Settings = STANDARD):
-        self.metrics, self.ranking, self.settings = metrics, ranking, settings
+class DatedRecords:
+    """The newest version of every raw record, by the day of its event, and an index that finds a record's day.
+
+    Copies of a record share its instant, so a day can be cleaned and scored from its own records alone.
+    """
+
+    def __init__(self, outputs: Outputs, name: str, time_zone: str = "UTC"):
+        self.by_day, self.index = outputs.table(f"{name}_records"), RecordTable(outputs.table(f"{name}_index"))
+        self.time_zone = time_zone
 
     def rebuild(self, records: DataFrame) -> None:
-        """Measure and rank all cells afresh."""
-        self._store(self._measure(records))
+        dated = self._dated(versions.as_versions(records))
+        run_together(
+            records.sparkSession,
+            [lambda: self.by_day.replace(dated, partition_by="day"), lambda: self.index.create(dated.select(*_INDEXED))],
+        )
 
-    def refresh(self, records: DataFrame, updates: DataFrame) -> None:
-        """Apply `updates` to the store. `records` are the versions that it reflected before them.
+    @contextmanager
+    def revising(self, updates: DataFrame) -> Iterator[Revision]:
+        """Store the updates, and let the caller redo what depends on them. Only touched days are read.
 
-        A maximum or a distinct count cannot be undone, so touched cells are measured afresh. Copies of a
-        record share its position, so a cell's own records are all that this takes.
+        The index changes last. Until it has, the same updates give the same revision again.
         """
-        revision = versions.revise(records, updates)
-        touched = materialize(self._with_cell(revision.changed).select(*CELL).distinct())
-        affected = self._with_cell(revision.merged).join(touched, list(CELL), "left_semi")
-        untouched = self.metrics.read().join(touched, list(CELL), "left_anti")
-        self._store(untouched.unionByName(self._measure(affected)))
+        offered = self._dated(updates)
+        known = self.index.buckets_of(offered).select(*_INDEXED)
+        winners = materialize(versions.winning_updates(known, offered))
+        beaten = known.join(winners, "record_id", "left_semi")
+        changed = materialize(beaten.unionByName(winners.select(*_INDEXED)))
+        if days := distinct_values(changed, "day"):
+            unchanged = self.by_day.read(days).join(winners, "record_id", "left_anti")
+            self.by_day.replace_partitions(unchanged.unionByName(winners), "day", days)
+        yield Revision(days, self.by_day.read(days).select(*RECORD_FIELDS), changed)
+        self.index.upsert(winners)
+
+    def _dated(self, records: DataFrame) -> DataFrame:
+        day = F.coalesce(date_of("created_at", self.time_zone).cast("string"), F.lit(UNDATED))
+        return parse_records(records).select(*RECORD_FIELDS, "update_id", day.alias("day"))
 
-    def _with_cell(self, records: DataFrame) -> DataFrame:
-        return with_cell(within_box(records, self.settings.city), self.settings.grid)
 
-    def _measure(self, records: DataFrame) -> DataFrame:
-        return zone_metrics(score_records(records, self.settings), self.settings.grid)
+class ZoneStore:
+    """The `metrics` of every cell and the `ranking` that follows from them.
+
+    A maximum or a distinct count cannot be undone, so the few columns that they are taken from are kept by cell.
+    """
+
+    def __init__(self, outputs: Outputs, settings: Settings = STANDARD):
+        self.metrics, self.ranking = outputs.table("cell_metrics"), outputs.table("zone_ranking")
+        self.scores, self.settings = outputs.table("cell_metrics_scores"), settings
+        self.records = DatedRecords(outputs, "cell_metrics", settings.time_zone)
+
+    def rebuild(self, records: DataFrame) -> None:
+        """Store the records, and measure and rank all cells afresh."""
+
+        def measure() -> None:
+            self.scores.replace(self._score(records), partition_by="bucket")
+            self._store(zone_metrics(self.scores.read(), self.settings.grid))
+
+        run_together(records.sparkSession, [measure, lambda: self.records.rebuild(records)])
+
+    def refresh(self, updates: DataFrame) -> None:
+        """Apply `updates`: rescore the days that they touch in each cell, and measure those cells again."""
+        cell, cell_day = list(CELL), [*CELL, "date"]
+        with self.records.revising(updates) as revision:
+            located = with_cell(within_box(revision.changed, self.settings.city), self.settings.grid)
+            touched = located.select(*CELL, F.col("day").try_cast("date").alias("date"), _cell_bucket())
+            touched = materialize(touched.where("date IS NOT NULL").distinct())
+            if buckets := distinct_values(touched, "bucket"):
+                # The grid and the calendar bound the touched days of cells; up to a limit, busy cells need no shuffle.
+                if touched.count() <= MAX_BROADCAST_CELL_DAYS:
+                    touched = F.broadcast(touched)
+                rescored = self._score(revision.records).join(touched, cell_day, "left_semi")
+                unchanged = self.scores.read(buckets).join(touched, cell_day, "left_anti")
+                self.scores.replace_partitions(unchanged.unionByName(rescored), "bucket", buckets)
+                measured = zone_metrics(self.scores.read(buckets).join(touched, cell, "left_semi"), self.settings.grid)
+                self._store(self.metrics.read().join(touched, cell, "left_anti").unionByName(measured))
+
+    def _score(self, records: DataFrame) -> DataFrame:
+        return score_records(records, self.settings).select(*CELL, "date", "cis_milli", "vehicle_number", _cell_bucket())
 
     def _store(self, metrics: DataFrame) -> None:
         self.metrics.replace(metrics)
@@ -97,31 +171,26 @@ class ZoneStore:
 
 
 class ScoredDays:
-    """The scored records, with one partition per date."""
+    """The scored records, in a `table` with one partition per date."""
 
-    def __init__(self, table: StoredTable, settings: Settings = STANDARD):
-        self.table, self.settings = table, settings
+    def __init__(self, outputs: Outputs, settings: Settings = STANDARD):
+        self.table, self.settings = outputs.table("scored_days"), settings
+        self.records = DatedRecords(outputs, "scored_days", settings.time_zone)
 
     def rebuild(self, records: DataFrame) -> None:
-        """Score and store all dates afresh."""
-        self.table.replace(self._score(records), partition_by="date")
-
-    def restate(self, records: DataFrame, updates: DataFrame) -> list:
-        """Apply `updates` to a store that was built from `records`, and return the dates that were redone.
+        """Store the records, and score all dates afresh."""
+        scored = score_records(records.select(*RECORD_FIELDS), self.settings)
+        run_together(
+            records.sparkSession,
+            [lambda: self.table.replace(scored, partition_by="date"), lambda: self.records.rebuild(records)],
+        )
 
-        Copies of a record share its instant, so a date's own records are all that this takes.
-        """
-        revision = versions.revise(records, updates)
-        date = date_of("created_at", self.settings.time_zone)
-        changed = require_event_time(city_events(revision.changed, self.settings))
-        if touched := distinct_values(changed.withColumn("date", date), "date"):
-            timed = revision.merged.withColumn("created_at", parse_instant("created_datetime"))
-            affected = timed.where(date.isin(touched)).drop("created_at")
-            self.table.replace_partitions(self._score(affected), "date", touched)
-        return touched
-
-    def _score(self, records: DataFrame) -> DataFrame:
-        return score_records(records.drop("update_id", "bucket"), self.settings)
+    def restate(self, updates: DataFrame) -> list[str]:
+        """Apply `updates`, and return the days that were redone."""
+        with self.records.revising(updates) as revision:
+            if revision.days:
+                self.table.replace_partitions(score_records(revision.records, self.settings), "date", revision.days)
+        return revision.days
 
 
 def ranking_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -137,6 +206,10 @@ def daily_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.selectExpr("*", "violation_count != old_violation_count OR total_cis != old_total_cis AS is_restated")
 
 
+def _cell_bucket() -> Column:
+    return F.pmod(F.hash(*CELL), F.lit(CELL_BUCKETS)).alias("bucket")
+
+
 def _bucket(ids_per_bucket: int) -> Column:
     # Wrapping around bounds the number of buckets even if ids have wide gaps.
     return F.expr(f"int(pmod(record_id div {ids_per_bucket}, {RECORD_BUCKETS}))")

@@ -28,38 +28,29 @@ REASON_BY_STAGE = {
 }
 STAGES = ("input", *REASON_BY_STAGE)
 
+# What `screen_records` adds to a record beside its score and calendar parts.
+SCREENING_COLUMNS = ("n_copies", "is_labelled", *STAGES[2:])
+
 
 def screen_records(records: DataFrame, settings: Settings = STANDARD) -> DataFrame:
-    """Every first copy with a readable time, with its date, hour, score and a flag per later stage.
+    """Every first copy with its `n_copies`, date, hour and score, and a flag per stage from `deduplicated` on.
 
-    A flag is true if the record is still there after that stage.
+    A flag is true if the record is still there after that stage. The table accounts for every raw record.
     """
-    assessed = _assessed(cleaning.parse_records(records), settings)
     still_there, flags = F.lit(True), {}
-    for stage, passes in _row_checks(settings).items():
+    for stage, passes in {"deduplicated": F.expr("created_at IS NOT NULL"), **_row_checks(settings)}.items():
         still_there = flags[stage] = still_there & passes
-    firsts = cleaning.first_copies(cleaning.require_event_time(assessed)).withColumns(flags)
-    return cleaning.with_calendar(firsts, settings.time_zone)
-
+    firsts = cleaning.counted_first_copies(_assessed(cleaning.as_events(records), settings))
+    return cleaning.with_calendar(firsts.withColumns(flags), settings.time_zone)
 
-def stage_counts(records: DataFrame, screened: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the rows left after each of `STAGES`, and those `unreviewed` and `scored_at_night`.
 
-    Rows are counted before and after copies are removed, so none has to be matched with its first copy.
-    """
-    before = cleaning.parse_records(records).groupBy(*by).agg(
-        F.expr("count(*) AS input"),
-        F.expr("count(created_at) AS valid_time"),
-        F.expr("count_if(validation_status IS NULL) AS unreviewed"),
-    )
-    after = screened.groupBy(*by).agg(
-        F.expr("count(*) AS deduplicated"),
-        *(F.count_if(stage).alias(stage) for stage in STAGES[3:]),
-        F.count_if(F.col("scored") & clock.is_night("hour")).alias("scored_at_night"),
+def stage_counts(screened: DataFrame) -> DataFrame:
+    """One row: the rows left after each of `STAGES`."""
+    return screened.selectExpr(
+        "coalesce(sum(n_copies), 0) AS input",
+        "coalesce(sum(n_copies) FILTER (WHERE deduplicated), 0) AS valid_time",
+        *(f"count_if({stage}) AS {stage}" for stage in STAGES[2:]),
     )
-    both = before.unionByName(after, allowMissingColumns=True)
-    counts = (name for name in both.columns if name not in by)
-    return both.groupBy(*by).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
 
 
 def cleaning_funnel(counts: DataFrame) -> DataFrame:
@@ -74,7 +65,17 @@ def cleaning_funnel(counts: DataFrame) -> DataFrame:
 def station_data_quality(records: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """Per station: its raw records, how many were lost for each reason, and the night share of the rest."""
     records = records.fillna({"police_station": "Unknown"})
-    counts = stage_counts(records, screen_records(records, settings), by=["police_station"])
+    # Copies may name other stations than their first, so raw rows are counted apart from the screened ones.
+    before = cleaning.parse_records(records).groupBy("police_station").agg(
+        F.expr("count(*) AS input"),
+        F.expr("count(created_at) AS valid_time"),
+        F.expr("count_if(validation_status IS NULL) AS unreviewed"),
+    )
+    after = screen_records(records, settings).groupBy("police_station").agg(
+        *(F.count_if(stage).alias(stage) for stage in STAGES[2:]),
+        F.count_if(F.col("scored") & clock.is_night("hour")).alias("scored_at_night"),
+    )
+    counts = before.join(after, "police_station", "left").fillna(0)
     return counts.select(
         "police_station",
         F.expr("input AS n_records"),
@@ -126,9 +127,13 @@ def score_distribution(screened: DataFrame) -> DataFrame:
     )
 
 
-def dataset_profile(screened: DataFrame) -> DataFrame:
-    """One row: how many records are clean and scored, and the dates and stations of the labelled ones."""
+def cleaning_figures(screened: DataFrame) -> DataFrame:
+    """One row: how many records are clean and scored, and the dates and stations of the labelled ones.
+
+    `raw_rows` counts the records with a readable time, copies included.
+    """
     return screened.selectExpr(
+        "coalesce(sum(n_copies) FILTER (WHERE deduplicated), 0) AS raw_rows",
         "count_if(status_kept) AS after_cleaning",
         "count_if(scored) AS congestion_relevant_rows",
         "string(min(date) FILTER (WHERE has_labels)) AS date_range_start",
@@ -137,13 +142,12 @@ def dataset_profile(screened: DataFrame) -> DataFrame:
     )
 
 
-def data_summary(records: DataFrame, screened: DataFrame, scored: DataFrame, tagged_zones: DataFrame) -> DataFrame:
-    """One row that sums up a run. `raw_rows` counts the records with a readable time, copies included."""
-    raw_rows = cleaning.parse_records(records).agg(F.count("created_at"))
+def data_summary(figures: DataFrame, scored: DataFrame, tagged_zones: DataFrame) -> DataFrame:
+    """One row that sums up a run: its `cleaning_figures` with the numbers of cells, zones and intersections."""
     n_cells = scored.agg(F.count_distinct(*scoring.CELL))
     zone_counts = tagged_zones.selectExpr("struct(count(*) AS n, count_if(is_intersection = 1) AS at_intersection)")
-    return dataset_profile(screened).withColumn("zones", zone_counts.scalar()).select(
-        raw_rows.scalar().alias("raw_rows"),
+    return figures.withColumn("zones", zone_counts.scalar()).select(
+        "raw_rows",
         "after_cleaning",
         "congestion_relevant_rows",
         F.expr("congestion_relevant_rows AS clustered_rows"),

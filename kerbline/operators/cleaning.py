@@ -44,10 +44,14 @@ def within_box(records: DataFrame, box: Box) -> DataFrame:
     return records.where(in_box("latitude", "longitude", box))
 
 
+def as_events(records: DataFrame) -> DataFrame:
+    """Raw records with instants in place of time texts, and without the unused columns."""
+    return parse_records(drop_unused(records)).drop("created_datetime", "modified_datetime")
+
+
 def city_events(records: DataFrame, settings: Settings = STANDARD) -> DataFrame:
-    """Raw records inside the city, with instants in place of time texts. Copies are still there."""
-    events = parse_records(within_box(drop_unused(records), settings.city))
-    return events.drop("created_datetime", "modified_datetime")
+    """The events of the raw records inside the city. Copies are still there."""
+    return as_events(within_box(records, settings.city))
 
 
 def require_event_time(events: DataFrame) -> DataFrame:
@@ -60,6 +64,13 @@ def first_copies(events: DataFrame) -> DataFrame:
     return first_per_group(events, COPY_KEY, ["record_id"])
 
 
+def counted_first_copies(events: DataFrame) -> DataFrame:
+    """Like `first_copies`, with the `n_copies` that each row stands for, so that the input need not be read again."""
+    arrival = F.coalesce("record_id", F.lit(-(2**63)))
+    firsts = (F.min_by(name, arrival).alias(name) for name in events.columns if name not in COPY_KEY)
+    return events.groupBy(*COPY_KEY).agg(*firsts, F.expr("count(*) AS n_copies")).select(*events.columns, "n_copies")
+
+
 def status_is_kept(invalid_statuses: Sequence[str]) -> Column:
     """False only for records that were ruled invalid. An unreviewed record has no status and is kept."""
     return F.coalesce(~F.col("validation_status").isin(*invalid_statuses), F.lit(True))

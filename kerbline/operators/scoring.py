@@ -9,7 +9,9 @@ from kerbline.functions import geo, impact
 from kerbline.functions.clock import hour_of
 from kerbline.functions.labels import parse_labels
 from kerbline.operators import cleaning
-from kerbline.settings import STANDARD, Grid, Settings
+from kerbline.operators.skew import join_lookup
+from kerbline.settings import STANDARD, Grid, Settings, Weights
+from kerbline.sources.scratch import materialize
 
 CELL = ("grid_lat_idx", "grid_lon_idx")
 
@@ -34,17 +36,30 @@ def explode_labels(labelled: DataFrame) -> DataFrame:
 def with_impact(events: DataFrame, settings: Settings = STANDARD) -> DataFrame:
     """Add the `labels`, the score's three factors and `cis_milli`, which is null without a created time."""
     weights = settings.weights
-    factors = {
-        "vehicle_weight": impact.vehicle_weight("vehicle_type", weights),
-        "time_weight": impact.traffic_weight(hour_of("created_at", settings.time_zone), weights),
-    }
+    labelled = events.withColumn("labels", parse_labels("violation_type"))
+    weighed = _join_weights(labelled, weights) if weights.tables else _look_up_weights(labelled, weights)
+    timed = weighed.withColumn("time_weight", impact.traffic_weight(hour_of("created_at", settings.time_zone), weights))
+    return timed.withColumn("cis_milli", impact.impact_milli("severity", "vehicle_weight", "time_weight"))
+
+
+def _look_up_weights(labelled: DataFrame, weights: Weights) -> DataFrame:
     # If a job reads no labels, Spark moves their parsing into this fallback, which most records never reach.
     fallback = impact.max_severity("labels", weights)
-    return (
-        events.withColumns({**factors, "labels": parse_labels("violation_type")})
-        .withColumn("severity", F.coalesce(impact.single_label_severity("violation_type", weights), fallback))
-        .withColumn("cis_milli", impact.impact_milli("severity", *factors))
+    severity = F.coalesce(impact.single_label_severity("violation_type", weights), fallback)
+    return labelled.withColumns({"severity": severity, "vehicle_weight": impact.vehicle_weight("vehicle_type", weights)})
+
+
+def _join_weights(labelled: DataFrame, weights: Weights) -> DataFrame:
+    """Weigh each distinct pair of label text and vehicle type, of which a few hold most records, and join them back."""
+    (severities, footprints), kind = weights.tables, ["violation_type", "vehicle_type"]
+    kinds = labelled.groupBy(*kind).agg(F.expr("count(*) AS n_alike"))
+    offences = kinds.withColumn("offence", F.explode_outer(parse_labels("violation_type")))
+    worst = offences.join(severities, "offence", "left").groupBy(*kind, "n_alike").agg(
+        F.expr("greatest(max(severity), 0) AS severity")
     )
+    footprint = F.coalesce("footprint_weight", F.lit(float(weights.unlisted_footprint))).alias("vehicle_weight")
+    weighed = materialize(worst.join(footprints, "vehicle_type", "left").select(*worst.columns, footprint))
+    return join_lookup(labelled, weighed, kind, "n_alike").drop("n_alike")
 
 
 def congestion_only(events: DataFrame) -> DataFrame:

@@ -76,9 +76,9 @@ def offender_cutoffs(scored: DataFrame, percents: Sequence[int] = CURVE_PERCENTS
 def frequent_vehicles(scored: DataFrame, min_share: float = 0.0004) -> DataFrame:
     """Every plate with at least `min_share` of the plated records, and none with under half that share.
 
-    No plate is shuffled: each task passes on one frequent-items sketch of fixed size. A sketch that tracks
-    m plates miscounts by under 3/m of the records, also after merging. It is sized to be off by a quarter
-    of `min_share`, and plates are reported from three quarters of it.
+    From a stored table no plate is shuffled: each task passes on one frequent-items sketch of fixed size. A
+    sketch that tracks m plates miscounts by under 3/m of the records, also after merging. It is sized to be off
+    by a quarter of `min_share`, and plates are reported from three quarters of it.
     """
     tracked, could_qualify = math.ceil(12 / min_share), math.ceil(2 / min_share)
     plated = scored.where("vehicle_number IS NOT NULL")

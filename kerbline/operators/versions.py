@@ -7,21 +7,11 @@ winner does not depend on the order or the number of times in which updates are
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import parse_instant
 from kerbline.operators.ordering import first_per_group
-from kerbline.sources.scratch import materialize
-
-
-class Revision(NamedTuple):
-    """The `merged` records after updates, and the old and new versions of those that `changed`."""
-
-    merged: DataFrame
-    changed: DataFrame
 
 
 def as_versions(records: DataFrame) -> DataFrame:
@@ -37,28 +27,17 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
 def merge_updates(records: DataFrame, updates: DataFrame) -> DataFrame:
     """The newest version of every record of either side, with the columns of `records`."""
-    untouched, contested, offered = _sort_out(records, updates)
-    return untouched.unionByName(newest_versions(contested.unionByName(offered)))
-
-
-def revise(records: DataFrame, updates: DataFrame) -> Revision:
-    """Merge the updates, and tell what they changed, so that only results that depend on it are redone."""
-    untouched, contested, offered = _sort_out(records, updates)
-    contested = materialize(contested)
-    winners = materialize(newest_versions(contested.unionByName(offered)))
-    same_version = (winners.record_id == contested.record_id) & winners.update_id.eqNullSafe(contested.update_id)
-    changed = winners.join(contested, same_version, "left_anti").unionByName(
-        contested.join(winners, same_version, "left_anti")
-    )
-    return Revision(untouched.unionByName(winners), changed)
-
-
-def _sort_out(records: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Records without and with an update, and the updates in the same columns. Only the last two get sorted."""
     records = as_versions(records)
     updated_ids = updates.select("record_id").distinct()
-    return (
-        records.join(updated_ids, "record_id", "left_anti"),
-        records.join(updated_ids, "record_id", "left_semi"),
-        updates.select(*records.columns),
+    contested = records.join(updated_ids, "record_id", "left_semi").unionByName(updates.select(*records.columns))
+    return records.join(updated_ids, "record_id", "left_anti").unionByName(newest_versions(contested))
+
+
+def winning_updates(known: DataFrame, updates: DataFrame) -> DataFrame:
+    """The updates that change something, given the `record_id`, `update_id` and `modified_datetime` that are known."""
+    contested = known.join(updates.select("record_id").distinct(), "record_id", "left_semi")
+    same_version = ["record_id", "update_id"]
+    versions = contested.withColumn("is_known", F.lit(True)).unionByName(
+        updates.join(contested, same_version, "left_anti"), allowMissingColumns=True
     )
+    return newest_versions(versions).where("is_known IS NULL").select(*updates.columns)

@@ -3,6 +3,7 @@
 from kerbline.plans import (
     batch,
     city_reports,
+    dashboard,
     forecasting,
     hotspots,
     patrolling,
@@ -17,6 +18,7 @@ from kerbline.plans import (
 
 _JOBS = (
     batch.full_batch_run,
+    dashboard.dashboard_refresh,
     records.ingest_export_files,
     records.clean_violations,
     records.violation_labels,
@@ -66,11 +68,14 @@ _JOBS = (
     roads.road_components,
     roads.depot_drive_distances,
     patrolling.patrol_routes,
+    patrolling.road_patrol_routes,
     patrolling.station_patrol_stops,
     patrolling.stop_distance_matrix,
     patrolling.station_patrol_routes,
     patrolling.patrol_route_summary,
     patrolling.deterrence_scenarios,
+    patrolling.patrol_coverage,
+    patrolling.patrol_effect,
     forecasting.zone_hour_panel,
     forecasting.clock_lags,
     forecasting.zero_filled_zone_hours,
@@ -81,6 +86,7 @@ _JOBS = (
     forecasting.risk_backtest,
     forecasting.forest_size_comparison,
     forecasting.risk_feature_ablation,
+    forecasting.zone_risk_calibration,
     forecasting.risk_model_training,
     forecasting.risk_panel_scoring,
     forecasting.risk_request_scoring,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import documents, reports
-from kerbline.plans.run import Run
+from kerbline.plans.run import DataDir, Run
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.scratch import materialize
 
@@ -31,46 +31,46 @@ def publish_heatmap(scored: DataFrame, outputs: Outputs) -> DataFrame:
     return cells
 
 
-def hour_dow_heatmap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def hour_dow_heatmap(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Publish impact as a weekday by hour matrix."""
     run = Run(spark, data_dir, out_dir)
     return publish_heatmap(run.scored(), run.outputs)
 
 
-def station_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def station_summary(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Publish the police stations, ranked by total impact."""
     run = Run(spark, data_dir, out_dir)
     return publish_records("station_summary", run.scored(), run.outputs)
 
 
-def violation_breakdown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def violation_breakdown(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Publish how often each offence label occurs."""
     run = Run(spark, data_dir, out_dir)
     return publish_records("violation_breakdown", run.scored(), run.outputs)
 
 
-def vehicle_breakdown(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def vehicle_breakdown(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Publish how often each vehicle type is booked."""
     run = Run(spark, data_dir, out_dir)
     return publish_records("vehicle_breakdown", run.scored(), run.outputs)
 
 
-def daily_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def daily_trend(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Publish impact and records per day."""
     run = Run(spark, data_dir, out_dir)
     return publish_records("daily_trend", run.scored(), run.outputs)
 
 
-def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Impact by hour of the day, with the night hours marked."""
     return reports.hourly_profile(Run(spark, data_dir).scored())
 
 
-def vehicle_mix_with_rest(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_mix_with_rest(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The seven most booked vehicle types, and all others together."""
     return reports.vehicle_mix_with_rest(Run(spark, data_dir).scored())
 
 
-def top_labels_and_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_labels_and_stations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The eight commonest offence labels and the ten stations with the most impact."""
     return reports.top_labels_and_stations(Run(spark, data_dir).stored_scores("labels", "police_station"))

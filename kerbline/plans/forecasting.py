@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators.ordering import distinct_values
 from kerbline.operators.zone_views import critical_zones
-from kerbline.plans.run import Run
+from kerbline.plans.run import DataDir, Run
 from kerbline.risk import features, forecasts, hourly, model, panel, validation
 from kerbline.risk.model import RiskModel
 from kerbline.session import run_together
@@ -18,6 +19,9 @@ from kerbline.sources.scratch import materialize
 
 SAVED_MODEL = "risk_model"
 
+# Enough candidate splits to cut the cells into some hundreds of runs.
+CALIBRATION_BINS = 384
+
 
 class TrainingData:
     """The stored zone-hour `panel` of scored records, with its category `codes` and its `features`."""
@@ -41,7 +45,7 @@ def publish_model(rows: DataFrame, codes: DataFrame, outputs: Outputs, settings:
     _, written = run_together(
         outputs.spark,
         [
-            lambda: fitted.save(outputs.table(SAVED_MODEL)),
+            lambda: outputs.publish(SAVED_MODEL, fitted.save),
             lambda: outputs.write_records("risk_model_training", importances, "importance_rank"),
         ],
     )
@@ -53,57 +57,57 @@ def publish_backtest(rows: DataFrame, outputs: Outputs, settings: Settings) -> D
     return outputs.write_records("risk_backtest", validation.backtest(rows, settings.forest), "fold")
 
 
-def zone_hour_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_hour_panel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sparse table of zone-hours on which the risk model trains."""
     return panel.zone_hour_panel(Run(spark, data_dir).scored()).select(
         *panel.PANEL_KEY, "dow", "is_weekend", "total_cis", "violation_count", "dominant_vehicle"
     )
 
 
-def clock_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+def clock_lags(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every zone-hour with its cell's impact one clock hour and one day earlier."""
     lagged = panel.with_clock_lags(panel.zone_hour_panel(Run(spark, data_dir).scored()))
     return lagged.select(*panel.PANEL_KEY, "total_cis", *panel.CLOCK_LAGS)
 
 
-def zero_filled_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_filled_zone_hours(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Gap-free hourly series for the Critical zones."""
     return _critical_zone_series(Run(spark, data_dir)).drop("epoch_hour")
 
 
-def category_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def category_codes(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Fit and store the encoders of stations, vehicle types and cells."""
     run = Run(spark, data_dir, out_dir)
     return run.outputs.write_table("category_codes", features.category_codes(panel.zone_hour_panel(run.scored())))
 
 
-def risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_features(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The risk model's eleven features and its label, for every zone-hour."""
     data = TrainingData(Run(spark, data_dir).scored())
     return features.risk_features(data.panel, data.codes)
 
 
-def time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_folds(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Split the zone-hours into five chronological validation folds."""
     keys = panel.zone_hour_panel(Run(spark, data_dir).scored()).select(*panel.PANEL_KEY)
     return validation.with_folds(keys)
 
 
-def lag_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_baseline_errors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The errors of three naive forecasts in each fold: the bar that a risk model must beat."""
     lagged = panel.with_row_lags(panel.zone_hour_panel(Run(spark, data_dir).scored()))
     needed = lagged.select(*panel.PANEL_KEY, features.LABEL, *panel.ROW_LAGS)
     return validation.baseline_errors(validation.with_folds(needed))
 
 
-def risk_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def risk_backtest(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Validate the risk forest forward in time, and publish its errors per fold and overall."""
     run = Run(spark, data_dir, out_dir)
     data = TrainingData(run.scored())
     return publish_backtest(features.risk_features(data.panel, data.codes), run.outputs, run.settings)
 
 
-def forest_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_size_comparison(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether a larger forest forecasts the last fold better than the standard one."""
     run = Run(spark, data_dir)
     data = TrainingData(run.scored())
@@ -111,7 +115,7 @@ def forest_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.compare_forests(rows, validation.forest_sizes(run.settings.forest))
 
 
-def risk_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_feature_ablation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How the last fold's errors change with true clock lags, and without the predicted hour's own vehicle type."""
     run = Run(spark, data_dir)
     data = TrainingData(run.scored())
@@ -120,28 +124,36 @@ def risk_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.drop("n_trees", "max_depth", "min_leaf_rows")
 
 
-def risk_model_training(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def zone_risk_calibration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Where a forest that can tell cells apart overrates or underrates a cell, on held-out hours."""
+    run = Run(spark, data_dir)
+    data = TrainingData(run.scored())
+    shape = replace(run.settings.forest, max_bins=max(run.settings.forest.max_bins, CALIBRATION_BINS))
+    return validation.cell_calibration(features.risk_features(data.panel, data.codes), shape)
+
+
+def risk_model_training(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Train the risk forest on all history, save it with its encoders, and publish the importances."""
     run = Run(spark, data_dir, out_dir)
     data = TrainingData(run.scored())
     return publish_model(data.features, data.codes, run.outputs, run.settings)
 
 
-def risk_panel_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Give every observed zone-hour its expected impact, to show where reality exceeded it."""
+def risk_panel_scoring(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Train and save the model, and give every observed zone-hour its expected impact beside the real one."""
     run = Run(spark, data_dir, out_dir)
     data = TrainingData(run.scored())
-    return forecasts.score_panel(_saved_model(run, data), data.panel)
+    return forecasts.score_panel(_saved_model(run, data, retrain=True), data.panel)
 
 
-def risk_request_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def risk_request_scoring(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Predict the impact for requested places, times and vehicle types, also ones never observed."""
     run = Run(spark, data_dir, out_dir)
     data = TrainingData(run.scored())
     return forecasts.score_requests(_saved_model(run, data), data.panel, run.table("risk_requests"), run.settings)
 
 
-def next_day_risk_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def next_day_risk_forecast(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Forecast tomorrow's impact for every hotspot and hour, and store it beside earlier days' forecasts."""
     run = Run(spark, data_dir, out_dir)
     scored = run.stored_scores("hour", "police_station", "vehicle_type")
@@ -153,17 +165,17 @@ def next_day_risk_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
     return table.read(dates)
 
 
-def critical_zone_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def critical_zone_hourly_forecast(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Forecast the Critical zones one hour ahead, quiet hours included, over a held-out period."""
     return hourly.forecast_test_hours(_critical_zone_series(Run(spark, data_dir)))
 
 
-def _saved_model(run: Run, data: TrainingData) -> RiskModel:
-    """Load the model saved in the output folder, training and saving one first if there is none."""
-    store = run.outputs.table(SAVED_MODEL)
-    if not store.exists:
-        RiskModel(model.fit_forest(data.features, run.settings.forest), data.codes).save(store)
-    return RiskModel.load(store)
+def _saved_model(run: Run, data: TrainingData, retrain: bool = False) -> RiskModel:
+    """Load the model saved in the output folder, training and saving one first if asked to or if there is none."""
+    if retrain or not run.outputs.files.holds(SAVED_MODEL):
+        fitted = RiskModel(model.fit_forest(data.features, run.settings.forest), data.codes)
+        run.outputs.publish(SAVED_MODEL, fitted.save)
+    return RiskModel.load(run.spark, run.outputs.files.path_of(SAVED_MODEL))
 
 
 def _critical_zone_series(run: Run) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import corridors, intersections, zone_views, zones
 from kerbline.operators.zone_views import Search
-from kerbline.plans.run import Run
+from kerbline.plans.run import DataDir, Run
 
 SAVED_SEARCHES = (
     Search("Market"),
@@ -19,7 +19,7 @@ SAVED_SEARCHES = (
 )
 
 
-def zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_metrics(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Volume, impact, persistence and vehicles of every grid cell."""
     run = Run(spark, data_dir)
     return zones.zone_metrics(run.scored(), run.settings.grid).select(
@@ -36,7 +36,7 @@ def zone_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def zone_dominant_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_dominant_values(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The commonest station, address, junction, offence and vehicle type of every grid cell."""
     return zones.dominant_values(Run(spark, data_dir).scored()).select(
         "cluster_id",
@@ -48,13 +48,13 @@ def zone_dominant_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def zone_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_ranking(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The hotspot zones, ranked by enforcement priority index and sorted into four tiers."""
     ranked = Run(spark, data_dir).ranked_zones()
     return ranked.select("cluster_id", *zones.SCORE_MEASURES, *zones.RANKING_COLUMNS)
 
 
-def top_priority_zones(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def top_priority_zones(spark: SparkSession, data_dir: DataDir, k: int = 20) -> DataFrame:
     """Which zones should be patrolled first, where they are, and whose they are."""
     described = Run(spark, data_dir).described_zones("sample_location", "dominant_police_station")
     briefing = zone_views.top_zones(described, k).select(
@@ -72,26 +72,26 @@ def top_priority_zones(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     return briefing.orderBy("priority_rank")
 
 
-def hotspot_zones_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def hotspot_zones_export(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Publish the full table of ranked hotspots as JSON records."""
     run = Run(spark, data_dir, out_dir)
     return run.outputs.write_records("hotspot_zones_export", _exported_zones(run), "priority_rank")
 
 
-def priority_zone_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def priority_zone_map(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Publish the map layer of Critical and High zones as JSON records."""
     run = Run(spark, data_dir, out_dir)
     layer = zone_views.priority_zones(_exported_zones(run))
     return run.outputs.write_records("priority_zone_map", layer, "priority_rank")
 
 
-def zone_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_leaderboard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The 200 top zones with short place names."""
     run = Run(spark, data_dir)
     return zone_views.leaderboard(intersections.tag_by_map(run.described_zones("sample_location"), run.road_map()))
 
 
-def zone_search(spark: SparkSession, data_dir: str, searches: Sequence[Search] = SAVED_SEARCHES) -> DataFrame:
+def zone_search(spark: SparkSession, data_dir: DataDir, searches: Sequence[Search] = SAVED_SEARCHES) -> DataFrame:
     """Search the ranked zones by address or station text and by tier."""
     described = Run(spark, data_dir).described_zones("sample_location", "dominant_police_station")
     listed = described.select(
@@ -100,20 +100,20 @@ def zone_search(spark: SparkSession, data_dir: str, searches: Sequence[Search] =
     return zone_views.search_zones(listed, searches)
 
 
-def tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Zones, intersections and the range of the index in each priority tier."""
     run = Run(spark, data_dir)
     return zone_views.tier_summary(intersections.tag_by_map(run.ranked_zones(), run.road_map()))
 
 
-def zone_day_part_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_day_part_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """In which part of the day each hotspot does the most harm."""
     run = Run(spark, data_dir)
     scored = run.stored_scores("time_bucket")
     return zone_views.day_part_profile(scored, run.ranked_zones(scored))
 
 
-def hotspot_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
+def hotspot_corridors(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Touching Critical and High zones, joined into corridors that one patrol beat can cover."""
     return corridors.hotspot_corridors(Run(spark, data_dir).ranked_zones())
 

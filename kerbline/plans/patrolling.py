@@ -1,11 +1,11 @@
-"""Jobs that plan patrols for the city and for every police station."""
+"""Jobs that plan patrols for the city and for every police station, and that look back on past ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.operators import documents, patrols
-from kerbline.plans.run import Run
+from kerbline.operators import documents, patrol_log, patrols, road_patrols
+from kerbline.plans.run import DataDir, Run
 from kerbline.settings import Settings
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.scratch import materialize
@@ -13,30 +13,39 @@ from kerbline.sources.scratch import materialize
 _PLAN_COLUMNS = ("cluster_id", "vehicle", "stop_seq", "priority_rank", "lat", "lon", "epi", "location", "plan_cost")
 
 
-def publish_city_routes(zones: DataFrame, outputs: Outputs, settings: Settings) -> DataFrame:
+def publish_city_routes(zones: DataFrame, outputs: Outputs, settings: Settings, name: str = "patrol_routes") -> DataFrame:
     """Plan the city's tours over ranked zones that have a `sample_location`, write them, and return the plan."""
     plan = materialize(patrols.plan_patrols(patrols.patrol_stops(zones, settings.patrol), settings.patrol))
-    outputs.write_document("patrol_routes", documents.routes_document(plan, settings))
+    outputs.write_document(name, documents.routes_document(plan, settings))
     return plan.select(*_PLAN_COLUMNS)
 
 
-def patrol_routes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def patrol_routes(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Plan and publish tours for three vehicles over the city's ten most critical zones."""
     run = Run(spark, data_dir, out_dir)
     return publish_city_routes(run.described_zones("sample_location"), run.outputs, run.settings)
 
 
-def station_patrol_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_patrol_routes(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+    """Plan and publish the city's tours by road distance, and compare their cost with the straight-line plan."""
+    run = Run(spark, data_dir, out_dir)
+    plan = road_patrols.plan_road_patrols(run.described_zones("sample_location"), run.road_map(), run.settings.patrol)
+    routes = documents.routes_document(plan.where("plan_cost IS NOT NULL"), run.settings)
+    run.outputs.write_document("road_patrol_routes", routes)
+    return plan.select("cluster_id", *road_patrols.PLAN_FIELDS)
+
+
+def station_patrol_stops(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each station's patrol targets: its ten best-ranked Critical zones."""
     return _by_station(_station_stops(Run(spark, data_dir)))
 
 
-def stop_distance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def stop_distance_matrix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The distance between every two patrol stops of a station."""
     return _by_station(patrols.distance_matrix(_station_stops(Run(spark, data_dir))))
 
 
-def station_patrol_routes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def station_patrol_routes(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Plan and publish three tours for every station over its own Critical zones."""
     run = Run(spark, data_dir, out_dir)
     plans = materialize(patrols.plan_patrols(_station_stops(run), run.settings.patrol))
@@ -45,19 +54,33 @@ def station_patrol_routes(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _by_station(plans.select("area", *_PLAN_COLUMNS))
 
 
-def patrol_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def patrol_route_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The number of stops and the length of every station's planned tours."""
     run = Run(spark, data_dir)
     plans = patrols.plan_patrols(_station_stops(run), run.settings.patrol)
     return _by_station(patrols.route_summary(plans, run.settings.patrol))
 
 
-def deterrence_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def deterrence_scenarios(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The impact that enforcement would remove at each assumed deterrence rate, for the city and each station."""
     run = Run(spark, data_dir)
     return patrols.deterrence_scenarios(run.described_zones("dominant_police_station"), run.settings.patrol)
 
 
+def patrol_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each hotspot's impact against the time patrols spent there, by hour, to tell quiet hours from unwatched ones."""
+    run = Run(spark, data_dir)
+    scored = run.stored_scores("cluster_id", "created_at")
+    return patrol_log.patrol_coverage(scored, run.ranked_zones(scored), run.table("patrol_visits"))
+
+
+def patrol_effect(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Whether impact fell in patrolled hotspots against similar unpatrolled ones: a measured deterrence rate."""
+    run = Run(spark, data_dir)
+    scored, visits = run.stored_scores("cluster_id"), run.table("patrol_visits")
+    return patrol_log.patrol_effect(scored, run.ranked_zones(scored), visits, run.settings.time_zone)
+
+
 def _station_stops(run: Run) -> DataFrame:
     zones = run.described_zones("sample_location", "dominant_police_station")
     return patrols.patrol_stops(zones, run.settings.patrol, by="dominant_police_station")

@@ -5,58 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import audit, documents, intersections, scoring
-from kerbline.plans.run import Run
+from kerbline.plans.run import DataDir, Run
 from kerbline.sources.scratch import materialize
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The rows that each cleaning and scoring step leaves and removes."""
     run = Run(spark, data_dir)
-    records = run.table("violations")
-    return audit.cleaning_funnel(audit.stage_counts(records, audit.screen_records(records, run.settings)))
+    return audit.cleaning_funnel(audit.stage_counts(audit.screen_records(run.table("violations"), run.settings)))
 
 
-def dropped_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dropped_records(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Quarantine every raw record that is not scored, with the reason."""
     run = Run(spark, data_dir, out_dir)
     dropped = audit.dropped_records(run.table("violations"), run.settings)
     return run.outputs.write_table("dropped_records", dropped).select("record_id", "reason", "first_record_id")
 
 
-def station_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_data_quality(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each station's raw records: losses by reason, missing reviews, and the share booked at night."""
     run = Run(spark, data_dir)
     return audit.station_data_quality(run.table("violations"), run.settings)
 
 
-def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_distribution(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How many scores are zero, and the mean, median and maximum of the rest."""
     run = Run(spark, data_dir)
     return audit.score_distribution(audit.screen_records(run.table("violations"), run.settings))
 
 
-def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def dataset_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """A first look at a new export: its usable records, the dates that they span and their stations."""
     run = Run(spark, data_dir)
-    return audit.dataset_profile(audit.screen_records(run.table("violations"), run.settings))
+    return audit.cleaning_figures(audit.screen_records(run.table("violations"), run.settings)).drop("raw_rows")
 
 
-def cell_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_concentration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check that no single cell holds so many records that it dominates the ranking."""
     return audit.cell_concentration(Run(spark, data_dir).scored())
 
 
-def run_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def run_metadata(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Publish a run's summary: rows, cells, zones, intersections, stations and dates."""
     run = Run(spark, data_dir, out_dir)
-    records, road_map = run.table("violations"), run.road_map()
-    located = scoring.with_cell(audit.screen_records(records, run.settings).where("status_kept"), run.settings.grid)
-    screened = materialize(
-        located.select(*scoring.CELL, "date", "cis_milli", "police_station", "status_kept", "has_labels", "scored")
-    )
-    scored = screened.where("scored")
+    road_map = run.road_map()
+    needed = ("latitude", "longitude", "date", "cis_milli", "police_station", *audit.SCREENING_COLUMNS)
+    screened = materialize(audit.screen_records(run.table("violations"), run.settings).select(*needed))
+    scored = scoring.with_cell(screened.where("scored"), run.settings.grid)
     zones = intersections.tag_intersections(run.ranked_zones(scored), road_map)
-    summary = materialize(audit.data_summary(records, screened, scored, zones))
+    summary = materialize(audit.data_summary(audit.cleaning_figures(screened), scored, zones))
     document = documents.metadata_document(summary, intersections.tagging_method(road_map), run.settings)
     run.outputs.write_document("run_metadata", document)
     return summary

@@ -5,13 +5,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbline.operators import audit, cleaning, scoring
-from kerbline.plans.run import Run
+from kerbline.functions.geo import in_box
+from kerbline.operators import cleaning, scoring
+from kerbline.plans.run import DataDir, Run
 from kerbline.sources import csv_files
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.replay import restore_export_files
-from kerbline.sources.scratch import temporary_folder
+from kerbline.sources.scratch import materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -27,21 +29,24 @@ def ingest_folder(spark: SparkSession, exports_dir: str, out_dir: str | None = N
         parsed.unpersist()
 
 
-def ingest_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_export_files(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Restore the archived CSV exports and load them as typed records, setting malformed lines aside."""
     with temporary_folder(spark) as exports_dir:
         restore_export_files(Run(spark, data_dir).table("export_lines"), exports_dir)
         return ingest_folder(spark, exports_dir, out_dir)
 
 
-def clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_violations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The events with a readable time, inside the city, not resent and not ruled invalid, with calendar parts."""
     run = Run(spark, data_dir)
-    records, settings = run.table("violations"), run.cleaning_settings
-    counts = audit.stage_counts(records, audit.screen_records(records, settings))
-    removed = counts.selectExpr("valid_time - deduplicated", "in_box - status_kept").first()
+    settings = run.cleaning_settings
+    timed = cleaning.require_event_time(cleaning.as_events(run.table("violations")))
+    firsts = materialize(cleaning.counted_first_copies(timed))
+    is_invalid = in_box("latitude", "longitude", settings.city) & ~cleaning.status_is_kept(settings.invalid_statuses)
+    removed = firsts.agg(F.expr("coalesce(sum(n_copies - 1), 0)"), F.count_if(is_invalid)).first()
     log.info("Cleaning removed %d resent copies and %d invalid records", *removed)
-    return cleaning.clean_records(records, settings).select(
+    kept = cleaning.exclude_status(cleaning.within_box(firsts, settings.city), settings.invalid_statuses)
+    return cleaning.with_calendar(kept, settings.time_zone).select(
         "record_id",
         "created_at",
         "modified_at",
@@ -63,14 +68,14 @@ def clean_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def violation_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def violation_labels(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One row per offence label of every clean record."""
     run = Run(spark, data_dir)
     labelled = scoring.with_labels(cleaning.clean_records(run.table("violations"), run.cleaning_settings))
     return scoring.explode_labels(labelled).select("record_id", "label_index", "label", "n_violations")
 
 
-def score_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_violations(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Store every clean record that holds up traffic, with its impact score and grid cell."""
     run = Run(spark, data_dir, out_dir)
     return run.outputs.write_table("scored_records", run.scored()).select(

@@ -7,21 +7,20 @@ call the functions of `kerbline.streaming` directly.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbline.operators.zones import RANKING_COLUMNS
-from kerbline.plans.run import Run
+from kerbline.plans.run import DataDir, Run
 from kerbline.sources import csv_files, replay
 from kerbline.sources.scratch import temporary_folder
 from kerbline.streaming import alerts, backlog, exports, scoring, totals
 from kerbline.streaming.batches import read_arrivals
 
 
-def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_export_files(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Load each CSV export exactly once as it lands, and report what became of every file's lines."""
     run = Run(spark, data_dir)
     with temporary_folder(spark) as landing:
@@ -30,13 +29,16 @@ def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.load_report(run.outputs)
 
 
-def stream_score_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_violations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Clean, deduplicate and score records as they arrive."""
-    scored = _replay_records(Run(spark, data_dir), scoring.append_scored_records, scoring.SCORED_RECORDS)
+    run = Run(spark, data_dir)
+    for records in _waves(run, "violations", "record_id"):
+        scoring.append_scored_records(records, run.outputs, run.settings).awaitTermination()
+    scored = run.outputs.read_table(scoring.SCORED_RECORDS)
     return scored.select("record_id", "created_at", "vehicle_number", "police_station", "cluster_id", "cis")
 
 
-def stream_zone_hour_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_hour_panel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep the hourly impact of every cell and station current."""
     hours = _replay_records(Run(spark, data_dir), totals.maintain_zone_hours, totals.ZONE_HOURS)
     return hours.select(
@@ -44,37 +46,43 @@ def stream_zone_hour_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_trend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep the city's daily impact and record count current."""
     days = _replay_records(Run(spark, data_dir), totals.maintain_daily_trend, totals.DAILY_TREND)
     return days.select("date", "total_cis", "violation_count")
 
 
-def stream_zone_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_ranking(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Republish the hotspot ranking as records arrive."""
     ranking = _replay_records(Run(spark, data_dir), totals.maintain_zone_ranking, totals.ZONE_RANKING)
     return ranking.select("cluster_id", "total_violations", "total_cis", "max_cis", "n_days_active", *RANKING_COLUMNS)
 
 
-def stream_chronic_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_chronic_alerts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Raise one alert at the moment a vehicle becomes a chronic offender."""
-    return _replay_records(Run(spark, data_dir), alerts.raise_chronic_alerts, alerts.CHRONIC_ALERTS)
+    run = Run(spark, data_dir)
+    for records in _waves(run, "violations", "record_id"):
+        scoring.append_scored_records(records, run.outputs, run.settings).awaitTermination()
+        alerts.raise_chronic_alerts(run.outputs).awaitTermination()
+    return run.outputs.read_table(alerts.CHRONIC_ALERTS)
 
 
-def stream_review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_review_backlog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Keep each station's records by review status current as outcomes arrive."""
     run = Run(spark, data_dir)
-    job = partial(backlog.maintain_review_backlog, run.table("violations"), outputs=run.outputs)
-    _replay(run, "violation_updates", "update_id", job)
+    for updates in _waves(run, "violation_updates", "update_id"):
+        backlog.maintain_review_backlog(run.table("violations"), updates, run.outputs).awaitTermination()
     return run.outputs.table(backlog.REVIEW_BACKLOG).read()
 
 
 def _replay_records(run: Run, job: Callable[..., StreamingQuery], result: str) -> DataFrame:
-    _replay(run, "violations", "record_id", lambda records: job(records, run.outputs, run.settings))
+    for records in _waves(run, "violations", "record_id"):
+        job(records, run.outputs, run.settings).awaitTermination()
     return run.outputs.table(result).read()
 
 
-def _replay(run: Run, table: str, id_column: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
+def _waves(run: Run, table: str, id_column: str) -> Iterator[DataFrame]:
+    """Land the next wave, and offer the stream of arrivals. A wave's files are in no order, so it is one batch."""
     with temporary_folder(run.spark) as landing:
         for _ in replay.land_records(run.table(table), id_column, landing):
-            start(read_arrivals(run.spark, landing, table)).awaitTermination()
+            yield read_arrivals(run.spark, landing, table, batch_bytes=None)

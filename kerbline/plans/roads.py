@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import intersections, road_networks
-from kerbline.plans.run import Run
+from kerbline.plans.run import DataDir, Run
 
 
-def road_node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_node_degrees(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The edge ends at every road node, and whether it is an intersection."""
     nodes, edges = Run(spark, data_dir).road_map()
     return intersections.with_degrees(nodes.select("node_id"), edges)
 
 
-def scoped_road_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoped_road_nodes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The part of the road map around the 50 top zones."""
     run = Run(spark, data_dir)
     return intersections.scope_nodes(run.table("road_nodes"), run.ranked_zones())
 
 
-def intersection_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def intersection_tags(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check the 50 top zones against the road map and flag those at an intersection."""
     run = Run(spark, data_dir)
     return intersections.tag_by_map(run.ranked_zones(), run.road_map()).select(
@@ -28,31 +28,31 @@ def intersection_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def intersection_fallback_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def intersection_fallback_tags(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Flag likely intersections by rank alone, for when there is no road map."""
     tagged = intersections.tag_by_rank(Run(spark, data_dir).ranked_zones())
     return tagged.select("cluster_id", "priority_rank", "is_intersection", "intersection_method")
 
 
-def zone_nearest_node(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_nearest_node(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Match every hotspot zone to its nearest road node."""
     run = Run(spark, data_dir)
     return intersections.zone_nearest_nodes(run.ranked_zones(), run.road_map())
 
 
-def road_node_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_node_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give every scored record to its nearest road node, and total the impact at each."""
     run = Run(spark, data_dir)
     return intersections.node_impact(run.scored(), run.road_map())
 
 
-def road_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def road_components(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Split the road map into connected networks, to find islands."""
     components = road_networks.road_components(Run(spark, data_dir).road_map())
     return components.select("node_id", "component_id", "component_size")
 
 
-def depot_drive_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+def depot_drive_distances(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare straight-line distances from the depot to every hotspot with distances by road."""
     run = Run(spark, data_dir)
     return road_networks.depot_drive_distances(run.ranked_zones(), run.road_map())

@@ -5,40 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import chaining, sensitivity
-from kerbline.plans.run import Run
+from kerbline.plans.run import DataDir, Run
 
 
-def local_time_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_time_ranking(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rescore and rerank by the city's own clock, beside the UTC ranking."""
     run = Run(spark, data_dir)
     return sensitivity.local_time_ranking(run.scored(), run.settings)
 
 
-def status_policy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_policy_ranking(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How the ranking depends on trusting unreviewed or rejected records."""
     run = Run(spark, data_dir)
     return sensitivity.status_policy_ranking(run.table("violations"), run.settings)
 
 
-def grid_size_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def grid_size_comparison(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Compare cell sizes by the hotspots that they give and by how much one cell dominates."""
     run = Run(spark, data_dir)
     return sensitivity.grid_size_comparison(run.scored(), run.settings)
 
 
-def monthly_zone_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_zone_ranking(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rank hotspots month by month, to see which are new, rising or fading."""
     run = Run(spark, data_dir)
     return sensitivity.monthly_ranking(run.scored(), run.settings)
 
 
-def ranking_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_holdout_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether past tiers point to where impact falls in the following four weeks."""
     run = Run(spark, data_dir)
     return sensitivity.holdout_check(run.stored_scores(), run.settings)
 
 
-def density_chaining_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_chaining_check(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How far records within 20 m of each other chain into giant clusters."""
     run = Run(spark, data_dir)
     return chaining.chained_clusters(run.scored(), run.settings)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,26 @@ from kerbline.sources.outputs import Outputs
 from kerbline.sources.scratch import materialize
 
 
+class WithScores(NamedTuple):
+    """A data folder, and the path of a table of its scored records that `score_violations` stored.
+
+    A job that is given this in place of the folder starts from that table, and neither reads nor cleans the raw
+    records again, unless it is about them. The table must have been made under the folder's settings.
+    """
+
+    folder: str
+    scored_records: str
+
+
+DataDir = str | WithScores
+
+
 class Run:
     """One job's view of its data folder and its output folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
-        self.spark, self.data_dir, self.out_dir = spark, data_dir, out_dir
+    def __init__(self, spark: SparkSession, data_dir: DataDir, out_dir: str | None = None):
+        self.spark, self.out_dir = spark, out_dir
+        self.data_dir, self.scored_path = data_dir if isinstance(data_dir, WithScores) else (data_dir, None)
 
     @cached_property
     def cleaning_settings(self) -> Settings:
@@ -42,11 +58,14 @@ class Run:
 
     def scored(self) -> DataFrame:
         """The scored records, for a job that passes over them once."""
+        if self.scored_path:
+            return self.spark.read.parquet(self.scored_path)
         return score_records(self.table("violations"), self.settings)
 
     def stored_scores(self, *columns: str) -> DataFrame:
         """Cell, date, score and the given columns of the scored records, for a job that makes several passes."""
-        return materialize(self.scored().select(*CELL, "date", "cis_milli", *columns))
+        needed = self.scored().select(*CELL, "date", "cis_milli", *columns)
+        return needed if self.scored_path else materialize(needed)
 
     def ranked_zones(self, scored: DataFrame | None = None) -> DataFrame:
         """The hotspot zones with their metrics and ranking."""

@@ -8,11 +8,11 @@ from kerbline import incremental
 from kerbline.operators.cleaning import drop_unused
 from kerbline.operators.reports import daily_totals
 from kerbline.operators.zones import RANKING_COLUMNS
-from kerbline.plans.run import Run
+from kerbline.plans.run import DataDir, Run
 from kerbline.sources.schemas import RECORD_FIELDS
 
 
-def merge_violation_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_violation_updates(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Upsert every nightly delivery into the stored records, creating that table on the first run."""
     run = Run(spark, data_dir, out_dir)
     records = incremental.RecordTable(run.outputs.table("merged_records"))
@@ -22,24 +22,24 @@ def merge_violation_updates(spark: SparkSession, data_dir: str, out_dir: str | N
     return records.table.read().select(record_id, "update_id", *fields)
 
 
-def incremental_zone_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def incremental_zone_refresh(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Store the zone ranking, refresh the cells that updates touch, and show which zones moved."""
     run = Run(spark, data_dir, out_dir)
-    store = incremental.ZoneStore(run.outputs.table("cell_metrics"), run.outputs.table("zone_ranking"), run.settings)
+    store = incremental.ZoneStore(run.outputs, run.settings)
     store.rebuild(run.table("violations"))
     before = store.ranking.read()
-    store.refresh(drop_unused(run.table("violations")), run.table("violation_updates"))
+    store.refresh(run.table("violation_updates"))
     after = store.ranking.read().select(
         "cluster_id", "total_violations", "total_cis", "max_cis", "n_unique_vehicles", *RANKING_COLUMNS
     )
     return incremental.ranking_changes(before, after)
 
 
-def restate_daily_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def restate_daily_trend(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Store the scored records by day, restate the days that updates touch, and compare the daily totals."""
     run = Run(spark, data_dir, out_dir)
-    days = incremental.ScoredDays(run.outputs.table("scored_days"), run.settings)
+    days = incremental.ScoredDays(run.outputs, run.settings)
     days.rebuild(run.table("violations"))
     before = days.table.read()
-    days.restate(drop_unused(run.table("violations")), run.table("violation_updates"))
+    days.restate(run.table("violation_updates"))
     return incremental.daily_changes(daily_totals(before), daily_totals(days.table.read()))

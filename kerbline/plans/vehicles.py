@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.operators import documents, offenders, sketches
-from kerbline.plans.run import Run
+from kerbline.plans.run import DataDir, Run
 from kerbline.session import run_together
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.scratch import materialize
@@ -13,7 +13,7 @@ from kerbline.sources.scratch import materialize
 _PROFILE_COLUMNS = ("record_id", "vehicle_number", "location")
 
 
-def publish_offender_report(scored: DataFrame, outputs: Outputs) -> DataFrame:
+def publish_offender_report(scored: DataFrame, outputs: Outputs, name: str = "chronic_offender_report") -> DataFrame:
     """Write the shares, the curve and the top offenders of stored scores as one document; return the shares."""
     shares, worst = run_together(
         scored.sparkSession,
@@ -22,62 +22,62 @@ def publish_offender_report(scored: DataFrame, outputs: Outputs) -> DataFrame:
             lambda: offenders.top_chronic_offenders(scored),
         ],
     )
-    outputs.write_document("chronic_offender_report", documents.offender_document(shares, worst))
+    outputs.write_document(name, documents.offender_document(shares, worst))
     return offenders.tier_breakdown(shares)
 
 
-def offender_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def offender_profiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every vehicle's records, total impact, and the first places where it was seen."""
     return offenders.offender_profiles(Run(spark, data_dir).stored_scores(*_PROFILE_COLUMNS))
 
 
-def chronic_offender_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def chronic_offender_report(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Publish how much of the impact comes from the worst and from the chronic vehicles."""
     run = Run(spark, data_dir, out_dir)
     return publish_offender_report(run.stored_scores(*_PROFILE_COLUMNS), run.outputs)
 
 
-def offender_concentration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def offender_concentration_curve(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The Lorenz curve of impact over vehicles, worst vehicles first."""
     scored = Run(spark, data_dir).scored()
     return offenders.lorenz_points(offenders.concentration(scored, percents=offenders.CURVE_PERCENTS))
 
 
-def top_chronic_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_chronic_offenders(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The 20 chronic vehicles with the highest impact, for follow-up."""
     return offenders.top_chronic_offenders(Run(spark, data_dir).stored_scores(*_PROFILE_COLUMNS))
 
 
-def station_offender_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_offender_concentration(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The shares of the worst and of the chronic vehicles within each police station."""
     booked = Run(spark, data_dir).scored().where("police_station IS NOT NULL")
     return offenders.concentration(booked, by=["police_station"]).drop("chronic_population_share_pct")
 
 
-def zone_chronic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_chronic_share(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The hotspots where following up chronic vehicles would do more than patrolling."""
     run = Run(spark, data_dir)
     scored = run.stored_scores("vehicle_number")
     return offenders.zone_chronic_share(scored, run.ranked_zones(scored))
 
 
-def approx_zone_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_zone_vehicles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate the distinct vehicles of every cell."""
     return sketches.zone_vehicle_estimates(Run(spark, data_dir).scored())
 
 
-def approx_station_vehicle_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_station_vehicle_rollup(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Store a vehicle sketch per station and day, and estimate distinct vehicles by month and city-wide."""
     run = Run(spark, data_dir, out_dir)
     stored = run.outputs.write_table("station_day_vehicles", sketches.station_day_sketches(run.scored()))
     return sketches.roll_up_sketches(stored)
 
 
-def approx_offender_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_offender_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate the impact that puts a vehicle among the worst 1, 5, 10, 20 or 50 percent."""
     return sketches.offender_cutoffs(Run(spark, data_dir).scored())
 
 
-def approx_frequent_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_vehicles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find fleets and stand-in plates without counting every vehicle."""
     return sketches.frequent_vehicles(Run(spark, data_dir).scored())

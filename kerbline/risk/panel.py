@@ -6,7 +6,7 @@ hours of the period and its stations, however many records it has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.clock import epoch_hour_of_slot, is_weekend
@@ -22,7 +22,7 @@ UNKNOWN_VEHICLE = "OTHERS"
 ROW_LAGS = {"lag_1h_cis": 1, "lag_24h_cis": 24}
 CLOCK_LAGS = {"prev_hour_cis": 1, "prev_day_cis": 24}
 
-_SLOT = (*CELL, "date", "hour", "police_station")
+SLOT = (*CELL, "date", "hour", "police_station")
 
 
 def vehicle_type_counts(scored: DataFrame) -> DataFrame:
@@ -32,12 +32,13 @@ def vehicle_type_counts(scored: DataFrame) -> DataFrame:
 
 def add_up_counts(counts: DataFrame) -> DataFrame:
     """Combine rows of `vehicle_type_counts` that have the same key."""
-    return counts.groupBy(*_SLOT, "vehicle_type").agg(F.expr("sum(n) AS n"), F.expr("sum(cis_milli) AS cis_milli"))
+    return counts.groupBy(*SLOT, "vehicle_type").agg(F.expr("sum(n) AS n"), F.expr("sum(cis_milli) AS cis_milli"))
 
 
-def panel_from_counts(counts: DataFrame) -> DataFrame:
-    """The panel rows of `vehicle_type_counts`."""
-    slots = counts.groupBy(*_SLOT).agg(
+def panel_from_counts(counts: DataFrame, *further: Column) -> DataFrame:
+    """The panel rows of `vehicle_type_counts`, with their grid indexes and any `further` aggregates."""
+    slots = counts.groupBy(*SLOT).agg(
+        *further,
         F.expr("sum(cis_milli) AS cis_milli"),
         F.expr("sum(n) AS violation_count"),
         F.coalesce(most_frequent("vehicle_type", "n"), F.lit(UNKNOWN_VEHICLE)).alias("dominant_vehicle"),
@@ -48,12 +49,12 @@ def panel_from_counts(counts: DataFrame) -> DataFrame:
         "is_weekend": is_weekend("date"),
         "total_cis": as_cis("cis_milli"),
     }
-    return slots.withColumns(described).drop(*CELL)
+    return slots.withColumns(described)
 
 
 def zone_hour_panel(scored: DataFrame) -> DataFrame:
     """One row per cell, date, hour and station that has records. Records without a station are left out."""
-    return panel_from_counts(vehicle_type_counts(scored))
+    return panel_from_counts(vehicle_type_counts(scored)).drop(*CELL)
 
 
 def with_row_lags(panel: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ import math
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 
+from pyspark.sql import DataFrame
+
 from kerbline import default_weights
 
 TIERS = ("Critical", "High", "Medium", "Low")
@@ -74,12 +76,16 @@ class Grid:
 
 @dataclass(frozen=True)
 class Weights:
-    """The three lookups whose product is a record's congestion impact score."""
+    """The three lookups whose product is a record's congestion impact score.
+
+    Lookups of severities and footprints that are too large to hold here are given as two `tables` instead.
+    """
 
     severities: Mapping[str, int] = field(default_factory=default_weights.OFFENCE_SEVERITIES.copy)
     footprints: Mapping[str, float] = field(default_factory=default_weights.VEHICLE_FOOTPRINTS.copy)
     unlisted_footprint: float = default_weights.UNLISTED_FOOTPRINT
     traffic_from_hour: Mapping[int, float] = field(default_factory=default_weights.TRAFFIC_FROM_HOUR.copy)
+    tables: tuple[DataFrame, DataFrame] | None = None
 
     def __post_init__(self):
         if 0 not in self.traffic_from_hour:

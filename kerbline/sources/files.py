@@ -32,17 +32,21 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str, draft: str) -> None:
-        """Write a new file under the name `draft`, then give it its name, so that it appears whole."""
-        stream = self._fs.create(self._child(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        """Write a file that does not exist yet."""
+        stream = self._fs.create(self._child(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, name)
+
+    def create_folder(self, name: str) -> str:
+        self._fs.mkdirs(self._child(name))
+        return self.path_of(name)
 
     def move(self, name: str, new_name: str) -> None:
         """Give a file or subfolder a name that is not taken yet."""
+        self._fs.mkdirs(self._child(new_name).getParent())
         if self.holds(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
             raise FileExistsError(self.path_of(new_name))
 
@@ -52,9 +56,9 @@ class Folder:
 
     def create_temporary(self, name: str) -> str:
         """Make a subfolder that is removed when the application ends."""
-        self._fs.mkdirs(self._child(name))
+        path = self.create_folder(name)
         self._fs.deleteOnExit(self._child(name))
-        return self.path_of(name)
+        return path
 
     def _child(self, name: str):
         return self._as_path(self.path_of(name))

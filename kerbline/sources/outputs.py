@@ -1,13 +1,24 @@
-"""The folder that a job publishes into."""
+"""The folder that a job publishes into.
+
+Every output has a fixed path that any reader can open: `<name>.json` or `<name>.parquet`. It is written under
+`_staged` and gets its path by a rename once it is complete, so the path never holds part of a result or two
+results mixed. What stood there before moves to `_superseded`, for the owner of the folder to expire.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.sources.files import Folder
 from kerbline.sources.scratch import scratch_path
 from kerbline.sources.store import StoredTable
 
+STAGED, SUPERSEDED = "_staged", "_superseded"
+
 
 class Outputs:
     """Named tables, JSON records and JSON documents. Writing a name again replaces it.
@@ -18,33 +29,57 @@ class Outputs:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = str(folder) if folder else scratch_path(spark)
+        self.files = Folder(spark, self.folder)
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}")
+        """A table that is kept current by replacing some of its partitions."""
+        return StoredTable(self.spark, self.files.path_of(name))
 
     def checkpoint(self, name: str) -> str:
         """Where the stream that feeds the named table keeps its progress and state."""
-        return f"{self.folder}/_checkpoints/{name}"
+        return self.files.path_of(f"_checkpoints/{name}")
+
+    def publish(self, name: str, write: Callable[[str], None]) -> str:
+        """Give the name to the file or folder that `write` makes at the path it gets, and return the final path."""
+        draft = f"{name.replace('/', '-')}-{uuid.uuid4().hex[:12]}"
+        try:
+            write(self.files.path_of(f"{STAGED}/{draft}"))
+        except Exception:
+            self.files.discard(f"{STAGED}/{draft}")
+            raise
+        if had_earlier := self.files.holds(name):
+            self.files.move(name, f"{SUPERSEDED}/{draft}")
+        try:
+            self.files.move(f"{STAGED}/{draft}", name)
+        except BaseException:
+            if had_earlier and not self.files.holds(name):
+                self.files.move(f"{SUPERSEDED}/{draft}", name)
+            raise
+        return self.files.path_of(name)
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet table and return it as read back."""
-        table = self.table(name)
-        table.replace(rows)
-        return table.read()
+        """Write the folder `<name>.parquet` and return it as read back."""
+        return self.spark.read.schema(rows.schema).parquet(self.publish(f"{name}.parquet", rows.write.parquet))
+
+    def read_table(self, name: str) -> DataFrame:
+        """A table that was written here, or that a stream appends to."""
+        return self.spark.read.parquet(self.files.path_of(f"{name}.parquet"), recursiveFileLookup=True)
 
     def write_records(self, name: str, rows: DataFrame, order_by: str) -> DataFrame:
-        """Write JSON Lines, in order across the part files and with explicit nulls. Returns them as read back."""
-        table = self.table(name)
-        table.replace(rows.orderBy(order_by), format="json")
-        return table.read()
+        """Write the folder `<name>.json` of JSON Lines, in order and with explicit nulls. Returns them as read back."""
+        writer = rows.orderBy(order_by).write.option("ignoreNullFields", False)
+        return self.spark.read.json(self.publish(f"{name}.json", writer.json), rows.schema)
 
     def write_document(self, name: str, document: DataFrame) -> None:
-        """Write the only value of a one-row, one-column frame (a struct, map or array) as a JSON document."""
-        (field,) = document.schema
-        text = document.select(F.to_json(field.name, {"ignoreNullFields": "false"}).alias("value"))
-        self.table(name).replace(text, format="text", document_type=field.dataType.json())
-
-    def read_document(self, name: str) -> DataFrame:
-        """A written document, as one row with the column `document`."""
-        table = self.table(name)
-        return table.read().select(F.from_json("value", table.properties["document_type"]).alias("document"))
+        """Write the only value of a one-row, one-column frame (a struct, map or array) as the file `<name>.json`."""
+        ((text,),) = document.select(F.to_json(document.columns[0], {"ignoreNullFields": "false"})).collect()
+
+        def write(path: str) -> None:
+            parent, _, file_name = path.rpartition("/")
+            Folder(self.spark, parent).write_text(file_name, f"{text}\n")
+
+        self.publish(f"{name}.json", write)
+
+    def read_json(self, name: str, data_type: str) -> DataFrame:
+        """The records or the document at `<name>.json`, one `item` per row, with the parts that `data_type` names."""
+        return self.spark.read.text(self.files.path_of(f"{name}.json")).select(F.from_json("value", data_type).alias("item"))

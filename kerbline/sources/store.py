@@ -1,11 +1,11 @@
-"""Outputs that change all at once.
+"""Tables of which several partitions change all at once.
 
-Spark's overwrite mode empties a folder before it fills it, so a stop in between loses the table, and a
-job cannot overwrite what it is reading. Here every write goes to a new subfolder, and a small commit
-file then says which subfolders make up the table::
+Spark's overwrite mode replaces partitions one by one, so a stop in between leaves a mixture, and a job cannot
+overwrite what it is reading. Here every write goes to a new subfolder, and a small commit file then says which
+subfolder holds each partition::
 
-    daily_trend/_commits/0000000002.json    the highest number is the current state
-    daily_trend/v2-5f3a9c1e/part-*.json
+    scored_days/_commits/0000000002.json    the highest number is the current state
+    scored_days/v2-5f3a9c1e/part=2026-01-05/part-*.parquet
 
 Readers see the old state or the new one, never a mixture. A table has one writer at a time.
 """
@@ -15,10 +15,10 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +33,7 @@ _VERSION_NAME = re.compile(r"v\d+-[0-9a-f]+")
 
 
 class StoredTable:
-    """A table or document in a folder, replaced as a whole, by partition, or added to.
+    """A Parquet table in a folder, replaced as a whole or by partition.
 
     Keyword arguments of a write become `properties`. They are committed together with the rows, which
     is how a streaming job records the last batch that it applied.
@@ -53,10 +53,6 @@ class StoredTable:
     def properties(self) -> dict:
         return self._current()["properties"]
 
-    def folders(self) -> list[str]:
-        """The paths of the subfolders that hold the current contents."""
-        return [self._folder.path_of(part) for part in self._current()["parts"].values()]
-
     def superseded_folders(self) -> list[str]:
         """The paths of subfolders that are no longer part of the table, for a retention job to expire."""
         in_use = _versions_of(self._current())
@@ -74,30 +70,18 @@ class StoredTable:
         if not labels:
             return self.spark.createDataFrame([], schema).limit(0)
         paths = [self._folder.path_of(parts[label]) for label in sorted(labels)]
-        return self.spark.read.load(paths, state["properties"]["format"], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def replace(self, rows: DataFrame, *, format="parquet", partition_by: str | None = None, **properties):
+    def replace(self, rows: DataFrame, *, partition_by: str | None = None, **properties):
         """Make `rows` the whole table."""
-        properties |= _layout(rows, format, partition_by)
-        self._commit(self._current(), _writer(rows, properties), {}, properties)
+        self._commit(self._current(), rows, partition_by, {}, properties)
 
     def replace_partitions(self, rows: DataFrame, partition_by: str, partitions: Iterable, **properties):
         """Make `rows` the contents of the given partitions. One that gets no rows disappears."""
         state = self._current()
         replaced = set(map(str, partitions))
         kept = {label: part for label, part in state["parts"].items() if label not in replaced}
-        properties = state["properties"] | properties | _layout(rows, "parquet", partition_by)
-        self._commit(state, _writer(rows, properties), kept, properties)
-
-    def append(self, rows: DataFrame, **properties):
-        """Add `rows` to an unpartitioned table."""
-        state = self._current()
-        properties = state["properties"] | properties | _layout(rows, "parquet", None)
-        self._commit(state, _writer(rows, properties), state["parts"], properties)
-
-    def replace_with(self, write: Callable[[str], None], **properties):
-        """Make the contents whatever `write` puts in the folder that it is given, such as a saved model."""
-        self._commit(self._current(), write, {}, properties)
+        self._commit(state, rows, partition_by, kept, state["properties"] | properties)
 
     def _current(self) -> dict:
         commits = [name for name in self._folder.names_in(_COMMITS) if name.endswith(".json")]
@@ -105,19 +89,20 @@ class StoredTable:
             return {"number": 0, "parts": {}, "properties": {}}
         return json.loads(self._folder.read_text(f"{_COMMITS}/{commits[-1]}"))
 
-    def _commit(self, previous: dict, write: Callable[[str], None], kept: dict, properties: dict):
+    def _commit(self, previous: dict, rows: DataFrame, partition_by: str | None, kept: dict, properties: dict):
         number = previous["number"] + 1
         version = f"v{number}-{uuid.uuid4().hex[:12]}"
         try:
-            write(self._folder.path_of(version))
-            written = self._partitions_in(version) if properties.get("partition_by") else {version: version}
+            _writer(rows, partition_by).parquet(self._folder.path_of(version))
+            written = self._partitions_in(version) if partition_by else {version: version}
             if strays := written.keys() & kept.keys():
                 raise ValueError(f"rows fall in partitions that are not being replaced: {sorted(strays)}")
         except Exception:
             self._folder.discard(version)
             raise
-        state = {"number": number, "parts": kept | written, "properties": properties}
-        self._folder.create_text(_commit_name(state), json.dumps(state), draft=f"{_COMMITS}/{version}.draft")
+        state = {"number": number, "parts": kept | written, "properties": properties | {"schema": rows.schema.jsonValue()}}
+        self._folder.write_text(f"{_COMMITS}/{version}.draft", json.dumps(state))
+        self._folder.move(f"{_COMMITS}/{version}.draft", _commit_name(state))
         self._own_versions.add(version)
         self._own_commits.append(state)
         self._tidy()
@@ -145,14 +130,8 @@ def _versions_of(state: dict) -> set[str]:
     return {part.partition("/")[0] for part in state["parts"].values()}
 
 
-def _layout(rows: DataFrame, format: str, partition_by: str | None) -> dict:
-    return {"format": format, "partition_by": partition_by, "schema": rows.schema.jsonValue()}
-
-
-def _writer(rows: DataFrame, properties: dict) -> Callable[[str], None]:
-    if column := properties["partition_by"]:
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        writer = rows.withColumn(_PART, F.col(column)).hint("rebalance", _PART).write.partitionBy(_PART)
-    else:
-        writer = rows.write
-    return writer.format(properties["format"]).option("ignoreNullFields", False).save
+def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
+    if not partition_by:
+        return rows.write
+    # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+    return rows.withColumn(_PART, F.col(partition_by)).hint("rebalance", _PART).write.partitionBy(_PART)

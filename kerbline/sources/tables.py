@@ -12,8 +12,8 @@ from kerbline.settings import STANDARD, Settings
 from kerbline.sources.files import Folder
 from kerbline.sources.schemas import TABLE_SCHEMAS
 
-# The weight lookups are sent to every task as constants, so their size is checked when they are read.
-MAX_WEIGHT_ROWS = 10_000
+# Weight lookups up to this size are sent to every task as constants. Larger ones are joined.
+MAX_CONSTANT_WEIGHTS = 10_000
 
 SETTINGS_FILE = "settings.json"
 
@@ -46,12 +46,10 @@ def read_settings(spark: SparkSession, data_dir: str) -> Settings:
 
 def with_weight_tables(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> Settings:
     """The settings with the lookups of the tables `offence_severities` and `vehicle_weights`."""
-    both = read_table(spark, data_dir, "offence_severities").unionByName(
-        read_table(spark, data_dir, "vehicle_weights"), allowMissingColumns=True
-    )
-    rows = both.coalesce(1).take(MAX_WEIGHT_ROWS + 1)
-    if len(rows) > MAX_WEIGHT_ROWS:
-        raise ValueError(f"the weight lookups in {data_dir} have more than {MAX_WEIGHT_ROWS} rows")
+    severities, footprints = (read_table(spark, data_dir, name) for name in ("offence_severities", "vehicle_weights"))
+    rows = severities.unionByName(footprints, allowMissingColumns=True).coalesce(1).take(MAX_CONSTANT_WEIGHTS + 1)
+    if len(rows) > MAX_CONSTANT_WEIGHTS:
+        return replace(settings, weights=replace(settings.weights, tables=(severities, footprints)))
     weights = replace(
         settings.weights,
         severities={row.offence: row.severity for row in rows if row.offence is not None},

@@ -9,56 +9,41 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbline.functions.impact import as_cis
 from kerbline.operators.offenders import CHRONIC_MIN_RECORDS
 from kerbline.operators.ordering import first_per_group
-from kerbline.settings import STANDARD, Settings
 from kerbline.sources.outputs import Outputs
-from kerbline.sources.store import StoredTable
-from kerbline.streaming.batches import MicroBatch, cached
-from kerbline.streaming.scoring import for_each_scored_batch
+from kerbline.streaming.batches import MicroBatch, for_each_batch, read_appended
+from kerbline.streaming.scoring import SCORED_RECORDS
 
 CHRONIC_ALERTS = "chronic_alerts"
 
-# Every batch reads the remembered records, so their folders are merged before they become many.
-MAX_OPENING_FOLDERS = 32
-
-_OPENING = ("vehicle_number", "record_id", "cis_milli")
+_BOOKING = "vehicle_number string, record_id bigint, created_at timestamp, cluster_id string, cis_milli bigint"
 
 
 def raise_chronic_alerts(
-    records: DataFrame,
-    outputs: Outputs,
-    settings: Settings = STANDARD,
-    every: str | None = None,
-    min_records: int = CHRONIC_MIN_RECORDS,
+    outputs: Outputs, every: str | None = None, min_records: int = CHRONIC_MIN_RECORDS
 ) -> StreamingQuery:
     """Append one row per vehicle to `CHRONIC_ALERTS`, in the batch that brings its third scored record.
 
-    Only each vehicle's opening records, up to that third, are remembered.
+    The stream follows the table that `append_scored_records` fills. Its state is a count and a sum per vehicle, of
+    which a batch reads and writes only those of its own vehicles.
     """
-    alerts, openings = outputs.table(CHRONIC_ALERTS), outputs.table(f"{CHRONIC_ALERTS}_openings")
+    scored = read_appended(outputs, SCORED_RECORDS, _BOOKING)
+    bookings = scored.where("vehicle_number IS NOT NULL").withColumn("n", F.lit(1))
+    totals = bookings.groupBy("vehicle_number").agg(F.expr("sum(n) AS n"), F.expr("sum(cis_milli) AS cis_milli"))
 
     def alert(batch: MicroBatch) -> None:
-        # Alerts are committed first, so once the openings have a batch, both tables do.
-        if not batch.is_new_to(openings):
-            return
-        arrived = batch.rows.where("vehicle_number IS NOT NULL").select(*_OPENING, "created_at", "cluster_id")
-        so_far = arrived
-        if openings.exists:
-            earlier = openings.read().join(arrived.select("vehicle_number").distinct(), "vehicle_number", "left_semi")
-            so_far = arrived.unionByName(earlier, allowMissingColumns=True)
-        counted = first_per_group(so_far, ["vehicle_number"], ["record_id"], min_records, "nth").withColumn(
-            "cis_at_alert", as_cis(F.expr("sum(cis_milli) OVER (PARTITION BY vehicle_number)"))
+        # A vehicle's totals, which are its row without a record, already include the batch's own records.
+        before = batch.rows.groupBy("vehicle_number").agg(
+            *(F.expr(f"sum(if(record_id IS NULL, {name}, -{name})) AS {name}_before") for name in ("n", "cis_milli"))
+        )
+        records = batch.rows.where("record_id IS NOT NULL")
+        opening = first_per_group(records, ["vehicle_number"], ["record_id"], min_records, "nth").withColumn(
+            "cis_milli", F.expr("sum(cis_milli) OVER (PARTITION BY vehicle_number ORDER BY nth)")
+        )
+        raised = opening.join(before, "vehicle_number").where(f"n_before + nth = {min_records}")
+        cis_at_alert = as_cis(F.expr("cis_milli_before + cis_milli")).alias("cis_at_alert")
+        batch.append_once(
+            outputs, CHRONIC_ALERTS, raised.select("vehicle_number", "record_id", "created_at", "cluster_id", cis_at_alert)
         )
-        with cached(counted.where("created_at IS NOT NULL")) as new_openings:
-            raised = new_openings.where(f"nth = {min_records}").drop("nth", "cis_milli")
-            batch.append_once(alerts, raised)
-            _remember(openings, new_openings.select(*_OPENING), batch.batch_id)
-
-    checkpoint = outputs.checkpoint(CHRONIC_ALERTS)
-    return for_each_scored_batch(records, alert, checkpoint, settings, every, columns=["vehicle_number"])
-
 
-def _remember(openings: StoredTable, rows: DataFrame, batch_id: int) -> None:
-    if len(openings.folders()) < MAX_OPENING_FOLDERS:
-        openings.append(rows, batch_id=batch_id)
-    else:
-        openings.replace(openings.read().unionByName(rows), batch_id=batch_id)
+    stream = bookings.unionByName(totals, allowMissingColumns=True)
+    return for_each_batch(stream, alert, outputs.checkpoint(CHRONIC_ALERTS), every)

@@ -8,12 +8,17 @@ from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from kerbline.session import is_single_machine
+from kerbline.sources.outputs import Outputs
 from kerbline.sources.schemas import TABLE_SCHEMAS
 from kerbline.sources.store import StoredTable
 
+# A backlog is worked off in batches of about this many bytes of files.
+BATCH_BYTES = 8 << 30
+
+_AHEAD = "the table is ahead of its stream, whose checkpoint must have been lost or replaced"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
@@ -29,17 +34,33 @@ class MicroBatch(NamedTuple):
         """Whether the table still lacks this batch, going by the `batch_id` committed with its rows."""
         last_applied = table.properties.get("batch_id", -1)
         if last_applied > self.batch_id:
-            raise RuntimeError("the table is ahead of its stream, whose checkpoint must have been lost or replaced")
+            raise RuntimeError(_AHEAD)
         return last_applied < self.batch_id
 
-    def append_once(self, table: StoredTable, rows: DataFrame) -> None:
-        if self.is_new_to(table):
-            table.append(rows, batch_id=self.batch_id)
+    def append_once(self, outputs: Outputs, name: str, rows: DataFrame) -> None:
+        """Add `rows` to the table `<name>.parquet` as this batch's subfolder, which is all the record that is kept."""
+        own, following = (f"{name}.parquet/batch={number}" for number in (self.batch_id, self.batch_id + 1))
+        if outputs.files.holds(following):
+            raise RuntimeError(_AHEAD)
+        if not outputs.files.holds(own):
+            outputs.publish(own, rows.write.parquet)
+
+
+def arrival_reader(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes files in order of arrival, about `batch_bytes` per batch, or with None all that wait."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the fixed schema of the named table."""
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", True).parquet(folder)
+    return arrival_reader(spark, batch_bytes).schema(TABLE_SCHEMAS[table]).parquet(folder)
+
+
+def read_appended(outputs: Outputs, name: str, schema: str) -> DataFrame:
+    """What another stream appends to a table, as a stream that never divides one of its batches."""
+    folder = outputs.files.create_folder(f"{name}.parquet")
+    return arrival_reader(outputs.spark, None).schema(schema).parquet(folder)
 
 
 def for_each_batch(

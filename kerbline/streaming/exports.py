@@ -17,11 +17,10 @@ QUARANTINED_LINES = "live_export_quarantine"
 
 def load_exports(lines: DataFrame, outputs: Outputs, every: str | None = None) -> StreamingQuery:
     """Append the records of streamed `read_export_lines` to `LOADED_RECORDS`, and the rest to `QUARANTINED_LINES`."""
-    loaded, quarantine = outputs.table(LOADED_RECORDS), outputs.table(QUARANTINED_LINES)
 
     def load(batch: MicroBatch) -> None:
-        batch.append_once(loaded, csv_files.loaded_records(batch.rows))
-        batch.append_once(quarantine, csv_files.malformed_lines(batch.rows))
+        batch.append_once(outputs, LOADED_RECORDS, csv_files.loaded_records(batch.rows))
+        batch.append_once(outputs, QUARANTINED_LINES, csv_files.malformed_lines(batch.rows))
 
     return for_each_batch(lines, load, outputs.checkpoint(LOADED_RECORDS), every, prepare=csv_files.parse_export_lines)
 
@@ -30,9 +29,9 @@ def load_report(outputs: Outputs) -> DataFrame:
     """Per export file: the lines loaded and quarantined, the records without a position, and the range of ids."""
     columns = "file_name string, line_text string, record_id bigint, latitude double, longitude double"
     lines = small_table(outputs.spark, [], columns)
-    for table in map(outputs.table, (LOADED_RECORDS, QUARANTINED_LINES)):
-        if table.exists:
-            lines = lines.unionByName(table.read(), allowMissingColumns=True)
+    for name in (LOADED_RECORDS, QUARANTINED_LINES):
+        if outputs.files.names_in(f"{name}.parquet"):
+            lines = lines.unionByName(outputs.read_table(name), allowMissingColumns=True)
     return lines.groupBy("file_name").agg(
         F.expr("count(record_id) AS n_loaded"),
         F.expr("count(line_text) AS n_quarantined"),

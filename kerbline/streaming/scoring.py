@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbline.operators.cleaning import COPY_KEY, city_events
+from kerbline.operators.cleaning import COPY_KEY, city_events, require_event_time
 from kerbline.operators.scoring import accept_scored, with_impact
 from kerbline.settings import STANDARD, Settings
 from kerbline.sources.outputs import Outputs
@@ -21,7 +21,8 @@ from kerbline.streaming.batches import MicroBatch, for_each_batch
 
 SCORED_RECORDS = "live_scored_records"
 
-_ALWAYS_CARRIED = ("record_id", "created_at", "latitude", "longitude", "validation_status", "cis_milli")
+_ALWAYS_CARRIED = ("record_id", "created_at", "latitude", "longitude", "validation_status")
+_WEIGHED = ("violation_type", "vehicle_type")
 
 
 def for_each_scored_batch(
@@ -36,17 +37,17 @@ def for_each_scored_batch(
 
     They have their id, times, score and cell, and either all other columns or only those in `columns`.
     """
-    events = city_events(records, settings)
-    assessed = with_impact(events, settings)
-    if columns is not None:
-        assessed = assessed.select(*_ALWAYS_CARRIED, *columns)
-    unmarked = assessed.withColumn("is_marker", F.lit(False))
-    stream = unmarked.unionByName(_new_event_markers(events), allowMissingColumns=True)
+    events = require_event_time(city_events(records, settings))
+    carried = events if columns is None else events.select(*dict.fromkeys([*_ALWAYS_CARRIED, *_WEIGHED, *columns]))
+    stream = carried.withColumn("is_marker", F.lit(False)).unionByName(_new_event_markers(events), True)
 
     def newly_scored(batch: DataFrame) -> DataFrame:
+        assessed = with_impact(batch, settings)
+        if columns is not None:
+            assessed = assessed.select(*_ALWAYS_CARRIED, *columns, "cis_milli", "is_marker")
         follows_marker = F.expr("lag(is_marker) OVER (PARTITION BY record_id ORDER BY is_marker DESC)")
-        marked = batch.where("is_marker OR cis_milli > 0").withColumn("is_first", follows_marker)
-        return accept_scored(marked.where("is_first").drop("is_marker", "is_first"), settings)
+        firsts = assessed.withColumn("is_first", follows_marker).where("is_first")
+        return accept_scored(firsts.drop("is_marker", "is_first"), settings)
 
     return for_each_batch(stream, apply, checkpoint, every, prepare=newly_scored)
 
@@ -55,10 +56,9 @@ def append_scored_records(
     records: DataFrame, outputs: Outputs, settings: Settings = STANDARD, every: str | None = None
 ) -> StreamingQuery:
     """Append every scored record to the table `SCORED_RECORDS`."""
-    table = outputs.table(SCORED_RECORDS)
 
     def append(batch: MicroBatch) -> None:
-        batch.append_once(table, batch.rows)
+        batch.append_once(outputs, SCORED_RECORDS, batch.rows)
 
     return for_each_scored_batch(records, append, outputs.checkpoint(SCORED_RECORDS), settings, every)
 

@@ -12,7 +12,7 @@ from kerbline.operators.ordering import distinct_values
 from kerbline.operators.reports import daily_totals
 from kerbline.operators.scoring import CELL
 from kerbline.operators.zones import rank_zones, with_derived_metrics
-from kerbline.risk.panel import add_up_counts, panel_from_counts, vehicle_type_counts
+from kerbline.risk.panel import SLOT, add_up_counts, panel_from_counts, vehicle_type_counts
 from kerbline.settings import STANDARD, Settings
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.store import StoredTable
@@ -47,21 +47,22 @@ def maintain_daily_trend(
 def maintain_zone_hours(
     records: DataFrame, outputs: Outputs, settings: Settings = STANDARD, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert the zone-hours that each batch changes into the table `ZONE_HOURS`, rewriting only their weeks.
+    """Upsert the zone-hours that each batch changes into the table `ZONE_HOURS`, rewriting only their dates.
 
-    A dominant vehicle cannot be added to, so counts by vehicle type are kept beside the table.
+    A dominant vehicle cannot be added to, so each row also keeps its counts `by_vehicle_type`.
     """
-    counts, panel = outputs.table(f"{ZONE_HOURS}_counts"), outputs.table(ZONE_HOURS)
-    week = F.trunc("date", "week")
+    table = outputs.table(ZONE_HOURS)
     hour_start = F.to_utc_timestamp(F.timestamp_seconds(epoch_hour_of_slot() * 3600), settings.time_zone)
+    by_vehicle_type = F.expr("collect_list(struct(vehicle_type, n, cis_milli)) AS by_vehicle_type")
 
     def upsert(batch: MicroBatch) -> None:
-        weeks = distinct_values(batch.rows.withColumn("week", week), "week")
-        if batch.is_new_to(counts):
-            added = add_up_counts(_with_stored(vehicle_type_counts(batch.rows), counts, weeks))
-            counts.replace_partitions(added.withColumn("week", week), "week", weeks, batch_id=batch.batch_id)
-        hours = panel_from_counts(counts.read(weeks)).withColumns({"hour_start": hour_start, "week": week})
-        panel.replace_partitions(hours, "week", weeks)
+        if not batch.is_new_to(table):
+            return
+        dates, counts = distinct_values(batch.rows, "date"), vehicle_type_counts(batch.rows)
+        if table.exists:
+            counts = add_up_counts(counts.unionByName(table.read(dates).select(*SLOT, F.inline("by_vehicle_type"))))
+        hours = panel_from_counts(counts, by_vehicle_type).withColumn("hour_start", hour_start)
+        table.replace_partitions(hours, "date", dates, batch_id=batch.batch_id)
 
     needed = ["police_station", "vehicle_type"]
     return for_each_scored_batch(records, upsert, outputs.checkpoint(ZONE_HOURS), settings, every, needed)

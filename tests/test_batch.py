@@ -1,8 +1,8 @@
 import datetime
-import json
 import logging
 import shutil
 
+import pyarrow as pa
 import pytest
 
 from kerbline import cli
@@ -14,7 +14,17 @@ from kerbline.risk.model import RiskModel
 from kerbline.settings import RISK_FEATURES
 from kerbline.sources.csv_files import write_violations_csv
 from kerbline.sources.outputs import Outputs
-from tests.support import assert_same_tables, by_key, column, defined_result, frame, hotspot, in_cell, on_day, record
+from tests.support import (
+    assert_same_tables,
+    by_key,
+    defined_result,
+    frame,
+    hotspot,
+    in_cell,
+    on_day,
+    published_json,
+    record,
+)
 
 EXACT_RECORDS = [name for name in batch.PUBLISHED_RECORDS if not name.startswith("risk_")]
 
@@ -33,13 +43,15 @@ def published(spark, city, tmp_path_factory):
 
 
 def document(outputs: Outputs, name: str):
-    (line,) = outputs.table(name).read().collect()
-    return json.loads(line.value)
+    (parsed,) = published_json(outputs.folder, name)
+    return parsed
 
 
 @pytest.mark.parametrize("name", EXACT_RECORDS)
 def test_the_batch_publishes_what_the_single_job_does(published, city, name):
-    assert_same_tables(published[0].table(name).read().toArrow(), defined_result(city, name))
+    expected, written = defined_result(city, name), published_json(published[0].folder, name)
+    assert all(list(row) == expected.column_names for row in written)
+    assert_same_tables(pa.Table.from_pylist(written, expected.schema), expected)
 
 
 def test_the_inventory_describes_the_published_files(published, city):
@@ -72,14 +84,14 @@ def test_the_offender_document_holds_shares_curve_and_offenders(published, city)
 
 def test_the_metadata_holds_the_summary_and_the_quality_of_the_saved_model(published, city):
     outputs, _ = published
-    metadata, first_fold = document(outputs, "run_metadata"), outputs.table("risk_backtest").read().first()
+    metadata, first_fold = document(outputs, "run_metadata"), published_json(outputs.folder, "risk_backtest")[0]
     assert [metadata["data_summary"]] == defined_result(city, "run_metadata").to_pylist()
-    assert metadata["model_performance"]["rmse"] == round(first_fold.rmse_mean, 4)
+    assert metadata["model_performance"]["rmse"] == round(first_fold["rmse_mean"], 4)
     importances = metadata["model_performance"]["feature_importances"]
     assert list(importances) == sorted(RISK_FEATURES, key=lambda name: (-importances[name], name))
     formula = metadata["epi_methodology"]["formula"]
     assert formula == "0.5 * volume_score + 0.3 * persistence_score + 0.2 * severity_score"
-    saved = RiskModel.load(outputs.table(SAVED_MODEL))
+    saved = RiskModel.load(outputs.spark, f"{outputs.folder}/{SAVED_MODEL}")
     assert_same_tables(saved.codes.toArrow(), defined_result(city, "category_codes"))
 
 
@@ -95,12 +107,12 @@ def test_a_rerun_without_map_or_routes_replaces_every_output(spark, published, t
     with caplog.at_level(logging.INFO, "kerbline"):
         cli.main(["batch", str(tmp_path / "extract"), "--out", outputs.folder])
 
-    inventory = by_key(batch.inventory(outputs), "artifact", "n_rows", "total_cis")
+    inventory = by_key(batch.published_rows(outputs), "artifact", "n_rows", "total_cis")
     assert inventory["hotspot_zones_export"] == (12, 7.5 * len(records))
     assert inventory["daily_trend"] == (3, 7.5 * len(records))
     assert inventory["patrol_routes"] == (0, None) and document(outputs, "patrol_routes") == []
-    zones = outputs.table("hotspot_zones_export").read()
-    assert column(zones, "is_intersection", order_by="priority_rank") == [1] * 10 + [0] * 2
+    zones = published_json(outputs.folder, "hotspot_zones_export")
+    assert [zone["is_intersection"] for zone in zones] == [1] * 10 + [0] * 2
     method = document(outputs, "run_metadata")["methodology_upgrades"]["intersection_mapping"]
     assert method == "Heuristic Proxy (Top 10 EPI Zones)"
     assert f"scored: {len(records)} rows left" in caplog.text and "Route planning failed" in caplog.text
@@ -109,16 +121,19 @@ def test_a_rerun_without_map_or_routes_replaces_every_output(spark, published, t
 def test_the_command_line_lists_and_runs_jobs(spark, city, tmp_path, capsys):
     cli.main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
+    cli.main(["run", "score_violations", "--data", city, "--out", str(tmp_path)])
     for name in ("hourly_profile", "daily_trend"):
-        cli.main(["run", name, "--data", city, "--out", str(tmp_path)])
+        cli.main(["run", name, "--data", city, "--scored", f"{tmp_path}/scored_records.parquet", "--out", str(tmp_path)])
         assert "total_cis" in capsys.readouterr().out
-        cli.main(["files", name, "--out", str(tmp_path)])
-        assert f"{tmp_path}/{name}/v1-" in capsys.readouterr().out
+    assert_same_tables(Outputs(spark, tmp_path).read_table("hourly_profile").toArrow(), defined_result(city, "hourly_profile"))
+    assert published_json(tmp_path, "daily_trend") == defined_result(city, "daily_trend").sort_by("date").to_pylist()
 
 
-def test_the_command_line_works_through_a_landing_folder_on_the_chosen_clock(spark, tmp_path):
+def test_the_command_line_works_through_a_landing_folder_on_the_chosen_clock(spark, tmp_path, capsys):
     frame(spark, [record(1, **on_day(5, hour=20))]).write.parquet(str(tmp_path / "landing"))
     folders = ["--landing", str(tmp_path / "landing"), "--out", str(tmp_path / "out")]
     cli.main(["watch", "live_daily_trend", *folders, "--time-zone", "Asia/Kolkata"])
     days = Outputs(spark, tmp_path / "out").table("live_daily_trend").read()
     assert by_key(days, "date", "total_cis") == {datetime.date(2026, 1, 6): 1.8}
+    cli.main(["files", "live_daily_trend", "--out", str(tmp_path / "out")])
+    assert capsys.readouterr().out.split() == days.inputFiles()

@@ -35,7 +35,7 @@ def as_line(fields: dict, quoting: int = csv.QUOTE_MINIMAL) -> str:
 
 
 def test_export_lines_come_back_exactly_as_written(spark, tmp_path):
-    records = noisy_records(['"', ",", " ", "\t", "\\", "'", "#", "a", "📍", "NA", "null"])
+    records = noisy_records(['"', ",", " ", "\t", "\\", "'", "#", "a", "\ra", "📍", "NA", "null"])
     lines = [as_line(each, [csv.QUOTE_MINIMAL, csv.QUOTE_ALL][number % 2]) for number, each in enumerate(records)]
     (tmp_path / "export.csv").write_text("\r\n".join([HEADER, *lines]), encoding="utf-8-sig")
     expected = frame(spark, without_missing_values(records)).select(*RECORD_FIELDS)
@@ -54,7 +54,7 @@ def test_every_line_is_loaded_skipped_or_quarantined(spark, tmp_path):
 
     loaded = ingest_folder(spark, str(exports), str(out))
     assert column(loaded, "latitude", order_by="record_id") == [13.0, 13.0] + [None] * len(no_numbers)
-    quarantined = Outputs(spark, out).table("export_quarantine").read().collect()
+    quarantined = Outputs(spark, out).read_table("export_quarantine").collect()
     assert sorted(quarantined) == sorted(("week 1+2.csv", line) for line in malformed)
 
 
@@ -73,19 +73,29 @@ def test_an_extract_survives_a_round_trip_with_line_breaks(spark, tmp_path):
     assert_same_rows(csv_files.read_violations_csv(spark, str(tmp_path / "extract")), expected)
 
 
+@pytest.fixture
+def small_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path, small_splits):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *(as_line(record(number)) for number in range(900))]))
+    records = csv_files.read_violations_csv(spark, str(tmp_path / "a.csv")).selectExpr("*", "spark_partition_id() AS task")
+    tasks = by_key(records, "record_id", "task")
+    assert sorted(tasks) == list(range(900)) and len(set(tasks.values())) > 5
+
+
 @pytest.mark.parametrize("multiline", [True, False])
-def test_an_extract_without_ids_is_numbered_in_file_order(spark, tmp_path, multiline):
+def test_an_extract_without_ids_is_numbered_in_file_order(spark, tmp_path, small_splits, multiline):
     columns = ["extra.column", *reversed(list(RECORD_FIELDS)[1:])]
     for name, numbers in {"a.csv": range(1, 50), "b.csv": range(50, 900)}.items():
         with open(tmp_path / name, "w", newline="") as file:
             writer = csv.DictWriter(file, columns, extrasaction="ignore")
             writer.writeheader()
             writer.writerows(map(record, numbers))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
-    try:
-        records = csv_files.read_violations_csv(spark, str(tmp_path), multiline)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    records = csv_files.read_violations_csv(spark, str(tmp_path), multiline)
     assert by_key(records, "record_id", "vehicle_number") == {number: f"PLATE-{number}" for number in range(1, 900)}
 
 

@@ -10,8 +10,8 @@ from kerbline.operators.zones import rank_zones, zone_metrics
 from kerbline.sources.files import Folder
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.store import StoredTable
-from tests.cities import awkward_records, awkward_updates
-from tests.support import assert_same_rows, by_key, column, frame, hotspot, in_cell, on_day, record
+from tests.cities import START, awkward_records, awkward_updates
+from tests.support import assert_same_rows, by_key, column, frame, hotspot, in_cell, on_day, record, spoil
 
 LATER = "2026-02-01 00:00:00+00"
 
@@ -40,9 +40,9 @@ def test_the_version_modified_last_wins_as_a_whole(spark):
 def test_a_delivery_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
     records = incremental.RecordTable(StoredTable(spark, tmp_path))
     records.create_if_absent(frame(spark, [record(1), record(10**6), record(2**63 - 1)]))
-    before = set(records.table.folders())
+    before = set(records.table.read().inputFiles())
     records.upsert(frame(spark, [update(1, record(10**6 + 1))], "violation_updates"))
-    assert len(before & set(records.table.folders())) == 2
+    assert len(before & set(records.table.read().inputFiles())) == 2
     assert column(records.table.read(), "record_id") == [1, 10**6, 10**6 + 1, 2**63 - 1]
 
 
@@ -58,17 +58,25 @@ def test_a_stopped_merge_leaves_a_readable_table_and_a_restart_completes_it(spar
         raise InterruptedError
 
     with monkeypatch.context() as broken, pytest.raises(InterruptedError):
-        broken.setattr(Folder, "create_text", stop)
+        broken.setattr(Folder, "write_text", stop)
         records.upsert_deliveries(updates)
     assert_same_rows(records.table.read(), versions.merge_updates(originals, updates.where("update_id >= 40")))
 
-    monkeypatch.setattr(incremental, "MAX_SEPARATE_DELIVERIES", 2)
     restarted = incremental.RecordTable(StoredTable(spark, tmp_path))
     restarted.create_if_absent(originals)
     restarted.upsert_deliveries(updates)
     assert_same_rows(restarted.table.read(), versions.merge_updates(originals, updates))
 
 
+def test_forty_deliveries_make_forty_commits(spark, tmp_path):
+    records = incremental.RecordTable(StoredTable(spark, tmp_path))
+    records.create_if_absent(frame(spark, [record(0)]).select("record_id", "modified_datetime"))
+    nights = [update(n, record(n), delivered_at=START + datetime.timedelta(days=n)) for n in range(40)]
+    records.upsert_deliveries(frame(spark, nights, "violation_updates"))
+    assert max(int(commit.stem) for commit in (tmp_path / "_commits").glob("*.json")) == 1 + 40
+    assert column(records.table.read(), "update_id") == list(range(40))
+
+
 @pytest.fixture(scope="module")
 def revised_city(spark):
     """Records, and updates that lower a maximum, empty a cell and a day, and make and unmake a copy."""
@@ -87,24 +95,35 @@ def revised_city(spark):
     return frame(spark, [worst, alone, first_copy, second_copy, *records]), frame(spark, updates, "violation_updates")
 
 
-def test_refreshed_zones_equal_zones_built_afresh(spark, tmp_path, revised_city):
-    outputs = Outputs(spark, tmp_path)
-    store = incremental.ZoneStore(outputs.table("metrics"), outputs.table("ranking"))
+def test_refreshed_zones_equal_zones_built_afresh_despite_a_stop(spark, tmp_path, revised_city, monkeypatch):
+    store = incremental.ZoneStore(Outputs(spark, tmp_path))
     store.rebuild(revised_city[0])
-    afresh = zone_metrics(score_records(versions.merge_updates(*revised_city)))
+    spoil(store.records.by_day.read(["2026-01-03"]).inputFiles())
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(store.metrics, "replace", None)
+        store.refresh(revised_city[1])
     for _ in range(2):
-        store.refresh(*revised_city)
+        store.refresh(revised_city[1])
+    afresh = zone_metrics(score_records(versions.merge_updates(*revised_city)))
     assert_same_rows(store.metrics.read(), afresh)
     assert_same_rows(store.ranking.read(), rank_zones(afresh))
     assert by_key(store.ranking.read(), "cluster_id", "total_violations") == {"9600_55900": 11, "9602_55900": 12}
 
 
-def test_only_touched_days_are_restated(spark, tmp_path, revised_city):
-    days = incremental.ScoredDays(StoredTable(spark, tmp_path))
-    days.rebuild(revised_city[0])
-    untouched = days.table.read([datetime.date(2026, 1, 3)]).inputFiles()
-    for _ in range(2):
-        assert [date.day for date in days.restate(*revised_city)] == [1, 2, 9]
-    assert_same_rows(days.table.read(), score_records(versions.merge_updates(*revised_city)).drop("update_id"))
-    assert untouched and days.table.read([datetime.date(2026, 1, 3)]).inputFiles() == untouched
-    assert len(days.table.folders()) == 3
+def test_night_after_night_only_touched_days_are_read_and_restated(spark, tmp_path, revised_city):
+    records, first_night = revised_city
+    days = incremental.ScoredDays(Outputs(spark, tmp_path))
+    days.rebuild(records)
+    untouched = days.table.read(["2026-01-03"]).inputFiles()
+    spoil(days.records.by_day.read(["2026-01-03"]).inputFiles())
+    assert days.restate(first_night) == ["2026-01-01", "2026-01-02", "2026-01-09"]
+    assert days.restate(first_night) == []
+    assert days.table.read(["2026-01-09"]).isEmpty()
+
+    moved_again = [update(6, record(51, **on_day(4))), update(7, record(52, created_datetime="unreadable"))]
+    second_night = frame(spark, moved_again, "violation_updates")
+    redone = incremental.ScoredDays(Outputs(spark, tmp_path)).restate(second_night)
+    assert redone == ["2026-01-01", "2026-01-02", "2026-01-04", incremental.UNDATED]
+    merged = versions.merge_updates(records, first_night.union(second_night))
+    assert_same_rows(days.table.read(), score_records(merged).drop("update_id"))
+    assert untouched and days.table.read(["2026-01-03"]).inputFiles() == untouched

@@ -1,6 +1,7 @@
 """Every job against its SQL definition, and every job on a city without any records."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -14,9 +15,10 @@ UNDEFINED = [name for name in JOBS if name not in DEFINED]
 
 
 @pytest.fixture(scope="module")
-def cities(spark, sample_city, tmp_path_factory):
+def cities(spark, data_root, sample_city, tmp_path_factory):
     return {
         "sample": sample_city,
+        "odd": str(data_root / "odd"),
         "awkward": write_awkward_city(tmp_path_factory.mktemp("awkward")),
         "empty": write_city(tmp_path_factory.mktemp("empty")),
     }
@@ -35,9 +37,11 @@ def results(spark, cities, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("city", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("city", ["sample", "odd", "awkward", "empty"])
 @pytest.mark.parametrize("job", DEFINED)
 def test_job_matches_its_definition(results, cities, job, city):
+    if city == "odd" and not Path(cities[city]).exists():
+        pytest.skip("TEST_DATA_DIR has no folder of odd tables")
     assert_same_tables(results[job, city].result(), defined_result(cities[city], job))
 
 
@@ -48,5 +52,8 @@ def test_job_finishes_without_records(results, job, city):
     if job == "full_batch_run":
         filled = {row["artifact"]: row["n_rows"] for row in rows if row["n_rows"]}
         assert (len(rows), filled) == (12, {"hour_dow_heatmap": 168, "chronic_offender_report": 1, "run_metadata": 1})
+    elif job == "dashboard_refresh":
+        filled = {(row["artifact"], row["n_items"]) for row in rows if row["n_items"]}
+        assert (len(rows), filled) == (18, {("hour_dow_heatmap", 168), ("metadata", 1)})
     else:
         assert rows == []

@@ -1,18 +1,18 @@
-import json
 import math
 import random
 from collections import defaultdict
 from itertools import combinations_with_replacement, pairwise, permutations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from kerbline.operators import documents, patrols
+from kerbline.operators import documents, patrols, road_patrols
 from kerbline.operators.kernels import cheapest_tours
 from kerbline.plans import patrolling
 from kerbline.settings import STANDARD
-from kerbline.sources.outputs import Outputs
-from tests.support import by_key, defined_result, frame, in_cell, metres_between
+from kerbline.sources.tables import RoadMap
+from tests.support import by_key, defined_result, distances_from, frame, in_cell, metres_between, published_json
 
 ZONES = (
     "cluster_id string, priority_rank long, centroid_lat double, centroid_lon double, dominant_police_station string,"
@@ -92,28 +92,72 @@ def test_the_published_routes_are_the_returned_plan(spark, sample_city, tmp_path
     stops = sorted(patrolling.patrol_routes(spark, sample_city, tmp_path).collect(), key=lambda row: row.priority_rank)
     assert [stop.priority_rank for stop in stops] == list(range(1, 11))
     _, tours = checked_tours(stops)
-    (text,) = Outputs(spark, tmp_path).table("patrol_routes").read().first()
-    published = [[stop["cluster_id"] for stop in route] for route in json.loads(text)]
+    (routes,) = published_json(tmp_path, "patrol_routes")
+    published = [[stop["cluster_id"] for stop in route] for route in routes]
     assert published == [[stops[at].cluster_id for at in [0, *tour]] for tour in tours]
 
 
-def test_every_station_with_enough_stops_gets_a_plan_that_its_summary_describes(spark, sample_city):
+def test_every_station_with_enough_stops_gets_a_plan_that_its_summary_describes(spark, sample_city, tmp_path):
     targets, planned = defaultdict(set), defaultdict(list)
     for stop in defined_result(sample_city, "station_patrol_stops").to_pylist():
         targets[stop["police_station"]].add(stop["cluster_id"])
-    for stop in patrolling.station_patrol_routes(spark, sample_city).orderBy("priority_rank").collect():
+    for stop in patrolling.station_patrol_routes(spark, sample_city, tmp_path).orderBy("priority_rank").collect():
         planned[stop.police_station].append(stop)
     visited = {station: {stop.cluster_id for stop in stops} for station, stops in planned.items()}
     assert visited and visited == {station: cells for station, cells in targets.items() if len(cells) >= 5}
 
+    published = {row["police_station"]: row["routes"] for row in published_json(tmp_path, "station_patrol_routes")}
+    assert published.keys() == planned.keys()
     expected = []
     for station, stops in planned.items():
         legs, tours = checked_tours(stops)
+        listed = [[(stop["cluster_id"], stop["location"]) for stop in route] for route in published[station]]
+        assert listed == [[(stops[at].cluster_id, stops[at].location) for at in [0, *tour]] for tour in tours]
         for vehicle, (tour, metres) in enumerate(zip(tours, tour_lengths(legs, tours))):
             expected.append((station, vehicle, stops[0].cluster_id, len(stops), len(tour) + 1, metres))
     assert sorted(patrolling.patrol_route_summary(spark, sample_city).collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("edge_m, plan_cost", [(1_000.0, 505_000), (30_000.0, None)])
+def test_a_one_way_ring_road_is_driven_in_its_own_order(spark, edge_m, plan_cost):
+    # Node 9 is the nearest to the depot, but no road leads back from it.
+    nodes = [(row, *in_cell(row, 0.1).values()) for row in range(5)] + [(9, *in_cell(0).values())]
+    edges = [(a, b, edge_m) for a, b in [*pairwise([0, 3, 1, 4, 2, 0]), (0, 9)]]
+    road_map = RoadMap(frame(spark, nodes, "road_nodes"), frame(spark, edges, "road_edges"))
+    stops = road_patrols.plan_road_patrols(zones_at(spark, city=[(row, 0) for row in range(5)]), road_map).collect()
+    assert [stop.node_id for stop in stops] == list(range(5))
+    assert [stop.stop_seq for stop in stops] == ([0, 2, 4, 1, 3] if plan_cost else [None] * 5)
+    assert {(stop.plan_cost, stop.straight_cost) for stop in stops} == {(plan_cost, 121_200)}
+    assert stops[0].straight_driven_cost >= 101 * 2 * 5 * edge_m
+
+
+def test_without_roads_there_is_only_the_straight_plan(spark):
+    no_map = RoadMap(frame(spark, [], "road_nodes"), frame(spark, [], "road_edges"))
+    plan = road_patrols.plan_road_patrols(zones_at(spark, city=[(row, 0) for row in range(5)]), no_map)
+    assert plan.select("node_id", "plan_cost", "straight_cost").collect() == [(None, None, 121_200)] * 5
+
+
+def test_road_tours_are_as_long_as_a_plain_search_finds_them(spark, sample_city, tmp_path):
+    stops = patrolling.road_patrol_routes(spark, sample_city, tmp_path).collect()
+    nodes = set(pq.read_table(f"{sample_city}/road_nodes.parquet")["node_id"].to_pylist())
+    edges = zip(*pq.read_table(f"{sample_city}/road_edges.parquet").to_pydict().values())
+    usable = [(a, b, metres) for a, b, metres in edges if metres is not None and metres >= 0 and {a, b} <= nodes]
+    reached = [distances_from(stop.node_id, usable) for stop in stops]
+    legs = [[metres[stop.node_id] for stop in stops] for metres in reached]
+
+    def tours_of(vehicle: str, stop_seq: str) -> list[list[int]]:
+        in_order = sorted(range(len(stops)), key=lambda at: stops[at][stop_seq])
+        return [[at for at in in_order if stops[at][vehicle] == car] for car in range(3)]
+
+    tours, straight = tours_of("vehicle", "stop_seq"), tours_of("straight_vehicle", "straight_stop_seq")
+    assert [stop.tour_m for stop in stops[1:]] == pytest.approx([tour_lengths(legs, tours)[s.vehicle] for s in stops[1:]])
+    assert stops[0].plan_cost == pytest.approx(cost_of(legs, tours))
+    assert stops[0].plan_cost <= stops[0].straight_driven_cost == pytest.approx(cost_of(legs, straight, math.inf))
+    (routes,) = published_json(tmp_path, "road_patrol_routes")
+    listed = [[stop["cluster_id"] for stop in route] for route in routes]
+    assert listed == [[stops[at].cluster_id for at in [0, *tour]] for tour in tours]
+
+
 def test_deterrence_rounds_exact_halves_up(spark):
     scenarios = patrols.deterrence_scenarios(zones_at(spark, north=[(0, 0), (1, 0)]), rates=[50])
     found = by_key(scenarios, "area", "scope", "n_zones", "base_cis", "cis_reduction")

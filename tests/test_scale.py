@@ -6,11 +6,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.default_weights import OFFENCE_SEVERITIES
 from kerbline.operators import ordering, skew
 from kerbline.plans.catalog import JOBS
+from kerbline.plans.run import WithScores
 from kerbline.sources import tables
 from kerbline.sources.scratch import materialize
-from tests.support import assert_same_rows, by_key, frame
+from tests.cities import awkward_records, write_city
+from tests.support import assert_same_rows, assert_same_tables, by_key, defined_result, frame, record
 
 
 def plan_of(rows, capsys) -> str:
@@ -39,10 +42,26 @@ def test_rows_of_hot_keys_are_joined_where_they_lie(spark, many_partitions, monk
     assert len({task for key, task in placed if key is None}) == 6
 
 
-def test_weight_lookups_beyond_their_bound_are_refused(spark, sample_city, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_WEIGHT_ROWS", 10)
-    with pytest.raises(ValueError, match="more than 10 rows"):
-        tables.with_weight_tables(spark, sample_city)
+def test_a_lookup_of_20000_rows_is_joined_and_scores_as_a_small_one_does(spark, tmp_path):
+    severities = [*OFFENCE_SEVERITIES.items(), *((f"OFFENCE {n}", 1 + n % 5) for n in range(20_000))]
+    records = [*awkward_records(random.Random(3), 400), record(10**9, violation_type='["OFFENCE 19999"]')]
+    city = write_city(tmp_path, violations=records, offence_severities=severities)
+    assert tables.with_weight_tables(spark, city).weights.tables
+    for job in ("score_violations", "stream_score_violations"):
+        assert_same_tables(JOBS[job](spark, city).toArrow(), defined_result(city, job))
+
+
+def test_jobs_that_are_given_the_scored_table_read_no_raw_records(spark, data_root, tmp_path, capsys):
+    city = str(data_root / "sf0.001")
+    JOBS["score_violations"](spark, city, str(tmp_path))
+    for job in ("zone_ranking", "zone_hour_panel", "zone_day_part_profile"):
+        result = JOBS[job](spark, WithScores(city, f"{tmp_path}/scored_records.parquet"))
+        assert not re.search(r"violations\.parquet|hashpartitioning\(created_at", plan_of(result, capsys))
+        assert_same_tables(result.toArrow(), defined_result(city, job))
+
+
+def test_cleaning_removes_copies_once_and_returns_from_that_table(spark, sample_city, capsys):
+    assert not re.search(r"violations\.parquet|Exchange", plan_of(JOBS["clean_violations"](spark, sample_city), capsys))
 
 
 def test_the_ranking_prunes_pushes_down_and_thins_copies_before_the_shuffle(spark, sample_city, capsys):

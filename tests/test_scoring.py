@@ -82,7 +82,8 @@ def test_own_weights_may_be_finer_and_hold_quotes(spark):
     weights = Weights(severities={"DOCTOR'S BAY": 3, "A\\B": 1}, footprints={"CAR": 1.2344}, traffic_from_hour={0: 1})
     texts = ["[\"DOCTOR'S BAY\"]", "['DOCTOR'S BAY']", r'["A\\B"]', r'["A\B"]']
     records = frame(spark, [record(number, violation_type=text) for number, text in enumerate(texts)])
-    assert by_key(scoring.score_records(records, Settings(weights=weights)), "record_id", "cis") == {0: 3.703, 2: 1.234}
+    scores = by_key(scoring.score_records(records, Settings(weights=weights)), "record_id", "cis")
+    assert scores == {0: 3.703, 2: 1.234, 3: 1.234}
 
 
 def test_records_without_labels_can_be_filtered_out(spark):
@@ -104,7 +105,7 @@ def test_a_dropped_record_gets_the_first_reason_that_applies(spark):
 
 def test_the_funnel_counts_each_loss_once(spark):
     records = frame(spark, FATES)
-    funnel = audit.cleaning_funnel(audit.stage_counts(records, audit.screen_records(records)))
+    funnel = audit.cleaning_funnel(audit.stage_counts(audit.screen_records(records)))
     assert [tuple(row[2:]) for row in funnel.collect()] == [(8, 0), (7, 1), (5, 2), (4, 1), (3, 1), (2, 1), (1, 1)]
 
 

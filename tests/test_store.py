@@ -1,14 +1,13 @@
-import json
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbline.sources import scratch, store
-from kerbline.sources.outputs import Outputs
+from kerbline.sources.files import Folder
+from kerbline.sources.outputs import STAGED, SUPERSEDED, Outputs
 from kerbline.sources.store import StoredTable
-from tests.support import by_key, column, frame
+from tests.support import by_key, column, frame, published_json
 
 DAYS = "n long, day string"
 
@@ -27,9 +26,10 @@ def test_files_of_a_killed_writer_are_never_read(spark, tmp_path):
     table.replace(spark.range(2))
     spark.range(9).write.parquet(str(tmp_path / "v2-abc123"))
     (tmp_path / "_commits" / "v2-abc123.draft").write_text("{")
-    table.append(spark.range(2, 3))
-    assert column(table.read(), "id") == [0, 1, 2]
+    assert column(table.read(), "id") == [0, 1]
     assert table.superseded_folders() == [str(tmp_path / "v2-abc123")]
+    table.replace(spark.range(3))
+    assert column(table.read(), "id") == [0, 1, 2]
 
 
 def test_only_the_named_partitions_are_replaced(spark, tmp_path):
@@ -65,9 +65,33 @@ def test_records_are_written_in_order_with_explicit_nulls(spark, tmp_path, many_
     outputs = Outputs(spark, tmp_path)
     outputs.write_records("report", frame(spark, [(999, "earlier run")], DAYS), "n")
     outputs.write_records("report", frame(spark, rows[::-1], DAYS), "n")
-    (folder,) = outputs.table("report").folders()
-    lines = [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text("utf-8").splitlines()]
-    assert list(map(json.loads, lines)) == rows
+    assert published_json(tmp_path, "report") == rows
+
+
+def test_a_path_holds_just_the_last_complete_result_and_earlier_ones_are_kept_aside(spark, tmp_path, monkeypatch):
+    outputs, move = Outputs(spark, tmp_path), Folder.move
+    for n in (5, 3):
+        outputs.write_records("report", spark.range(n), "id")
+        outputs.write_document("summary", spark.range(1).select(F.array(F.lit(n))))
+
+    def killed_in_mid_write(path: str) -> None:
+        spark.range(9).write.json(path)
+        raise KeyboardInterrupt
+
+    def stopped_before_the_rename(folder, name, new_name):
+        if name.startswith(STAGED):
+            raise KeyboardInterrupt
+        move(folder, name, new_name)
+
+    with pytest.raises(KeyboardInterrupt):
+        outputs.publish("report.json", killed_in_mid_write)
+    monkeypatch.setattr(Folder, "move", stopped_before_the_rename)
+    with pytest.raises(KeyboardInterrupt):
+        outputs.write_records("report", spark.range(7), "id")
+
+    assert column(spark.read.json(str(tmp_path / "report.json")), "id") == [0, 1, 2]
+    assert published_json(tmp_path, "summary") == [[3]]
+    assert len(list((tmp_path / SUPERSEDED).glob("[rs]*"))) == 2
 
 
 def test_scratch_tables_go_to_the_shared_folder_of_the_session(spark):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from kerbline.llm.corpus import keep_rows, row_key, whole_text
+from kerbline.llm.corpus import keep_rows, row_key, sift, whole_text
 from kerbline.llm.jaccard_tiles import compare_tiles
 from kerbline.llm.shingles import Threshold, shingle_set
 from kerbline.llm.tasks import SLICE_BYTES, Batches, in_slices
@@ -178,8 +178,9 @@ def _tile_pairs(sets: DataFrame, blocks: DataFrame, texts: DataFrame, tile_sets:
     tiled = join_lookup(members, materialize(tiling.where("n_sets > 1")), ["component", "band"], "n_sets")
     tiled = materialize(tiled.withColumn("tile", F.pmod(F.xxhash64("row_key"), "n_tiles")))
 
-    wanted = texts.select("row_key", "text").join(tiled, "row_key", "left_semi").dropDuplicates(["row_key"])
-    paired = tiled.join(wanted, "row_key").withColumn("other", F.explode(F.expr("sequence(0, n_tiles - 1)")))
+    wanted, _ = sift(texts.select("row_key", "text"), tiled)
+    with_texts = tiled.join(wanted.dropDuplicates(["row_key"]), "row_key")
+    paired = with_texts.withColumn("other", F.explode(F.expr("sequence(0, n_tiles - 1)")))
     paired = paired.withColumns({"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")})
     pair = ("component", "band", "low_tile", "high_tile")
     return paired.select(*pair, "set_id", "n_shingles", "copies", "tile", "at_home", "text").groupBy(*pair)

@@ -100,7 +100,10 @@ class DatedRecords:
         dated = self._dated(versions.as_versions(records))
         run_together(
             records.sparkSession,
-            [lambda: self.by_day.replace(dated, partition_by="day"), lambda: self.index.create(dated.select(*_INDEXED))],
+            [
+                lambda: self.by_day.replace(dated, partition_by="day"),
+                lambda: self.index.create(dated.select(*_INDEXED)),
+            ],
         )
 
     @contextmanager
@@ -163,7 +166,8 @@ class ZoneStore:
                 self._store(self.metrics.read().join(touched, cell, "left_anti").unionByName(measured))
 
     def _score(self, records: DataFrame) -> DataFrame:
-        return score_records(records, self.settings).select(*CELL, "date", "cis_milli", "vehicle_number", _cell_bucket())
+        scored = score_records(records, self.settings)
+        return scored.select(*CELL, "date", "cis_milli", "vehicle_number", _cell_bucket())
 
     def _store(self, metrics: DataFrame) -> None:
         self.metrics.replace(metrics)

@@ -89,11 +89,12 @@ def patrol_effect(
         F.date_from_unix_date("day").alias("start_date"),
         *(as_cis(name).alias(f"{name}_cis") for name in periods),
         *(
-            as_cis(F.expr(f"aggregate(controls.{name}, 0L, (total, each) -> total + each)")).alias(f"control_{name}_cis")
+            as_cis(F.expr(f"aggregate(controls.{name}, 0L, (sum, each) -> sum + each)")).alias(f"control_{name}_cis")
             for name in periods
         ),
     )
-    effects = materialize(compared.selectExpr("*", "try_divide(before_cis * control_after_cis, control_before_cis) AS expected_cis"))
+    expected = "try_divide(before_cis * control_after_cis, control_before_cis) AS expected_cis"
+    effects = materialize(compared.selectExpr("*", expected))
     city = effects.where("expected_cis IS NOT NULL").agg(_fall_pct("sum(after_cis)", "sum(expected_cis)"))
     return effects.withColumns(
         {"deterrence_pct": _fall_pct("after_cis", "expected_cis"), "city_deterrence_pct": city.scalar()}

@@ -30,9 +30,11 @@ def drivable_components(road_map: RoadMap) -> DataFrame:
     edges = materialize(drivable_edges(road_map).select("src", "dst", "z").distinct())
     streets = edges.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
     two_way = streets.agg(F.expr("min(z) AS z"), F.expr("count(*) AS ways")).where("ways = 2")
-    joined = materialize(with_component(road_map.nodes, "node_id", two_way, ["z"]).withColumnRenamed("component", "node"))
+    joined = materialize(with_component(road_map.nodes, "node_id", two_way, near=["z"]))
+    joined = joined.withColumnRenamed("component", "node")
     for end in ("src", "dst"):
-        edges = edges.join(joined.selectExpr(f"node_id AS {end}", "node"), end).withColumn(end, F.col("node")).drop("node")
+        ends = joined.selectExpr(f"node_id AS {end}", "node")
+        edges = edges.join(ends, end).drop(end).withColumnRenamed("node", end)
     circuits = strong_components(materialize(edges.where("src != dst").select("src", "dst").distinct()))
     labelled = joined.join(circuits, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return _named(labelled.drop("node"))

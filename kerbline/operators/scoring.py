@@ -46,7 +46,8 @@ def _look_up_weights(labelled: DataFrame, weights: Weights) -> DataFrame:
     # If a job reads no labels, Spark moves their parsing into this fallback, which most records never reach.
     fallback = impact.max_severity("labels", weights)
     severity = F.coalesce(impact.single_label_severity("violation_type", weights), fallback)
-    return labelled.withColumns({"severity": severity, "vehicle_weight": impact.vehicle_weight("vehicle_type", weights)})
+    footprint = impact.vehicle_weight("vehicle_type", weights)
+    return labelled.withColumns({"severity": severity, "vehicle_weight": footprint})
 
 
 def _join_weights(labelled: DataFrame, weights: Weights) -> DataFrame:

@@ -19,18 +19,23 @@ class Items(NamedTuple):
 
 
 RECORDS = Items("struct<total_cis double>", "array(item.total_cis)")
-MATRIX_VALUES = Items("map<string, map<string, double>>", "flatten(transform(map_values(item), row -> map_values(row)))")
-TOP_OFFENDERS = Items("struct<top_chronic_offenders array<struct<total_cis double>>>", "item.top_chronic_offenders.total_cis")
+MATRIX_VALUES = Items(
+    "map<string, map<string, double>>", "flatten(transform(map_values(item), row -> map_values(row)))"
+)
+TOP_OFFENDERS = Items(
+    "struct<top_chronic_offenders array<struct<total_cis double>>>", "item.top_chronic_offenders.total_cis"
+)
 LISTED_STOPS = Items("array<array<struct<cluster_id string, total_cis double>>>", "flatten(item).total_cis")
 DISTINCT_STOPS = LISTED_STOPS._replace(impacts="array_distinct(flatten(item)).total_cis")
 
 
 def count_items(outputs: Outputs, artifacts: Mapping[str, Items]) -> DataFrame:
     """One row per `artifact`, read from its path: its `n_items` and their `total_cis`, null if none has one."""
+    exact_total = "double(sum(CAST(cis AS DECIMAL(24, 3))))"
     summaries = (
         outputs.read_json(name, items.data_type)
         .selectExpr(f"explode({items.impacts}) AS cis")
-        .selectExpr(f"'{name}' AS artifact", "count(*) AS n_items", "double(sum(CAST(cis AS DECIMAL(24, 3)))) AS total_cis")
+        .selectExpr(f"'{name}' AS artifact", "count(*) AS n_items", f"{exact_total} AS total_cis")
         for name, items in artifacts.items()
     )
     return reduce(DataFrame.union, summaries)

@@ -13,7 +13,9 @@ from kerbline.sources.scratch import materialize
 _PLAN_COLUMNS = ("cluster_id", "vehicle", "stop_seq", "priority_rank", "lat", "lon", "epi", "location", "plan_cost")
 
 
-def publish_city_routes(zones: DataFrame, outputs: Outputs, settings: Settings, name: str = "patrol_routes") -> DataFrame:
+def publish_city_routes(
+    zones: DataFrame, outputs: Outputs, settings: Settings, name: str = "patrol_routes"
+) -> DataFrame:
     """Plan the city's tours over ranked zones that have a `sample_location`, write them, and return the plan."""
     plan = materialize(patrols.plan_patrols(patrols.patrol_stops(zones, settings.patrol), settings.patrol))
     outputs.write_document(name, documents.routes_document(plan, settings))

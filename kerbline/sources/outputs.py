@@ -82,4 +82,5 @@ class Outputs:
 
     def read_json(self, name: str, data_type: str) -> DataFrame:
         """The records or the document at `<name>.json`, one `item` per row, with the parts that `data_type` names."""
-        return self.spark.read.text(self.files.path_of(f"{name}.json")).select(F.from_json("value", data_type).alias("item"))
+        lines = self.spark.read.text(self.files.path_of(f"{name}.json"))
+        return lines.select(F.from_json("value", data_type).alias("item"))

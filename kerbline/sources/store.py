@@ -100,7 +100,8 @@ class StoredTable:
         except Exception:
             self._folder.discard(version)
             raise
-        state = {"number": number, "parts": kept | written, "properties": properties | {"schema": rows.schema.jsonValue()}}
+        properties = properties | {"schema": rows.schema.jsonValue()}
+        state = {"number": number, "parts": kept | written, "properties": properties}
         self._folder.write_text(f"{_COMMITS}/{version}.draft", json.dumps(state))
         self._folder.move(f"{_COMMITS}/{version}.draft", _commit_name(state))
         self._own_versions.add(version)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,9 +40,8 @@ def raise_chronic_alerts(
         )
         raised = opening.join(before, "vehicle_number").where(f"n_before + nth = {min_records}")
         cis_at_alert = as_cis(F.expr("cis_milli_before + cis_milli")).alias("cis_at_alert")
-        batch.append_once(
-            outputs, CHRONIC_ALERTS, raised.select("vehicle_number", "record_id", "created_at", "cluster_id", cis_at_alert)
-        )
+        alerts = raised.select("vehicle_number", "record_id", "created_at", "cluster_id", cis_at_alert)
+        batch.append_once(outputs, CHRONIC_ALERTS, alerts)
 
     stream = bookings.unionByName(totals, allowMissingColumns=True)
     return for_each_batch(stream, alert, outputs.checkpoint(CHRONIC_ALERTS), every)

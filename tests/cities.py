@@ -128,7 +128,8 @@ def _road_map(chance: random.Random) -> tuple[list, list]:
 def _patrol_visits(chance: random.Random) -> list[tuple]:
     """Stays that begin and end when records are made, overlap, run backwards, last for years or lack a value."""
     cells = [f"{9600 + row}_{55900 + column}" for row in range(0, 8, 2) for column in (0, 2, 4)]
-    first_days = {cell: chance.choice([-5, 27, 28, 30, 35, 41, 42]) for cell in [*cells, None, "9601_55900 ", "the mill"]}
+    cells += [None, "9601_55900 ", "the mill"]
+    first_days = {cell: chance.choice([-5, 27, 28, 30, 35, 41, 42]) for cell in cells}
     visits = []
     for number in range(400):
         cell = chance.choice(list(first_days))

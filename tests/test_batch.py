@@ -123,9 +123,11 @@ def test_the_command_line_lists_and_runs_jobs(spark, city, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
     cli.main(["run", "score_violations", "--data", city, "--out", str(tmp_path)])
     for name in ("hourly_profile", "daily_trend"):
-        cli.main(["run", name, "--data", city, "--scored", f"{tmp_path}/scored_records.parquet", "--out", str(tmp_path)])
+        scored = f"{tmp_path}/scored_records.parquet"
+        cli.main(["run", name, "--data", city, "--scored", scored, "--out", str(tmp_path)])
         assert "total_cis" in capsys.readouterr().out
-    assert_same_tables(Outputs(spark, tmp_path).read_table("hourly_profile").toArrow(), defined_result(city, "hourly_profile"))
+    profile = Outputs(spark, tmp_path).read_table("hourly_profile")
+    assert_same_tables(profile.toArrow(), defined_result(city, "hourly_profile"))
     assert published_json(tmp_path, "daily_trend") == defined_result(city, "daily_trend").sort_by("date").to_pylist()
 
 

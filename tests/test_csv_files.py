@@ -82,7 +82,7 @@ def small_splits(spark):
 
 def test_one_large_file_is_parsed_by_several_tasks(spark, tmp_path, small_splits):
     (tmp_path / "a.csv").write_text("\n".join([HEADER, *(as_line(record(number)) for number in range(900))]))
-    records = csv_files.read_violations_csv(spark, str(tmp_path / "a.csv")).selectExpr("*", "spark_partition_id() AS task")
+    records = csv_files.read_violations_csv(spark, f"{tmp_path}/a.csv").selectExpr("*", "spark_partition_id() AS task")
     tasks = by_key(records, "record_id", "task")
     assert sorted(tasks) == list(range(900)) and len(set(tasks.values())) > 5
 

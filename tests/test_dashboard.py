@@ -29,4 +29,5 @@ def test_the_second_edition_replaces_the_first_at_the_same_paths(spark, data_roo
 
     assert published_json(out, "daily_trend") == defined_result(corrected, "daily_trend").sort_by("date").to_pylist()
     assert [published_json(out, "metadata")[0]["data_summary"]] == defined_result(corrected, "run_metadata").to_pylist()
-    assert pq.read_table(out / "scored_records.parquet").num_rows == defined_result(corrected, "score_violations").num_rows
+    stored = pq.read_table(out / "scored_records.parquet")
+    assert stored.num_rows == defined_result(corrected, "score_violations").num_rows

@@ -35,9 +35,11 @@ def test_overlapping_visits_count_once_and_only_within_the_dates_of_the_records(
 
 
 def test_a_patrolled_zone_is_held_against_the_unpatrolled_ones_that_were_closest_before(spark):
-    impacts = {"P": (10, 3), "early": (10, 99), "c1": (8, 4), "c2": (12, 99), "c3": (8, 99), "c4": (10, 5), "c5": (1, 99)}
+    controls = {"c1": (8, 4), "c2": (12, 99), "c3": (8, 99), "c4": (10, 5), "c5": (1, 99)}
+    impacts = {"P": (10, 3), "early": (10, 99), **controls}
     booked = [(cell, at(day), cis) for cell, pair in impacts.items() for day, cis in zip((8, 12), pair)]
     stays = [("P", at(10, 23), at(11)), ("P", at(9), at(8)), ("P", at(12), at(12)), ("early", at(9), at(9))]
-    (effect,) = run(spark, patrol_log.patrol_effect, [*booked, ("P", at(10), 50)], stays, days=2, n_controls=2).collect()
+    booked.append(("P", at(10), 50))
+    (effect,) = run(spark, patrol_log.patrol_effect, booked, stays, days=2, n_controls=2).collect()
     assert effect[:2] == ("P", datetime.date(2026, 1, 10))
     assert effect[2:] == pytest.approx((10, 3, 18, 9, 5, 40, 40))

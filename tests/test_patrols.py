@@ -150,7 +150,7 @@ def test_road_tours_are_as_long_as_a_plain_search_finds_them(spark, sample_city,
         return [[at for at in in_order if stops[at][vehicle] == car] for car in range(3)]
 
     tours, straight = tours_of("vehicle", "stop_seq"), tours_of("straight_vehicle", "straight_stop_seq")
-    assert [stop.tour_m for stop in stops[1:]] == pytest.approx([tour_lengths(legs, tours)[s.vehicle] for s in stops[1:]])
+    assert all(stop.tour_m == pytest.approx(tour_lengths(legs, tours)[stop.vehicle]) for stop in stops[1:])
     assert stops[0].plan_cost == pytest.approx(cost_of(legs, tours))
     assert stops[0].plan_cost <= stops[0].straight_driven_cost == pytest.approx(cost_of(legs, straight, math.inf))
     (routes,) = published_json(tmp_path, "road_patrol_routes")

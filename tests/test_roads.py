@@ -102,11 +102,13 @@ def test_shortest_distances_are_exact_across_many_blocks(spark, monkeypatch):
 def test_drivable_networks_are_the_sets_of_nodes_that_reach_each_other(spark):
     chance = random.Random(19)
     ring_roads = [(node, node // 5 * 5 + (node + 1) % 5, 1.0) for node in range(40)]
-    edges = ring_roads + [(chance.randrange(70), chance.randrange(72), chance.choice([1.0, 1.0, None])) for _ in range(60)]
+    lanes = [(chance.randrange(70), chance.randrange(72), chance.choice([1.0, 1.0, None])) for _ in range(60)]
+    edges = ring_roads + lanes
     edges += [(b, a, metres) for a, b, metres in edges[-12:]]
     usable = [edge for edge in edges if edge[2] is not None and max(edge[:2]) < 70]
     reached = [distances_from(node, usable) for node in range(70)]
-    road_map = RoadMap(frame(spark, [(n, 13.0, 77.6) for n in range(70)], "road_nodes"), frame(spark, edges, "road_edges"))
+    nodes = [(node, 13.0, 77.6) for node in range(70)]
+    road_map = RoadMap(frame(spark, nodes, "road_nodes"), frame(spark, edges, "road_edges"))
     assert by_key(road_networks.drivable_components(road_map), "node_id", "component_id") == {
         node: min(other for other in reached[node] if node in reached[other]) for node in range(70)
     }

@@ -1,4 +1,4 @@
-"""Gradient-boosted decision trees for two classes, held as arrays so that a task can apply them to many rows at once."""
+"""Gradient-boosted decision trees for two classes, held as arrays so that a task applies them to many rows at once."""
 
 from __future__ import annotations
 

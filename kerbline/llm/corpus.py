@@ -55,7 +55,7 @@ def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One row of `docs`, with all its columns, for each `row_key` that is `kept`. `verdicts` has a row for every row."""
+    """One row of `docs`, with all its columns, for each `row_key` that is `kept`. `verdicts` covers every row."""
     per_key = verdicts.groupBy("row_key").agg(F.count("*").alias("n_rows"), F.bool_or("kept").alias("kept"))
     affected = materialize(per_key.where("n_rows > 1 OR NOT kept"))
     suspects, others = sift(_keyed(docs), affected)

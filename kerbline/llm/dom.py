@@ -161,5 +161,6 @@ class _TreeBuilder(HTMLParser):
     def end_text(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             links, end = min(self.link_chars, len(text)), len(self.nodes) + 1
-            self.nodes.append(Node(self.open[-1].block, "", self.shared_hints, "", text, links, self.inline_tags, 0, end))
+            parent = self.open[-1].block
+            self.nodes.append(Node(parent, "", self.shared_hints, "", text, links, self.inline_tags, end=end))
         self.pieces, self.link_chars, self.inline_tags, self.shared_hints = [], 0, 0, -1

@@ -92,7 +92,8 @@ def _profile(batch: pa.RecordBatch, n_words: int, threshold: Threshold) -> pa.Re
         if len(shingles):
             bands, digest = threshold.bands(len(shingles)), xxh3_128_digest(shingles)
             for band in bands:
-                found.append((row, len(shingles), digest, band, band == bands[-1], *threshold.part_keys(shingles, band)))
+                keys, spare = threshold.part_keys(shingles, band)
+                found.append((row, len(shingles), digest, band, band == bands[-1], keys, spare))
         else:
             found.append((row, 0, None, 0, True, np.empty(0, np.int64), 0))
     rows, sizes, digests, bands, at_home, keys, spare = zip(*found)
@@ -196,7 +197,12 @@ def _per_row(rows: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
         "digest", "copies", "leader", "coalesce(n_links, 0) + copies - 1 AS n_links"
     )
     worded = join_lookup(rows.where("n_shingles > 0"), materialize(results), ["digest"], "copies").selectExpr(
-        "doc_id", "n_shingles", "leader.doc_id AS component_id", "n_links", "row_key = leader.row_key AS kept", "row_key"
+        "doc_id",
+        "n_shingles",
+        "leader.doc_id AS component_id",
+        "n_links",
+        "row_key = leader.row_key AS kept",
+        "row_key",
     )
     wordless = rows.where("n_shingles = 0").selectExpr(
         "doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links", "true AS kept", "row_key"

@@ -73,12 +73,10 @@ def node_features(pages: Sequence[Sequence[Node]]) -> np.ndarray:
     """One row for each node of the pages, in their order. A row does not depend on the other pages."""
     forest = Forest(pages)
     nodes, index, parent = forest.nodes, forest.index, forest.parent
-    own_chars, own_links, inline_tags, controls, hints, group, is_sentence = np.array(
-        [
-            (len(n.text), n.link_chars, n.inline_tags, n.controls, n.hints, _GROUP_OF.get(n.tag, -1), n.text[-1:] in ".!?。")
-            for n in nodes
-        ]
+    own_chars, own_links, inline_tags, controls, hints, group = np.array(
+        [(len(n.text), n.link_chars, n.inline_tags, n.controls, n.hints, _GROUP_OF.get(n.tag, -1)) for n in nodes]
     ).T
+    is_sentence = np.array([node.text[-1:] in ".!?。" for node in nodes])
     is_text = own_chars > 0
     # A block of text takes the tag and the names of the element that it stands in.
     element = np.where(is_text, parent, index)
@@ -96,7 +94,7 @@ def node_features(pages: Sequence[Sequence[Node]]) -> np.ndarray:
         link_density,
         prose / np.maximum(blocks, 1),
         chars / forest.below(inline_tags + 1),
-        forest.below(is_sentence * is_text) / np.maximum(blocks, 1),
+        forest.below(is_sentence & is_text) / np.maximum(blocks, 1),
         n_controls,
         page_share,
         unmarked / (unmarked[forest.root] + 1),
@@ -147,12 +145,13 @@ def _sibling_measures(forest: Forest, chars: np.ndarray, link_density: np.ndarra
     following, previous = np.where(has_next, forest.end, -1), np.full(len(index), -1)
     previous[following[has_next]] = index[has_next]
     looks: dict[tuple, int] = {}
-    look = np.array([looks.setdefault((up, n.tag, n.classes), len(looks)) for up, n in zip(parent.tolist(), forest.nodes)])
+    styles = ((up, node.tag, node.classes) for up, node in zip(parent.tolist(), forest.nodes))
+    look = np.array([looks.setdefault(style, len(looks)) for style in styles])
     earlier = forest.before(np.where(forest.end == index + 1, chars, 0))
     return [
         np.bincount(look)[look],
         np.bincount(look, chars)[look] / (chars[parent] + 1),
         chars / (chars[parent] + 1),
         (earlier - earlier[parent]) / (chars[parent] + 1),
-        *(np.append(measure, -1)[neighbour] for neighbour in (previous, following) for measure in (chars, link_density)),
+        *(np.append(measure, -1)[side] for side in (previous, following) for measure in (chars, link_density)),
     ]

@@ -56,7 +56,8 @@ class _Layout:
         return f'<a href="/">{self.words(1, most)}</a>'
 
     def links(self, most: int = 3) -> str:
-        around, item = self.chance.choice([("<ul>{}</ul>", "<li>{}</li>")] * 2 + [("{}", "{} | "), ("{}", "<div>{}</div>")])
+        styles = [("<ul>{}</ul>", "<li>{}</li>")] * 2 + [("{}", "{} | "), ("{}", "<div>{}</div>")]
+        around, item = self.chance.choice(styles)
         return around.format(self.several(2, 7, lambda: item.format(self.link(most))))
 
     def line(self, inner: str) -> str:
@@ -128,7 +129,9 @@ class _Layout:
     def comments(self, named: bool = False) -> str:
         tag = self.chance.choice(["div", "div", "li", "article" if self.semantic else "div"])
         name = self.sometimes(0.7 * self.telling, lambda: self.name_for("comments"))
-        signature = self.chance.choice(["<div>{}</div>", "<b>{}</b>", '<a href="/">{}</a>', "<p>{}</p>", "<h4>{}</h4>", ""])
+        signature = self.chance.choice(
+            ["<div>{}</div>", "<b>{}</b>", '<a href="/">{}</a>', "<p>{}</p>", "<h4>{}</h4>", ""]
+        )
         reply, most = self.sometimes(0.4, self.link), self.chance.choice([1, 1, 3])
 
         def comment() -> str:
@@ -188,7 +191,8 @@ class _Layout:
     def article(self) -> str:
         tag = self.chance.choice(["h1"] * 5 + ["h2"])
         name = self.sometimes(0.5 * self.telling, lambda: self.name_for("headline"))
-        head = self.sometimes(0.9, lambda: self.box(self.main(self.chance.choice([self.words, self.prose])(1, 16)), name, tag))
+        wording = self.chance.choice([self.words, self.prose])
+        head = self.sometimes(0.9, lambda: self.box(self.main(wording(1, 16)), name, tag))
         head += self.sometimes(0.3 * self.telling, lambda: self.part("credits", self.words(2, 8), named=True))
         head = self.sometimes(0.2, lambda: self.part("header", head)) or head
         body = self.sometimes(0.2, lambda: self.several(2, 4, lambda: self.box(self.passage(4), "x", "section")))

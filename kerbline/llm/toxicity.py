@@ -108,8 +108,8 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training:
             for batch in in_slices(batches, "text"):
                 rates = cue_rates(batch["text"], pa.array(cues))
                 offsets = np.searchsorted(rates.passage, np.arange(len(batch) + 1)).astype(np.int32)
-                described = batch.drop_columns("text").append_column("cue", pa.ListArray.from_arrays(offsets, rates.cue))
-                yield described.append_column("rate", pa.ListArray.from_arrays(offsets, rates.rate))
+                cue, rate = (pa.ListArray.from_arrays(offsets, values) for values in (rates.cue, rates.rate))
+                yield batch.drop_columns("text").append_column("cue", cue).append_column("rate", rate)
 
         schema = "text_hash long, positive boolean, unlabelled boolean, cue array<long>, rate array<double>"
         examples = sample.mapInArrow(describe, schema).toArrow().sort_by("text_hash")
@@ -177,7 +177,8 @@ def _training_sample(docs: DataFrame, confirmed: DataFrame, training: Training,
 
 def _telling_cues(sample: DataFrame, prior: float, training: Training) -> list[str]:
     """The cues that confirmed texts hold far more often than chance would have it, best first."""
-    n_positive, n_unlabelled, n_texts = sample.agg(F.count_if("positive"), F.count_if("unlabelled"), F.count("*")).first()
+    sizes = sample.agg(F.count_if("positive"), F.count_if("unlabelled"), F.count("*"))
+    n_positive, n_unlabelled, n_texts = sizes.first()
     if not n_positive:
         return []
 

@@ -30,7 +30,7 @@ STORY = [
 HEADLINE, PARAGRAPHS = STORY[0], [f"<p>{text}</p>" for text in STORY[1:]]
 BODY = "".join(PARAGRAPHS)
 LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "Sport", "Weather", "Contact"))
-OPINION = "I have taken this boat for twenty years, and in all that time nobody ever asked the passengers about anything."
+OPINION = "I have taken this boat for twenty years, and in all that time nobody ever asked the passengers anything."
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Harbour Post</h1><nav><ul>{LINKS}</ul></nav></header><main><article>

@@ -87,9 +87,11 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
     }
 
 
-@pytest.mark.parametrize("n_words, similarity, tile_sets, crowded_keys", [(3, 0.9, 8, 10**5), (5, 0.8, 1024, 5), (1, 0.5, 16, 50)])
-def test_links_equal_comparing_all_pairs(spark, many_partitions, monkeypatch, n_words, similarity, tile_sets, crowded_keys):
-    monkeypatch.setattr(jaccard_join, "MAX_CROWDED_KEYS", crowded_keys)
+@pytest.mark.parametrize(
+    "n_words, similarity, tile_sets, crowded", [(3, 0.9, 8, 10**5), (5, 0.8, 1024, 5), (1, 0.5, 16, 50)]
+)
+def test_links_equal_comparing_all_pairs(spark, many_partitions, monkeypatch, n_words, similarity, tile_sets, crowded):
+    monkeypatch.setattr(jaccard_join, "MAX_CROWDED_KEYS", crowded)
     rows = drifting_texts(n_words)
     found = find_near_copies(documents(spark, rows), n_words, similarity, tile_sets)
     assert bag(found.drop("kept", "row_key")) == by_comparing_all_pairs(rows, n_words, similarity)

@@ -23,7 +23,8 @@ def words_of(text):
 
 
 def matches(spark, texts, notices=STANDARD_NOTICES):
-    return [row.matches for row in scan_licenses(documents(spark, enumerate(texts)), notices).orderBy("doc_id").collect()]
+    scanned = scan_licenses(documents(spark, enumerate(texts)), notices)
+    return [row.matches for row in scanned.orderBy("doc_id").collect()]
 
 
 def test_every_notice_is_found_at_its_place(spark):
@@ -77,14 +78,15 @@ def test_the_job_counts_the_places_that_a_plain_search_finds(spark, sample_corpu
     def expected(doc_id, text):
         words = words_of(text)
         phrases = [(notice.text.split(), notice.label) for notice in COUNTED_PHRASES]
-        places = [(at, label) for some, label in phrases for at in range(len(words)) if words[at : at + len(some)] == some]
+        places = [(n, label) for some, label in phrases for n in range(len(words)) if words[n : n + len(some)] == some]
         starts, labels = [at for at, _ in places], ",".join(sorted({label for _, label in places}))
         return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
     report = queries.license_report(spark, sample_corpus)
     assert_no_python_in_plan(report)
     rows = report.collect()
-    assert bag(row[:6] for row in rows) == bag(expected(*row) for row in stored_rows(sample_corpus, "documents", "doc_id", "text"))
+    texts = stored_rows(sample_corpus, "documents", "doc_id", "text")
+    assert bag(row[:6] for row in rows) == bag(expected(*row) for row in texts)
     assert all(set(row.base_labels.split(",")) - {""} <= set(row.labels.split(",")) for row in rows)
     assert {"gpl", "all-rights-reserved"} <= {row.labels for row in rows}
     assert all((row.score > 0) == bool(row.labels) for row in rows)

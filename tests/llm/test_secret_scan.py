@@ -41,12 +41,13 @@ def test_incremental_entropy_equals_counting_each_window(run, window, min_bits):
 
     high = [at for at in range(len(run) - window + 1) if entropy(run[at : at + window]) >= min_bits - 1e-9]
     stretches = random_stretches(run, window, min_bits)
-    assert {at for start, end, _ in stretches for at in range(start, end)} == {a + n for a in high for n in range(window)}
+    covered = {at for start, end, _ in stretches for at in range(start, end)}
+    assert covered == {at + step for at in high for step in range(window)}
     for start, end, bits in stretches:
         assert bits == pytest.approx(max(entropy(run[at : at + window]) for at in high if start <= at < end))
 
 
-FRAGMENTS = ["Token", "api_key", "paſſword", "secret", "=", ": ", " ", '"', "AKIA", "A1B2C3D4", "abcdef12", "x", "😀", "."]
+FRAGMENTS = ["Token", "api_key", "paſſword", "secret", "AKIA", "A1B2C3D4", "abcdef12", ": ", *'= "x😀.']
 
 
 @settings(deadline=None, max_examples=500)

@@ -29,7 +29,8 @@ def checked_loads(placed, rows):
     """The bytes of each shard, and the group sizes in order, once the rules that always hold are confirmed."""
     placed = sorted(placed.collect(), key=lambda row: (row.shard, row.slot))
     encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
-    assert bag((r.doc_id, r.size, r.text_crc32) for r in placed) == bag((n, len(t) + 8, zlib.crc32(t)) for n, t in encoded)
+    expected = bag((doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in encoded)
+    assert bag((row.doc_id, row.size, row.text_crc32) for row in placed) == expected
     slots, shards_of_text, loads = defaultdict(list), defaultdict(set), Counter()
     for row in placed:
         slots[row.shard].append(row.slot)

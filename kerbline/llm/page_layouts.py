@@ -150,7 +150,8 @@ class _Layout:
         """Note a block of the main text, and mark some of its words up."""
         self.main_blocks.append(text)
         words = text.split()
-        for place in self.chance.sample(range(len(words)), self.chance.choice([0, 0, 0, 1]) * (len(words) // 8)):
+        marked = round(len(words) * self.chance.choice([0] * 12 + [0.1] * 3 + [0.7]))
+        for place in self.chance.sample(range(len(words)), marked):
             words[place] = self.chance.choice(['<a href="/">{}</a>', "<b>{}</b>", "<em>{}</em>"]).format(words[place])
         return self.chance.choice(["{}"] * 9 + ["<b>{}</b>"]).format(" ".join(words))
 
@@ -188,14 +189,25 @@ class _Layout:
 
         return self.several(1, most, step) + self.sometimes(featured, self.feature)
 
-    def article(self) -> str:
-        tag = self.chance.choice(["h1"] * 5 + ["h2"])
+    def headline(self) -> str:
+        text = self.main(self.chance.choice([self.words, self.prose])(1, 16))
+        text = self.sometimes(0.12, lambda: f'<a href="/">{text}</a>') or text
         name = self.sometimes(0.5 * self.telling, lambda: self.name_for("headline"))
-        wording = self.chance.choice([self.words, self.prose])
-        head = self.sometimes(0.9, lambda: self.box(self.main(wording(1, 16)), name, tag))
+        return self.box(text, name, self.chance.choice(["h1"] * 5 + ["h2"]))
+
+    def sections(self) -> str:
+        tag, most = self.chance.choice(["section", "div"]), self.chance.choice([1, 4, 8])
+
+        def section() -> str:
+            return self.box(self.passage(most), "x", tag) + self.sometimes(0.3, self.interruption)
+
+        return self.several(2, 4, section)
+
+    def article(self) -> str:
+        head = self.sometimes(0.9, self.headline)
         head += self.sometimes(0.3 * self.telling, lambda: self.part("credits", self.words(2, 8), named=True))
         head = self.sometimes(0.2, lambda: self.part("header", head)) or head
-        body = self.sometimes(0.2, lambda: self.several(2, 4, lambda: self.box(self.passage(4), "x", "section")))
+        body = self.sometimes(0.25, self.sections)
         body = self.wrapped(body or self.passage(self.chance.choice([1, 3, 8, 8, 16, 40])))
         tail = self.sometimes(0.2, lambda: self.related(named=True))
         tail += self.sometimes(0.15, lambda: self.comments(named=self.chance.random() < 0.8))

@@ -1,18 +1,16 @@
 """Byte-level BPE: texts to token ids and back.
 
-A split pattern cuts a text into pre-tokens. Within each, the neighbouring pair of lowest rank is merged again
-and again, leftmost first. The parts form a linked list, and the pairs wait in a queue with one bucket per rank
-under a hierarchical bitmap. No merge rescans the pre-token, so one of a million bytes costs about as much per
-byte as a word does.
+A split pattern cuts a text into pre-tokens, and `bpe_merging` turns each into tokens. A task remembers the
+pre-tokens that it has met, and merges only the new ones of each slice of its texts.
 """
 
 from __future__ import annotations
 
 import base64
-import struct
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
-from heapq import heappop, heappush
+from itertools import count, islice
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +19,19 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.llm.bpe_merging import Merger
 from kerbline.llm.corpus import whole_text
-from kerbline.llm.tasks import ArrayFunction, Memo, column_function
+from kerbline.llm.tasks import ArrayFunction, column_function
 
 # Contractions, then letters, digits or signs with the space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The text whose new pre-tokens are merged in one go. More saves time and takes memory.
+MERGED_BYTES = 4 << 20
+
+# A task forgets the pre-tokens that it has met once their packed ids take this many bytes.
+REMEMBERED_BYTES = 5 << 20
+
 
 @dataclass(frozen=True)
 class BpeVocabulary:
@@ -46,71 +51,6 @@ def read_ranks(path: str | Path, pattern: str = SPLIT_PATTERN) -> BpeVocabulary:
     return BpeVocabulary({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
-class RankQueue:
-    """Positions by rank. A bit in a leaf marks a bucket that is in use, and a bit in the root marks such a leaf."""
-
-    def __init__(self, n_ranks: int):
-        self.buckets: list[list[int]] = [[] for _ in range(n_ranks)]
-        self.leaves = [0] * ((n_ranks >> 8) + 1)
-        self.root = 0
-
-    def push(self, rank: int, position: int) -> None:
-        heappush(self.buckets[rank], position)
-        self.leaves[rank >> 8] |= 1 << (rank & 255)
-        self.root |= 1 << (rank >> 8)
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out (rank, position), lowest first, until none is left. Entries may be pushed meanwhile."""
-        buckets, leaves = self.buckets, self.leaves
-        while root := self.root:
-            root_bit = root & -root
-            leaf = root_bit.bit_length() - 1
-            bits = leaves[leaf]
-            leaf_bit = bits & -bits
-            rank = (leaf << 8) + leaf_bit.bit_length() - 1
-            position = heappop(buckets[rank])
-            if not buckets[rank]:
-                leaves[leaf] = bits ^ leaf_bit
-                if bits == leaf_bit:
-                    self.root = root ^ root_bit
-            yield rank, position
-
-
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The token ids of one pre-token. The queue must be empty, and is left so."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    # A part is known by the position of its first byte; `pair_rank` is the rank of it joined to the next part.
-    after, before = list(range(1, size + 1)), list(range(-1, size))
-    pair_rank = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-    for start, rank in enumerate(pair_rank):
-        if rank is not None:
-            push(rank, start)
-
-    for rank, start in queue.drain():
-        if pair_rank[start] != rank:
-            continue
-        absorbed = after[start]
-        end = after[start] = after[absorbed]
-        before[end] = start
-        pair_rank[absorbed] = None
-        pair_rank[start] = rank = rank_of(piece[start : after[end]]) if end < size else None
-        if rank is not None:
-            push(rank, start)
-        if start:
-            previous = before[start]
-            pair_rank[previous] = rank = rank_of(piece[previous:end])
-            if rank is not None:
-                push(rank, previous)
-
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : after[start]]])
-        start = after[start]
-    return ids
-
-
 def encode(docs: DataFrame, vocabulary: BpeVocabulary, packed: bool = False) -> DataFrame:
     """For every row: `doc_id`, `token_ids` and `n_tokens`. There are no special tokens.
 
@@ -118,10 +58,9 @@ def encode(docs: DataFrame, vocabulary: BpeVocabulary, packed: bool = False) ->
     integers. A null or empty text has no tokens, and a long one is encoded whole. Rows are independent, so null
     ids and repeated rows pass through as they are; other columns are ignored, and no rows give no rows.
     """
-    to_ids = column_function(lambda: _encoder(vocabulary, packed), "binary" if packed else "array<int>")
-    encoded = docs.select("doc_id", to_ids(F.make_valid_utf8(whole_text())).alias("token_ids"))
-    n_tokens = F.expr("length(token_ids) div 4") if packed else F.size("token_ids")
-    return encoded.withColumn("n_tokens", n_tokens.cast("long"))
+    merger = Merger(vocabulary.ranks)
+    to_ids = column_function(lambda: _Encoder(merger, vocabulary.pattern, packed), _ids_type(packed), MERGED_BYTES)
+    return _counted(docs.select("doc_id", to_ids(F.make_valid_utf8(whole_text())).alias("token_ids")), packed)
 
 
 def decode(encoded: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
@@ -129,42 +68,70 @@ def decode(encoded: DataFrame, vocabulary: BpeVocabulary) -> DataFrame:
     return encoded.withColumn("decoded", column_function(lambda: _decoder(vocabulary), "binary")(F.col("token_ids")))
 
 
-def _encoder(vocabulary: BpeVocabulary, packed: bool) -> ArrayFunction:
-    ranks, pre_tokens = vocabulary.ranks, regex.compile(vocabulary.pattern).findall
-    queue = RankQueue(max(ranks.values()) + 1)
+def round_trip(docs: DataFrame, vocabulary: BpeVocabulary, packed: bool = False) -> DataFrame:
+    """What `decode` makes of the result of `encode`, worked out in one Python worker per task instead of two."""
+    merger = Merger(vocabulary.ranks)
+
+    def prepare() -> ArrayFunction:
+        to_ids, to_bytes = _Encoder(merger, vocabulary.pattern, packed), _decoder(vocabulary)
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = to_ids(texts)
+            return pa.StructArray.from_arrays([ids, to_bytes(ids)], ["token_ids", "decoded"])
+
+        return there_and_back
+
+    both = column_function(prepare, f"struct<token_ids {_ids_type(packed)}, decoded binary>", MERGED_BYTES)
+    rows = docs.select("doc_id", both(F.make_valid_utf8(whole_text())).alias("both")).select("doc_id", "both.*")
+    return _counted(rows, packed).select("doc_id", "token_ids", "n_tokens", "decoded")
+
+
+def _ids_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
+
+
+def _counted(encoded: DataFrame, packed: bool) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.expr("length(token_ids) div 4" if packed else "bigint(size(token_ids))"))
 
-    def packed_ids(pre_token: str) -> bytes:
-        ids = merge_bytes(pre_token.encode(), ranks, queue)
-        return struct.pack(f"<{len(ids)}I", *ids)
 
-    remembered = Memo(packed_ids).__getitem__
+class _Encoder:
+    def __init__(self, merger: Merger, pattern: str, packed: bool):
+        self.merger, self.pre_tokens, self.packed = merger, regex.compile(pattern).findall, packed
+        self.forget()
 
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        encoded = [b"".join(map(remembered, pre_tokens(text, concurrent=False))) for text in texts.to_pylist()]
-        return pa.array(encoded, pa.binary()) if packed else _unpack(encoded)
+    def forget(self) -> None:
+        self.numbers, self.packed_ids = defaultdict(count().__next__), pa.array([], pa.binary())
 
-    return encode_texts
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        if self.packed_ids.nbytes > REMEMBERED_BYTES:
+            self.forget()
+        split = (self.pre_tokens(text, concurrent=False) for text in texts.to_pylist())
+        numbered = pa.array([np.fromiter(map(self.numbers.__getitem__, some), np.int32) for some in split])
+        new = [pre_token.encode() for pre_token in islice(self.numbers, len(self.packed_ids), None)]
+        self.packed_ids = pa.concat_arrays([self.packed_ids, self.merger.packed_ids(new)])
+        encoded = _joined(self.packed_ids, numbered)
+        return encoded if self.packed else _unpacked(encoded)
 
 
 def _decoder(vocabulary: BpeVocabulary) -> ArrayFunction:
     by_id = {rank: token for token, rank in vocabulary.ranks.items()}
     tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+    return lambda ids: _joined(tokens, ids if pa.types.is_list(ids.type) else _unpacked(ids))
 
-    def decode_ids(ids: pa.Array) -> pa.Array:
-        if not pa.types.is_list(ids.type):
-            ids = _unpack([packed or b"" for packed in ids.to_pylist()])
-        pieces = tokens.take(ids.flatten())
-        if pieces.null_count:
-            raise ValueError("a token id is not in the vocabulary")
-        # The pieces already lie end to end, so only the offsets at which rows start need picking out.
-        _, offsets, content = pieces.buffers()
-        first_pieces = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy())])
-        row_offsets = np.frombuffer(offsets, np.int32)[first_pieces]
-        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(row_offsets), content])
 
-    return decode_ids
+def _joined(entries: pa.BinaryArray, rows: pa.ListArray) -> pa.BinaryArray:
+    """For each row, the bytes of the entries that it lists, one after another."""
+    pieces = entries.take(rows.flatten())
+    if pieces.null_count:
+        raise ValueError("a token id is not in the vocabulary")
+    # The pieces already lie end to end, so only the offsets at which rows start need picking out.
+    _, offsets, content = pieces.buffers()
+    first_pieces = np.concatenate([[0], np.cumsum(rows.value_lengths().fill_null(0).to_numpy())])
+    row_offsets = np.frombuffer(offsets, np.int32)[first_pieces]
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(row_offsets), content])
 
 
-def _unpack(rows: list[bytes]) -> pa.ListArray:
-    offsets = np.cumsum([0, *(len(packed) // 4 for packed in rows)], dtype=np.int32)
+def _unpacked(packed: pa.BinaryArray) -> pa.ListArray:
+    rows = packed.fill_null(b"").to_pylist()
+    offsets = np.cumsum([0, *(len(ids) // 4 for ids in rows)], dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), "<i4"))

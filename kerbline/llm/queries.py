@@ -28,8 +28,7 @@ HELD_OUT = "crc32(cast(cast(doc_id AS string) AS binary)) % 3 <=> 1"
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again, with digests by which to audit the ids and the decoded bytes."""
     vocabulary = bpe.read_ranks(tokenizer_file(BPE_RANKS, tokenizer_dir))
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary, packed=True)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    return bpe.round_trip(read_corpus_table(spark, data_dir, "documents"), vocabulary, packed=True).selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 

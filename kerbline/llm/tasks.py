@@ -37,14 +37,17 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return begins.nonzero()[0]
 
 
-def column_function(prepare: Callable[[], ArrayFunction], data_type: str) -> Callable[[Column], Column]:
+def column_function(
+    prepare: Callable[[], ArrayFunction], data_type: str, slice_size: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
     """A column expression from a function on Arrow arrays, which `prepare` sets up once in each task."""
 
     def by_slice(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for array in arrays:
-            for bounds in slice_bounds(array):
+            for bounds in slice_bounds(array, slice_size):
                 yield function(array[bounds])
+                pa.default_memory_pool().release_unused()
 
     # The mark keeps the planner from copying the call into every expression that uses its result.
     return F.arrow_udf(by_slice, data_type).asNondeterministic()

@@ -2,6 +2,7 @@ import hashlib
 import random
 import struct
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from kerbline.llm import bpe, queries
+from kerbline.llm.bpe_merging import Merger, RankQueue
 from kerbline.llm.corpus import tokenizer_file
 from tests.llm.support import ODD_ROWS, bag, documents, stored_rows, with_clashing_columns
 from tests.support import frame
@@ -37,35 +39,35 @@ def merge_by_rescanning(piece, ranks):
 
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 1999), st.integers(0, 50))))
-def test_the_queue_gives_entries_by_rank_and_then_position(entries):
-    queue = bpe.RankQueue(2000)
-    for entry in entries:
-        queue.push(*entry)
-    assert list(queue.drain()) == sorted(entries)
+def test_the_queue_gives_its_buckets_by_rank(entries):
+    queue = RankQueue(2000)
+    queue.push(*np.array(entries, np.int64).reshape(-1, 2).T)
+    assert [(rank, position) for rank, positions in queue.drain() for position in positions] == sorted(entries)
     assert not queue.root and not any(queue.leaves)
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=1, max_size=40))
-def test_merging_equals_rescanning_even_if_a_token_ranks_before_its_parts(tokens, piece):
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", max_size=40), max_size=4))
+def test_merging_equals_rescanning_even_if_a_token_ranks_before_its_parts(tokens, pieces):
     ranks = SINGLE_BYTES | {token.encode(): 256 + 100 * number for number, token in enumerate(tokens)}
-    queue = bpe.RankQueue(max(ranks.values()) + 1)
-    assert bpe.merge_bytes(piece.encode(), ranks, queue) == merge_by_rescanning(piece.encode(), ranks)
+    merged = Merger(ranks).packed_ids([piece.encode() for piece in pieces]).to_pylist()
+    expected = [merge_by_rescanning(piece.encode(), ranks) for piece in pieces]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in merged] == expected
 
 
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_and_huge_pre_tokens_match_the_library_and_decode_again(spark, vocabulary, library_ids, packed):
     unbroken = "".join(random.Random(1).choices("etaoinshr", k=150_000))
     rows = [*ODD_ROWS, (1, unbroken), (2, "a" * 100_001), (3, " " * 5000 + "x\n\n"), (4, "It's <|endoftext|> 12345'LL")]
-    encoded = bpe.encode(with_clashing_columns(documents(spark, rows)), vocabulary, packed)
+    docs = with_clashing_columns(documents(spark, rows))
+    expected = bag((n, tuple(library_ids(text)), len(library_ids(text)), (text or "").encode()) for n, text in rows)
 
-    def stored(ids):
-        return struct.pack(f"<{len(ids)}I", *ids) if packed else tuple(ids)
+    def listed(ids):
+        return tuple(np.frombuffer(ids, "<u4").tolist() if packed else ids)
 
-    result = bpe.decode(encoded, vocabulary).collect()
-    assert bag((r.doc_id, (bytes if packed else tuple)(r.token_ids), r.n_tokens, bytes(r.decoded)) for r in result) == bag(
-        (doc_id, stored(library_ids(text)), len(library_ids(text)), (text or "").encode()) for doc_id, text in rows
-    )
+    in_two_steps = bpe.decode(bpe.encode(docs, vocabulary, packed), vocabulary)
+    for result in (in_two_steps, bpe.round_trip(docs, vocabulary, packed)):
+        assert bag((r.doc_id, listed(r.token_ids), r.n_tokens, bytes(r.decoded)) for r in result.collect()) == expected
 
 
 def test_no_rows_give_no_rows(spark, vocabulary):

@@ -45,10 +45,11 @@ def test_each_stage_drops_just_what_it_is_for_and_the_rest_decodes_again(spark,
         docs = kept
     decoded = bpe.decode(tokenize(spark, docs, folder), bpe.read_ranks(tokenizer_file(BPE_RANKS)))
     assert bag(decoded.selectExpr("doc_id", "string(decoded)")) == left
+    assert decoded.where("decoded_sha256 != sha2(decoded, 256)").isEmpty()
 
 
 @pytest.mark.parametrize("rows, left", [([], []), ([*CLEAN[:3], NEAR_COPY, LEAKING], [2, 3, 4])])
 def test_run_applies_every_stage(spark, tmp_path, rows, left):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows))
-    assert result.columns == ["doc_id", "token_ids", "n_tokens"]
+    assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]
     assert sorted(row.doc_id for row in result.collect()) == left

@@ -40,8 +40,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's `doc_id`, its byte-level BPE `token_ids` and their number, `n_tokens`."""
-    return bpe.encode(docs, bpe.read_ranks(tokenizer_file(BPE_RANKS)))
+    """Give every row's `doc_id`, its BPE `token_ids`, `n_tokens`, and a digest of the bytes that the ids decode to."""
+    coded = bpe.round_trip(docs, bpe.read_ranks(tokenizer_file(BPE_RANKS)))
+    return coded.selectExpr("doc_id", "token_ids", "n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
@@ -49,7 +50,7 @@ STAGES = [
     ("exact_dedup", remove_exact_copies),
     ("jaccard_join", remove_near_copies),
     ("decontamination", remove_benchmark_leaks),
-    ("bpe_encoding", tokenize),
+    ("bpe_round_trip", tokenize),
 ]
 
 

@@ -16,7 +16,8 @@ from kerbline.llm.exact_dedup import drop_exact_copies
 from kerbline.llm.jaccard_join import drop_near_copies
 from kerbline.llm.queries import BPE_RANKS, toxicity_model
 from kerbline.llm.toxicity import drop_toxic
-from kerbline.sources.scratch import materialize
+from kerbline.sources.files import Folder
+from kerbline.sources.scratch import materialize, scratch_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the table `documents`.
+
+    Each result is written to the cluster's shared folder and read back, and is freed once the next one is written.
+    """
+    work = Folder(spark, scratch_path(spark))
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        docs = materialize(stage(spark, docs, sf_dir), work.path_of(name))
+        if previous:
+            work.discard(previous)
+        previous = name
     return docs

@@ -45,7 +45,9 @@ def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> D
     `law` names what is balanced. `grown_shard` is null, because another number of shards moves every cut.
     """
     placed = assign_shards(read_corpus_table(spark, data_dir, "documents"), n_shards)
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,19 @@ from kerbline.llm.tasks import ArrayFunction, column_function
 # Contractions, then letters, digits or signs with the space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that came after Unicode 16. The `regex` package knows them, but tiktoken takes them for signs.
+NEWER_CHARACTERS = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1"
+    "\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff3\U00016ff4-\U00016ff6\U000187f8-\U000187ff"
+    "\U00018cd6-\U00018cda\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96"
+    "\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed"
+    "\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+
 # The text whose new pre-tokens are merged in one go. More saves time and takes memory.
 MERGED_BYTES = 4 << 20
 
@@ -96,16 +110,22 @@ def _counted(encoded: DataFrame, packed: bool) -> DataFrame:
 
 class _Encoder:
     def __init__(self, merger: Merger, pattern: str, packed: bool):
-        self.merger, self.pre_tokens, self.packed = merger, regex.compile(pattern).findall, packed
+        self.merger, self.pattern, self.packed = merger, regex.compile(pattern), packed
         self.forget()
 
+    def pre_tokens(self, text: str, has_newer_characters: bool) -> list[str]:
+        if not has_newer_characters:
+            return self.pattern.findall(text, concurrent=False)
+        with_signs = regex.sub(NEWER_CHARACTERS, "\ufffd", text)
+        return [text[match.start() : match.end()] for match in self.pattern.finditer(with_signs)]
+
     def forget(self) -> None:
         self.numbers, self.packed_ids = defaultdict(count().__next__), pa.array([], pa.binary())
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self.packed_ids.nbytes > REMEMBERED_BYTES:
             self.forget()
-        split = (self.pre_tokens(text, concurrent=False) for text in texts.to_pylist())
+        split = map(self.pre_tokens, texts.to_pylist(), pc.match_substring_regex(texts, NEWER_CHARACTERS).to_pylist())
         numbered = pa.array([np.fromiter(map(self.numbers.__getitem__, some), np.int32) for some in split])
         new = [pre_token.encode() for pre_token in islice(self.numbers, len(self.packed_ids), None)]
         self.packed_ids = pa.concat_arrays([self.packed_ids, self.merger.packed_ids(new)])

@@ -70,6 +70,14 @@ def test_odd_rows_and_huge_pre_tokens_match_the_library_and_decode_again(spark,
         assert bag((r.doc_id, listed(r.token_ids), r.n_tokens, bytes(r.decoded)) for r in result.collect()) == expected
 
 
+def test_every_code_point_is_split_as_the_library_splits_it(spark, vocabulary, library_ids):
+    # A contraction stays whole after a letter or digit, but loses its apostrophe to a sign.
+    probes = [f"{chr(point)}'s" for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    rows = [(start, "".join(probes[start : start + 256])) for start in range(0, len(probes), 256)]
+    encoded = {row.doc_id: row.token_ids for row in bpe.encode(documents(spark, rows), vocabulary).collect()}
+    assert [start for start, text in rows if encoded[start] != library_ids(text)] == []
+
+
 def test_no_rows_give_no_rows(spark, vocabulary):
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 

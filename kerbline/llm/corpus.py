@@ -40,17 +40,17 @@ def row_key() -> Column:
     return F.concat_ws(":", "doc_id", F.hex(F.xxhash64(whole_text()))).alias("row_key")
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `row_key` may be in the stored table `keys`, and those whose key is certainly not.
+def sift(rows: DataFrame, keys: DataFrame, key: str = "row_key") -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be in the stored table `keys`, and those whose key is certainly not.
 
     Only the first kind has to be shuffled to meet the keys. The test is a bit set of fixed size, so the more keys
     there are, the more rows it lets through in vain; it never holds one back wrongly.
     """
-    word = F.pmod(F.shiftright(F.xxhash64("row_key"), 6), F.lit(SIEVE_WORDS))
-    bit = F.expr("shiftleft(1L, int(xxhash64(row_key) & 63))")
-    sieve = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    word = F.pmod(F.shiftright(F.xxhash64(key), 12), F.lit(SIEVE_WORDS))
+    mask = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63)) | shiftleft(1L, int(shiftright(xxhash64({key}), 6) & 63))")
+    sieve = F.broadcast(keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
     tested = rows.withColumn("word", word).join(sieve, "word", "left")
-    is_set = F.coalesce("bits", F.lit(0)).bitwiseAND(bit) != 0
+    is_set = F.coalesce("bits", F.lit(0)).bitwiseAND(mask) == mask
     return tested.where(is_set).select(*rows.columns), tested.where(~is_set).select(*rows.columns)
 
 

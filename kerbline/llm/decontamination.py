@@ -1,12 +1,12 @@
 """Finding benchmark items in training texts, even with other numbers, names or units, with DataFrame functions only.
 
-Texts and items become templates (see `templates`), and the hashes of their windows are joined. The hits of one
-item at one offset in a text form an alignment, which sets each slot of the item beside the text's value for it.
+Texts and items become `templates`, and the hashes of their windows are joined (see `template_windows`). The hits of
+one item at one offset in a text form an alignment, which sets each slot of the item beside the text's value for it.
 A question with new parameters keeps its slots consistent: what was one value is still one value, and different
 names stay different. Alignments that only share the wording are discarded, and the rest are added up.
 
-Names are told by their capitals, which a copy may have lost or gained. So a window that has slots is also
-hashed with its own values filled in, and an item is also read in lower case.
+A value with more or fewer words than the item's, such as "Mary Jane" for "Tom", ends one alignment and begins the
+next. So values are compared by their last words, and separately by the openings at which alignments end.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.llm.corpus import drop_rows, row_key, whole_text
-from kerbline.llm.templates import NAME, PLACEHOLDERS, template_word, tokens_of
-from kerbline.sources.scratch import materialize
+from kerbline.llm.corpus import drop_rows, row_key
+from kerbline.llm.template_windows import ITEM, item_windows, window_hits
+from kerbline.llm.templates import NAME, PLACEHOLDERS
+
+_ALIGNMENT = ("row_key", *ITEM, "offset")
+_OPENING = "<opening>"
 
 
 @dataclass(frozen=True)
@@ -32,51 +35,47 @@ class LeakRules:
     min_coverage: float = 0.6
     min_words: int = 10
     min_consistency: float = 0.9
-    # The benchmark's windows are broadcast up to this number, and joined by shuffle beyond it.
+    # The benchmark's windows are broadcast up to this number, and joined by a salted shuffle beyond it.
     max_broadcast_windows: int = 1_000_000
 
+    def is_leak(self) -> Column:
+        """The rule, on the `words` and `terms` that all alignments cover and the words of the `longest` one."""
+        is_enough = F.col("words") >= F.least("item_words", F.lit(self.min_words))
+        is_most = F.col("terms") / F.col("item_terms") >= self.min_coverage
+        return (is_enough & is_most) | (F.col("longest") >= self.passage_words)
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row for each distinct row of `docs` and each item of `benchmark` (item_id, text) that it leaks.
 
-    The columns are `row_key`, `item_id`, `coverage` (the share of the item's words that were found),
+    The columns are `row_key`, `item_id`, `coverage` (the share of the item's plain words and slots that were found),
     `first_word` and `last_word` in the text, counted from 0, and `changed_slots`, which is 0 for a plain copy.
     """
-    aligned = _aligned_words(docs, benchmark, rules)
-    alignment = ("row_key", "item_key", "offset")
-
-    # A slot agrees if it has the commonest value that its original got, and a name if no other name took that value
-    # more often.
-    is_slot = F.col("kind").isin(*PLACEHOLDERS)
-    mappings = aligned.groupBy(*alignment, "item_id", "item_words", "kind", "original", "value").agg(
-        F.collect_set("item_place").alias("places")
-    )
-    commonest = (F.desc(F.size("places")), "value", "original")
-    for_original = F.row_number().over(Window.partitionBy(*alignment, "kind", "original").orderBy(*commonest))
-    for_value = F.row_number().over(Window.partitionBy(*alignment, "kind", "value").orderBy(*commonest))
-    judged = mappings.withColumn("agrees", (for_original == 1) & ((F.col("kind") != NAME) | (for_value == 1)))
+    judged = _judged_mappings(_aligned_words(docs, benchmark, rules))
+    is_slot = F.col("kind").isin(*PLACEHOLDERS, _OPENING)
 
     def n_places(condition: Column) -> Column:
         return F.sum(F.when(condition, F.size("places")).otherwise(0))
 
-    alignments = judged.groupBy(*alignment, "item_id", "item_words").agg(
+    alignments = judged.groupBy(*_ALIGNMENT).agg(
         F.flatten(F.collect_list("places")).alias("places"),
+        F.flatten(F.collect_list("terms")).alias("terms"),
         n_places(is_slot).alias("slots"),
         n_places(is_slot & F.col("agrees")).alias("agreeing"),
         n_places(F.col("original") != F.col("value")).alias("changed"),
     )
     consistent = alignments.where(F.col("agreeing") >= rules.min_consistency * F.col("slots"))
-    totals = consistent.groupBy("row_key", "item_key", "item_id", "item_words").agg(
-        F.expr("size(array_distinct(flatten(collect_set(sort_array(places))))) AS covered"),
+    totals = consistent.groupBy("row_key", *ITEM).agg(
+        F.expr("size(array_distinct(flatten(collect_set(sort_array(places))))) AS words"),
+        F.expr("size(array_distinct(flatten(collect_set(sort_array(terms))))) AS terms"),
         F.expr("max(size(places)) AS longest"),
         F.expr("bigint(min(offset + array_min(places))) AS first_word"),
         F.expr("bigint(max(offset + array_max(places))) AS last_word"),
         F.max("changed").alias("changed_slots"),
     )
-    coverage = F.col("covered") / F.col("item_words")
-    mostly = (coverage >= rules.min_coverage) & (F.col("covered") >= F.least("item_words", F.lit(rules.min_words)))
-    leaks = totals.where(mostly | (F.col("longest") >= rules.passage_words))
-    return leaks.select("row_key", "item_id", coverage.alias("coverage"), "first_word", "last_word", "changed_slots")
+    return totals.where(rules.is_leak()).selectExpr(
+        "row_key", "item_id", "terms / item_terms AS coverage", "first_word", "last_word", "changed_slots"
+    )
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -98,67 +97,49 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return drop_rows(docs, find_leaks(docs, benchmark, rules))
 
 
-def _windows(texts: DataFrame, size: int) -> DataFrame:
-    """For each `place` at which a window starts: the other columns, and the text's `values` and `template`."""
-    others = [name for name in texts.columns if name != "text"]
-    written = texts.select(*others, tokens_of(F.col("text")).alias("tokens"))
-    lowered = written.withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
-    typed = lowered.select(*others, "values", F.zip_with("tokens", "values", template_word).alias("template"))
-    n_windows = F.greatest(F.size("values") - (size - 1), F.lit(0))
-    return typed.select("*", F.posexplode(F.array_repeat(F.lit(True), n_windows)).alias("place", "_")).drop("_")
-
-
-def _window_hash(words: str, size: int) -> Column:
-    return F.xxhash64(*(F.get(words, F.col("place") + step) for step in range(size)))
-
-
-def _window_of(words: str, size: int) -> Column:
-    return F.array(*(F.get(words, F.col("place") + step) for step in range(size)))
-
-
-def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each window of each item under each of its hashes. A template that is mostly slots would fit anything."""
-    size = rules.window
-    items = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    windows = _windows(items.withColumn("item_key", F.xxhash64("item_id", "text")), size).select(
-        "item_key",
-        "item_id",
-        F.size("values").alias("item_words"),
-        F.col("place").alias("item_start"),
-        _window_of("values", size).alias("originals"),
-        _window_of("template", size).alias("kinds"),
-    )
-    unnamed = F.zip_with("kinds", "originals", lambda kind, original: F.when(kind == NAME, original).otherwise(kind))
-    readings = F.filter(
-        F.array_distinct(F.array("kinds", unnamed, "originals")),
-        lambda words: F.size(F.filter(words, lambda word: ~word.isin(*PLACEHOLDERS))) >= size // 2,
-    )
-    window_hash = F.xxhash64(*(F.get("reading", step) for step in range(size)))
-    hashed = windows.withColumn("reading", F.explode(readings)).withColumn("window_hash", window_hash)
-    stored = materialize(hashed.drop("reading"))
-    return F.broadcast(stored) if stored.count() <= rules.max_broadcast_windows else stored
-
-
 def _aligned_words(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """The words of all windows that match: the `kind` and `original` at an `item_place`, and the text's `value`."""
-    size = rules.window
-    windows = _windows(docs.select(row_key(), whole_text().alias("text")), size)
-    windows = windows.withColumns({"open": _window_hash("template", size), "filled": _window_hash("values", size)})
-    hashes = F.when(F.col("open") == F.col("filled"), F.array("open")).otherwise(F.array("open", "filled"))
-    hashed = windows.withColumn("window_hash", F.explode(hashes))
-    hits = hashed.select("row_key", "place", "window_hash", _window_of("values", size).alias("found")).join(
-        _item_windows(benchmark, rules), "window_hash"
-    )
-    words = F.posexplode(F.arrays_zip("kinds", "originals", "found")).alias("step", "word")
+    items = item_windows(benchmark, rules.window, rules.is_leak())
+    hits = window_hits(docs, items, rules.window, rules.max_broadcast_windows)
+    words = F.posexplode(F.arrays_zip("kinds", "originals", "found", "term_numbers")).alias("step", "word")
+    kind = f"""CASE
+        WHEN step = {rules.window - 1} AND runs_on != item_runs_on AND word.originals != word.found THEN '{_OPENING}'
+        WHEN coalesce(get(term_numbers, step + 1) = word.term_numbers, item_runs_on) THEN word.originals
+        ELSE word.kinds END"""
     # All later steps group within one text and item, so this is their only shuffle.
     return hits.repartition("row_key", "item_key").select("*", words).selectExpr(
         "row_key",
-        "item_key",
-        "item_id",
-        "item_words",
+        *ITEM,
         "place - item_start AS offset",
         "item_start + step AS item_place",
-        "word.kinds AS kind",
+        "word.term_numbers AS term",
+        f"{kind} AS kind",
         "word.originals AS original",
         "word.found AS value",
     )
+
+
+def _judged_mappings(aligned: DataFrame) -> DataFrame:
+    """The `places` and `terms` at which each alignment turns an `original` into a `value`, and whether that `agrees`.
+
+    Alignments less than half the item apart are one occurrence of it. There, a slot agrees if it has the value that
+    its original mostly got in the longest alignment, and a name only if no other name has a better claim to it.
+    """
+    mappings = aligned.groupBy(*_ALIGNMENT, "kind", "original", "value").agg(
+        F.collect_set("item_place").alias("places"), F.collect_set("term").alias("terms")
+    )
+    along = Window.partitionBy("row_key", "item_key").orderBy("offset")
+    measured = mappings.withColumns(
+        {
+            "length": F.sum(F.size("places")).over(along.rangeBetween(0, 0)),
+            "is_apart": F.col("offset") - F.lag("offset").over(along) >= F.col("item_terms") / 2,
+        }
+    )
+
+    def has_expected(column: str, given: str) -> Column:
+        rivals = Window.partitionBy("row_key", "item_key", "occurrence", "kind", given)
+        best_first = rivals.orderBy(F.desc("length"), "offset", F.desc(F.size("places")), column)
+        return F.col(column) == F.first(column).over(best_first)
+
+    agrees = has_expected("value", "original") & ((F.col("kind") != NAME) | has_expected("original", "value"))
+    return measured.withColumn("occurrence", F.count_if("is_apart").over(along)).withColumn("agrees", agrees)

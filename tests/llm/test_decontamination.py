@@ -6,6 +6,8 @@ import pytest
 
 from kerbline.llm import queries
 from kerbline.llm.decontamination import LeakRules, drop_contaminated, flag_contaminated
+from kerbline.llm.template_windows import item_windows, window_hits
+from kerbline.operators import skew
 from tests.llm.support import (
     ODD_ROWS,
     assert_no_python_in_plan,
@@ -15,7 +17,7 @@ from tests.llm.support import (
     stored_rows,
     with_clashing_columns,
 )
-from tests.support import frame
+from tests.support import by_key, frame
 
 WORDING = (
     "{0} walks {1} {2} to the market and then meets {3} at the old bridge. If {4} walks another {5} {6} to get back"
@@ -23,6 +25,7 @@ WORDING = (
 )
 QUESTION = WORDING.format("Tom", 12, "miles", "Ann", "Tom", 12, "miles", "Tom", "Ann")
 LONG_ITEM = prose(100, 77)
+STOCK_PHRASE = "which of the following statements is most accurate"
 ITEMS = [(1, QUESTION), (2, LONG_ITEM), (3, "what does the red fox say"), (4, "too short"), (5, None), (6, "")]
 
 LEAKING = {
@@ -31,6 +34,7 @@ LEAKING = {
     "in title case": QUESTION.title(),
     "in lower case without punctuation": re.sub("[.,?]", "", QUESTION.lower()),
     "with new parameters": WORDING.format("Zoë", "3,500.5", "km", "McKay", "Zoë", "3,500.5", "km", "Zoë", "McKay"),
+    "with longer names": QUESTION.replace("Tom", "Mary Jane").replace("Ann", "Mary Lou Okoro"),
     "with a number written out": QUESTION.replace("12", "seven"),
     "in lower case with new numbers": QUESTION.lower().replace("12", "40"),
     "with words put in": QUESTION.replace("then meets", "then by chance meets").replace("back", "safely back"),
@@ -68,6 +72,55 @@ def test_each_version_of_a_question_in_one_text_is_checked_on_its_own(spark):
     assert flag_contaminated(documents(spark, [(1, " ".join(versions))]), benchmark(spark)).first().contaminated
 
 
+def test_a_name_or_number_may_have_more_or_fewer_words_than_in_the_item(spark):
+    wording = "{0} gave {1} apples to the friend of {0} who kept {1} for {0} and sold all the rest to {0} again"
+    short, long = wording.format("Tom", 12), wording.format("Mary Jane Okoro", "twenty five")
+    mixed_up = "Eve gave 3 apples to the friend of Bob who kept 4 for Ian and sold all the rest to Joy again"
+    docs = documents(spark, [(1, short), (2, long), (3, mixed_up)])
+    flagged = flag_contaminated(docs, benchmark(spark, [(1, short), (2, long)]))
+    assert by_key(flagged.selectExpr("doc_id", "leaks.item_id"), "doc_id", "item_id") == {1: [1, 2], 2: [1, 2], 3: []}
+
+
+def test_an_item_that_repeats_its_own_template_is_found_whole(spark):
+    item = "Tom has 3 apples. Ann has 5 apples. Bob has 7 apples. Joy has 9 apples."
+    assert flag_contaminated(documents(spark, [(1, item)]), benchmark(spark, [(1, item)])).first().leaks == [
+        (1, 1.0, 0, 15, 0)
+    ]
+
+
+def exam(spark, opening, n_own_words):
+    """Forty items that all begin alike."""
+    return benchmark(spark, [(n, f"{opening} {prose(n_own_words, n)}") for n in range(40)])
+
+
+def test_a_stock_phrase_pairs_no_text_with_the_items_that_have_it(spark):
+    items = item_windows(exam(spark, STOCK_PHRASE, 20), 5, LeakRules().is_leak())
+    docs = documents(spark, [(n, f"{STOCK_PHRASE} {prose(20, n)}") for n in (7, 100, 101)])
+    assert bag(window_hits(docs, items, 5, 1000).select("item_id", "place")) == bag((7, at) for at in range(24))
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(max_broadcast_windows=0)])
+def test_a_stock_phrase_still_counts_towards_a_leak(spark, rules):
+    docs = documents(spark, [(n_words, f"{STOCK_PHRASE} {prose(n_words, 7)}") for n_words in (0, 4, 5)])
+    flagged = flag_contaminated(docs, exam(spark, STOCK_PHRASE, 20), rules)
+    assert by_key(flagged, "doc_id", "leaks") == {0: [], 4: [], 5: [(7, 13 / 28, 0, 12, 0)]}
+
+
+def test_items_that_are_mostly_stock_phrases_are_leaked_by_those_alone(spark):
+    passage = prose(12, 1000)
+    assert len(flag_contaminated(documents(spark, [(1, passage)]), exam(spark, passage, 2)).first().leaks) == 40
+
+
+def test_a_window_that_most_texts_hold_is_joined_in_several_tasks(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
+    phrase = prose(5, 1000)
+    items = item_windows(benchmark(spark, [(1, phrase)]), 5, LeakRules().is_leak())
+    hits = window_hits(documents(spark, [(n, f"{prose(9, n)} {phrase}") for n in range(300)]), items, 5, 0)
+    placed = hits.selectExpr("row_key", "spark_partition_id() AS task").collect()
+    assert len(placed) == len({row.row_key for row in placed}) == 300
+    assert max(bag((row.task,) for row in placed).values()) < 150
+
+
 def test_odd_rows_and_odd_items(spark):
     leaking = [(None, QUESTION), (905, QUESTION), (7, LONG_ITEM), (7, LONG_ITEM), (8, f"{prose(40_000, 8)} {QUESTION}")]
     docs = with_clashing_columns(documents(spark, ODD_ROWS + leaking))

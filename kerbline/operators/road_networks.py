@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geo import whole_metres, z_order
 from kerbline.operators.components import with_component
-from kerbline.operators.intersections import scope_nodes
+from kerbline.operators.intersections import scope_nodes, with_degrees
 from kerbline.operators.nearest import with_nearest_node
 from kerbline.operators.shortest_paths import shortest_distances, strong_components
 from kerbline.operators.skew import join_lookup
@@ -88,7 +88,12 @@ def _named(labelled: DataFrame) -> DataFrame:
 
 
 def _edges_on_map(road_map: RoadMap) -> DataFrame:
-    """The edges between two different known nodes, with the position `z` at which they start."""
-    starts = road_map.nodes.select(F.expr("node_id AS src"), z_order("lat", "lon").alias("z"))
-    ends = road_map.nodes.selectExpr("node_id AS dst")
-    return road_map.edges.where("src != dst").join(ends, "dst", "left_semi").join(starts, "src")
+    """The edges between two different known nodes, with the position `z` at which they start.
+
+    The edges of a hub are checked where they lie, so that they never meet in one task.
+    """
+    edges = road_map.edges.where("src != dst")
+    placed = road_map.nodes.select("node_id", z_order("lat", "lon").alias("z"))
+    nodes = materialize(with_degrees(placed, edges).select("node_id", "z", "degree"))
+    arriving = join_lookup(edges, nodes.selectExpr("node_id AS dst", "degree"), ["dst"], "degree").drop("degree")
+    return join_lookup(arriving, nodes.withColumnRenamed("node_id", "src"), ["src"], "degree").drop("degree")

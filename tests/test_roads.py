@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from kerbline.operators import components, intersections, nearest, road_networks, shortest_paths
+from kerbline.operators import components, intersections, nearest, road_networks, shortest_paths, skew
 from kerbline.sources.scratch import scratch_path
 from kerbline.sources.tables import RoadMap
 from tests.support import by_key, distances_from, frame, linked_groups, metres_between
@@ -57,6 +57,17 @@ def test_zones_keep_their_rows_when_the_map_is_empty(spark):
     assert road_networks.depot_drive_distances(zones, no_map).collect() == [("a", None, 0, None)]
 
 
+def test_the_edges_of_a_hub_never_meet_in_one_task(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 50)
+    spokes = [edge for node in range(1, 200) for edge in ((0, node, 1.0), (node, 0, 2.0))]
+    nodes = frame(spark, [(node, 13 + node / 1000, 77.6) for node in range(200)], "road_nodes")
+    edges = frame(spark, [*spokes, (0, 0, 1.0), (0, 999, 1.0), (999, 0, 1.0)], "road_edges").repartition(4)
+    drivable = road_networks.drivable_edges(RoadMap(nodes, edges))
+    placed = drivable.selectExpr("src", "dst", "length_m", "spark_partition_id() AS task").collect()
+    assert sorted(edge[:3] for edge in placed) == sorted(spokes)
+    assert all(len({edge.task for edge in placed if edge[end] == 0}) > 1 for end in ("src", "dst"))
+
+
 def test_degrees_count_edge_rows_as_given(spark):
     edges = frame(spark, [(1, 2, 5.0), (2, 1, None), (3, 3, 1.0), (3, 99, 1.0)], "road_edges")
     degrees = intersections.with_degrees(frame(spark, zip([1, 2, 3, 4]), "node_id long"), edges)

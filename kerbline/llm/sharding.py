@@ -51,13 +51,14 @@ def assign_shards(docs: DataFrame, n_shards: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, n_shards: int, path: str) -> None:
-    """Write `doc_id` and `text` to the new folder `path`, in the shards of `assign_shards`.
+    """Write `docs`, with all their columns, to the new folder `path`, in the shards of `assign_shards`.
 
     Each shard is a subfolder `shard=N` of Parquet files, which hold its rows in slot order when read by name.
+    It takes the place of any column `shard` that `docs` had.
     """
-    rows = _sized(docs, "doc_id", "text")
+    rows = _sized(docs.drop("shard"), F.struct("*").alias("row"))
     sharded = rows.withColumn("shard", _shard_of(_first_groups(rows, n_shards)))
-    in_order = sharded.orderBy("shard", "text_hash", "doc_id").select("shard", "doc_id", "text")
+    in_order = sharded.orderBy("shard", "text_hash", "row.doc_id").select("shard", "row.*")
     in_order.write.partitionBy("shard").parquet(path)
 
 

@@ -87,6 +87,14 @@ def test_written_shards_hold_their_rows_in_slot_order(spark, many_partitions, tm
     assert bag(written) == bag(assign_shards(docs, 3).select("doc_id", "shard", "slot"))
 
 
+def test_written_shards_keep_every_row_and_column(spark, tmp_path):
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    write_shards(docs, 2, str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert bag(written.drop("shard")) == bag(docs.drop("shard"))
+    assert {row.shard for row in written.select("shard").collect()} == {0, 1}
+
+
 def test_the_job_fills_24_shards_to_within_one_group(spark, sample_corpus):
     placed = queries.balanced_shards(spark, sample_corpus)
     loads, groups = checked_loads(placed, stored_rows(sample_corpus, "documents", "doc_id", "text"))

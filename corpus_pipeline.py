@@ -3,10 +3,16 @@
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
 return rows of their input with every column as it was, whatever further columns there are. A null text counts as
 empty, long texts are read whole, ids may be null or repeated, and no rows give no rows.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py --data tables --out published
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.llm import bpe
@@ -16,9 +22,15 @@ from kerbline.llm.exact_dedup import drop_exact_copies
 from kerbline.llm.jaccard_join import drop_near_copies
 from kerbline.llm.queries import BPE_RANKS, toxicity_model
 from kerbline.llm.toxicity import drop_toxic
+from kerbline.session import start_session
 from kerbline.sources.files import Folder
+from kerbline.sources.outputs import Outputs
 from kerbline.sources.scratch import materialize, scratch_path
 
+log = logging.getLogger(__name__)
+
+ENCODED_CORPUS = "encoded_corpus.parquet"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learnt from the table `labels`, rejects. Without toxic labels all stay."""
@@ -64,7 +76,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), work.path_of(name))
+        if log.isEnabledFor(logging.INFO):
+            log.info("%d documents are left after %s", docs.count(), name)
         if previous:
             work.discard(previous)
         previous = name
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages, report how many documents each leaves, and publish the token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help=f"folder in which to publish {ENCODED_CORPUS}")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or start_session()
+    Outputs(spark, options.out).publish(ENCODED_CORPUS, run(spark, options.data).write.parquet)
+
+
+if __name__ == "__main__":
+    main()

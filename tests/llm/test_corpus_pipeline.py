@@ -53,3 +53,11 @@ def test_run_applies_every_stage(spark, tmp_path, rows, left):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows))
     assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]
     assert sorted(row.doc_id for row in result.collect()) == left
+
+
+def test_the_command_publishes_the_token_ids_and_reports_each_stage(spark, tmp_path, caplog):
+    folder = data_folder(spark, tmp_path, [*CLEAN[:3], SPACED_OUT, NEAR_COPY, LEAKING])
+    corpus_pipeline.main(["--data", folder, "--out", str(tmp_path / "out")])
+    published = spark.read.parquet(str(tmp_path / "out" / corpus_pipeline.ENCODED_CORPUS))
+    assert sorted(row.doc_id for row in published.collect()) == [3, 4, 300]
+    assert [entry.args[0] for entry in caplog.records if entry.name == "corpus_pipeline"] == [6, 5, 4, 3, 3]

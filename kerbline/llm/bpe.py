@@ -40,9 +40,6 @@ NEWER_CHARACTERS = (
     "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
 )
 
-# The text whose new pre-tokens are merged in one go. More saves time and takes memory.
-MERGED_BYTES = 4 << 20
-
 # A task forgets the pre-tokens that it has met once their packed ids take this many bytes.
 REMEMBERED_BYTES = 5 << 20
 
@@ -73,7 +70,7 @@ def encode(docs: DataFrame, vocabulary: BpeVocabulary, packed: bool = False) ->
     ids and repeated rows pass through as they are; other columns are ignored, and no rows give no rows.
     """
     merger = Merger(vocabulary.ranks)
-    to_ids = column_function(lambda: _Encoder(merger, vocabulary.pattern, packed), _ids_type(packed), MERGED_BYTES)
+    to_ids = column_function(lambda: _Encoder(merger, vocabulary.pattern, packed), _ids_type(packed))
     return _counted(docs.select("doc_id", to_ids(F.make_valid_utf8(whole_text())).alias("token_ids")), packed)
 
 
@@ -95,7 +92,7 @@ def round_trip(docs: DataFrame, vocabulary: BpeVocabulary, packed: bool = False)
 
         return there_and_back
 
-    both = column_function(prepare, f"struct<token_ids {_ids_type(packed)}, decoded binary>", MERGED_BYTES)
+    both = column_function(prepare, f"struct<token_ids {_ids_type(packed)}, decoded binary>")
     rows = docs.select("doc_id", both(F.make_valid_utf8(whole_text())).alias("both")).select("doc_id", "both.*")
     return _counted(rows, packed).select("doc_id", "token_ids", "n_tokens", "decoded")
 

@@ -1,5 +1,6 @@
 """Running Python on texts inside Spark tasks, with bounded memory."""
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,6 +29,14 @@ def in_slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Batches
     for batch in batches:
         for bounds in slice_bounds(batch[column], size):
             yield batch[bounds]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would otherwise keep it while idle."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -43,11 +52,14 @@ def column_function(
     """A column expression from a function on Arrow arrays, which `prepare` sets up once in each task."""
 
     def by_slice(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         function = prepare()
         for array in arrays:
             for bounds in slice_bounds(array, slice_size):
                 yield function(array[bounds])
                 pa.default_memory_pool().release_unused()
+        del function
+        release_memory()
 
     # The mark keeps the planner from copying the call into every expression that uses its result.
     return F.arrow_udf(by_slice, data_type).asNondeterministic()

@@ -27,6 +27,9 @@ from kerbline.sources.scratch import materialize, temporary_folder
 TOXIC_SCORE = 0.7
 PASSAGE_WORDS = 1000
 
+# Text whose cues are listed at a time. With their stems they take some fifty times its size.
+CUE_SLICE_BYTES = 1 << 18
+
 
 @dataclass(frozen=True)
 class Training:
@@ -64,7 +67,7 @@ class ToxicityModel:
 
             return score_texts
 
-        return column_function(prepare, "double")(F.make_valid_utf8(text))
+        return column_function(prepare, "double", CUE_SLICE_BYTES)(F.make_valid_utf8(text))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -105,7 +108,7 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training:
             return ToxicityModel({}, float(np.log(prior / (1 - prior))))
 
         def describe(batches: Batches) -> Batches:
-            for batch in in_slices(batches, "text"):
+            for batch in in_slices(batches, "text", CUE_SLICE_BYTES):
                 rates = cue_rates(batch["text"], pa.array(cues))
                 offsets = np.searchsorted(rates.passage, np.arange(len(batch) + 1)).astype(np.int32)
                 cue, rate = (pa.ListArray.from_arrays(offsets, values) for values in (rates.cue, rates.rate))

@@ -25,7 +25,7 @@ from kerbline.settings import STANDARD, Settings
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.schemas import RECORD_FIELDS
 from kerbline.sources.scratch import materialize
-from kerbline.sources.store import StoredTable
+from kerbline.sources.store import StoredTable, arranged
 
 RECORD_BUCKETS = 1024
 MIN_IDS_PER_BUCKET = 50_000
@@ -56,13 +56,16 @@ class RecordTable:
         """Make the given records the whole table."""
         width = max(MIN_IDS_PER_BUCKET, math.ceil(records.count() / RECORD_BUCKETS))
         bucketed = versions.as_versions(records).withColumn("bucket", _bucket(width))
-        self.table.replace(bucketed, partition_by="bucket", ids_per_bucket=width)
+        rows = arranged(bucketed, "bucket", bucketed)
+        self.table.replace(rows, partition_by="bucket", gather=False, ids_per_bucket=width)
 
     def upsert(self, updates: DataFrame) -> list[int]:
         """Merge one delivery and return the buckets that it touched."""
         bucketed = self._bucketed(updates)
         if touched := distinct_values(bucketed, "bucket"):
-            self.table.replace_partitions(versions.merge_updates(self.table.read(touched), bucketed), "bucket", touched)
+            stored = self.table.read(touched)
+            merged = arranged(stored, "bucket", *versions.merged_parts(stored, bucketed))
+            self.table.replace_partitions(merged, "bucket", touched, gather=False)
         return touched
 
     def upsert_deliveries(self, updates: DataFrame) -> None:

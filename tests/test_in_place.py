@@ -5,9 +5,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from kerbline.operators import audit, sieve
-from tests.cities import awkward_records
-from tests.support import assert_same_rows, column, frame
+from kerbline import incremental, session
+from kerbline.operators import audit, sieve, versions
+from kerbline.sources import store
+from kerbline.sources.outputs import Outputs
+from kerbline.sources.schemas import RECORD_FIELDS
+from tests.cities import awkward_records, awkward_updates
+from tests.support import assert_same_rows, column, frame, record
+
+LATER = "2026-02-01 00:00:00+00"
 
 
 @pytest.fixture
@@ -16,6 +22,26 @@ def coarse_sieve(monkeypatch):
     monkeypatch.setattr(sieve, "WORD_INDEX_BITS", 1)
 
 
+@pytest.fixture
+def short_files(monkeypatch):
+    monkeypatch.setattr(store, "MIN_ROWS_PER_FILE", 1)
+
+
+def in_two_tasks(spark, **changes):
+    """The records 0 to 199 of one day and place, a hundred in each task."""
+    values = {name: F.lit(value).cast(RECORD_FIELDS[name]) for name, value in record(0, **changes).items()}
+    own = {"record_id": F.col("id"), "vehicle_number": F.col("id").cast("string")}
+    return spark.range(200, numPartitions=2).withColumns(values | own).drop("id")
+
+
+def review_of(spark, record_id: int, **changes):
+    return frame(spark, [record(record_id, update_id=1, modified_datetime=LATER, **changes)], "violation_updates")
+
+
+def file_sizes(table) -> list[int]:
+    return column(table.read().groupBy("_metadata.file_path").count(), "count")
+
+
 def test_a_sieve_misses_no_key_and_moves_no_row(spark, many_partitions, coarse_sieve):
     rows = spark.range(600, numPartitions=3).selectExpr("id", "if(id = 0, -0D, nullif(double(id), 1)) AS key")
     keys = frame(spark, [(0.0,), (None,), *((float(n),) for n in range(2, 40))], "key double")
@@ -32,3 +58,34 @@ def test_stored_screening_gives_the_same_rows_and_is_read_without_a_shuffle(spar
     assert_same_rows(stored, audit.screen_records(records))
     stored.explain("formatted")
     assert "hashpartitioning(created_at" not in capsys.readouterr().out
+
+
+def test_a_delivery_moves_only_its_own_records_until_files_get_too_small(spark, tmp_path, short_files, monkeypatch):
+    records = incremental.RecordTable(Outputs(spark, tmp_path).table("records"))
+    records.create(in_two_tasks(spark))
+    assert file_sizes(records.table) == [100, 100]
+    records.upsert(review_of(spark, 7))
+    assert file_sizes(records.table) == [1, 99, 100]
+    monkeypatch.setattr(store, "MIN_ROWS_PER_FILE", 100)
+    records.upsert(review_of(spark, 8))
+    assert file_sizes(records.table) == [200]
+
+
+def test_a_merge_in_place_is_exact_however_coarse_the_sieve(spark, tmp_path, short_files, coarse_sieve):
+    chance = random.Random(7)
+    stored = awkward_records(chance, 300)
+    originals, updates = frame(spark, stored), frame(spark, awkward_updates(chance, stored, 60), "violation_updates")
+    records = incremental.RecordTable(Outputs(spark, tmp_path).table("records"))
+    records.create(originals)
+    records.upsert(updates)
+    every_version = versions.as_versions(originals).unionByName(updates.drop("delivered_at"))
+    assert_same_rows(records.table.read(), versions.newest_versions(every_version))
+
+
+def test_small_splits_last_until_the_last_block_ends(spark):
+    setting = "spark.sql.files.maxPartitionBytes"
+    with session.small_splits(spark):
+        with session.small_splits(spark):
+            pass
+        assert spark.conf.get(setting) == str(session.SMALL_SPLIT_BYTES)
+    assert spark.conf.get(setting, None) is None

@@ -18,7 +18,8 @@ from kerbline.functions.clock import date_of
 from kerbline.operators import versions
 from kerbline.operators.cleaning import parse_records, within_box
 from kerbline.operators.ordering import distinct_values
-from kerbline.operators.scoring import CELL, score_records, with_cell
+from kerbline.operators.scoring import CELL, score_records, scored_parts, with_cell
+from kerbline.operators.sieve import sift
 from kerbline.operators.zones import rank_zones, zone_metrics
 from kerbline.session import run_together
 from kerbline.settings import STANDARD, Settings
@@ -104,7 +105,7 @@ class DatedRecords:
         run_together(
             records.sparkSession,
             [
-                lambda: self.by_day.replace(dated, partition_by="day"),
+                lambda: self.by_day.replace(arranged(dated, "day", dated), partition_by="day", gather=False),
                 lambda: self.index.create(dated.select(*_INDEXED)),
             ],
         )
@@ -118,11 +119,13 @@ class DatedRecords:
         offered = self._dated(updates)
         known = self.index.buckets_of(offered).select(*_INDEXED)
         winners = materialize(versions.winning_updates(known, offered))
-        beaten = known.join(winners, "record_id", "left_semi")
+        beaten = versions.versions_of(known, winners)
         changed = materialize(beaten.unionByName(winners.select(*_INDEXED)))
         if days := distinct_values(changed, "day"):
-            unchanged = self.by_day.read(days).join(winners, "record_id", "left_anti")
-            self.by_day.replace_partitions(unchanged.unionByName(winners), "day", days)
+            stored = self.by_day.read(days)
+            suspected, unmoved = sift(stored, winners, ["record_id"])
+            moved = suspected.join(winners, "record_id", "left_anti").unionByName(winners)
+            self.by_day.replace_partitions(arranged(stored, "day", unmoved, moved), "day", days, gather=False)
         yield Revision(days, self.by_day.read(days).select(*RECORD_FIELDS), changed)
         self.index.upsert(winners)
 
@@ -186,19 +189,25 @@ class ScoredDays:
 
     def rebuild(self, records: DataFrame) -> None:
         """Store the records, and score all dates afresh."""
-        scored = score_records(records.select(*RECORD_FIELDS), self.settings)
-        run_together(
-            records.sparkSession,
-            [lambda: self.table.replace(scored, partition_by="date"), lambda: self.records.rebuild(records)],
-        )
+        self.records.rebuild(records)
+        self.table.replace(self._score(), partition_by="date", gather=False)
 
     def restate(self, updates: DataFrame) -> list[str]:
         """Apply `updates`, and return the days that were redone."""
         with self.records.revising(updates) as revision:
             if revision.days:
-                self.table.replace_partitions(score_records(revision.records, self.settings), "date", revision.days)
+                self.table.replace_partitions(self._score(revision.days), "date", revision.days, gather=False)
         return revision.days
 
+    def _score(self, days: list[str] | None = None) -> DataFrame:
+        """The scored records of the given days or of all, lying by date as the stored records do."""
+        stored = self.records.by_day.read(days)
+        unmoved, moved = scored_parts(stored.select(*RECORD_FIELDS), self.settings)
+        if self.settings.weights.tables:
+            # Joining large lookups shuffles every record.
+            unmoved, moved = unmoved.limit(0), unmoved.unionByName(moved)
+        return arranged(stored.selectExpr("day AS date"), "date", unmoved, moved)
+
 
 def ranking_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every zone of either ranking with its values in `after`, and its `old_rank` and `old_tier`."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbline import incremental, session
 from kerbline.operators import audit, sieve, versions
+from kerbline.operators.scoring import score_records
 from kerbline.sources import store
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.schemas import RECORD_FIELDS
@@ -89,3 +90,21 @@ def test_small_splits_last_until_the_last_block_ends(spark):
             pass
         assert spark.conf.get(setting) == str(session.SMALL_SPLIT_BYTES)
     assert spark.conf.get(setting, None) is None
+
+
+def test_days_are_stored_scored_and_restated_where_their_records_lie(spark, tmp_path, short_files):
+    days = incremental.ScoredDays(Outputs(spark, tmp_path))
+    days.rebuild(in_two_tasks(spark))
+    assert file_sizes(days.records.by_day) == file_sizes(days.table) == [100, 100]
+    days.restate(review_of(spark, 7))
+    assert file_sizes(days.records.by_day) == [1, 99, 100]
+
+
+def test_days_restated_in_place_equal_days_scored_afresh(spark, tmp_path, short_files, coarse_sieve):
+    chance = random.Random(11)
+    stored = awkward_records(chance, 200)
+    originals, updates = frame(spark, stored), frame(spark, awkward_updates(chance, stored, 50), "violation_updates")
+    days = incremental.ScoredDays(Outputs(spark, tmp_path))
+    days.rebuild(originals.coalesce(2))
+    days.restate(updates)
+    assert_same_rows(days.table.read(), score_records(versions.merge_updates(originals, updates)).drop("update_id"))

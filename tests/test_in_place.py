@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbline import incremental, session
-from kerbline.operators import audit, sieve, versions
+from kerbline.operators import audit, cleaning, sieve, versions
 from kerbline.operators.scoring import score_records
+from kerbline.plans import dashboard
 from kerbline.sources import store
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.schemas import RECORD_FIELDS
@@ -108,3 +109,18 @@ def test_days_restated_in_place_equal_days_scored_afresh(spark, tmp_path, short_
     days.rebuild(originals.coalesce(2))
     days.restate(updates)
     assert_same_rows(days.table.read(), score_records(versions.merge_updates(originals, updates)).drop("update_id"))
+
+
+def test_the_dashboard_groups_only_records_that_have_copies(spark, tmp_path, monkeypatch):
+    count_copies, grouped = cleaning.counted_first_copies, []
+
+    def watched(events):
+        grouped.extend(column(events, "record_id"))
+        return count_copies(events)
+
+    monkeypatch.setattr(cleaning, "counted_first_copies", watched)
+    records = frame(spark, [*map(record, range(50)), record(50, vehicle_number="PLATE-3")])
+    scored, figures = dashboard.store_scores(records, Outputs(spark, tmp_path))
+    assert grouped == [3, 50]
+    assert_same_rows(scored, score_records(records))
+    assert figures.first()[:3] == (51, 50, 50)

@@ -124,3 +124,13 @@ def test_the_dashboard_groups_only_records_that_have_copies(spark, tmp_path, mon
     assert grouped == [3, 50]
     assert_same_rows(scored, score_records(records))
     assert figures.first()[:3] == (51, 50, 50)
+
+
+def test_records_without_a_copy_are_quarantined_from_where_they_lie(spark, many_partitions):
+    resent = F.expr("if(record_id = 150, '3', vehicle_number)")
+    records = in_two_tasks(spark, validation_status="rejected").withColumn("vehicle_number", resent)
+    dropped = audit.dropped_records(records).select("record_id", "reason", "first_record_id", F.spark_partition_id())
+    found = sorted(dropped.collect())
+    expected = [(n, "repeat", 3) if n == 150 else (n, "invalid_status", None) for n in range(200)]
+    assert [row[:3] for row in found] == expected
+    assert [n for n, *_, task in found if task != n // 100] == [3, 150]

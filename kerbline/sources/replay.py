@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.session import small_splits
 from kerbline.sources.csv_files import PARTS_FOLDER_KEY, PARTS_FOLDER_SUFFIX
 from kerbline.sources.files import Folder
 
@@ -56,7 +57,8 @@ def _with_wave(rows: DataFrame, key: str, n_waves: int) -> DataFrame:
 
 def _land(spark: SparkSession, landing: str, write: Callable[[str], None]) -> Iterator[str]:
     folder, staged = Folder(spark, landing), f"_staged-{uuid.uuid4().hex}"
-    write(folder.path_of(staged))
+    with small_splits(spark):
+        write(folder.path_of(staged))
     waves = (name for name in folder.names_in(staged) if not name.startswith(("_", ".")))
     for wave in sorted(waves, key=lambda name: (len(name), name)):
         folder.move(f"{staged}/{wave}", wave)

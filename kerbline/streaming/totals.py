@@ -60,9 +60,12 @@ def maintain_zone_hours(
             return
         dates, counts = distinct_values(batch.rows, "date"), vehicle_type_counts(batch.rows)
         if table.exists:
-            counts = add_up_counts(counts.unionByName(table.read(dates).select(*SLOT, F.inline("by_vehicle_type"))))
+            counts = counts.unionByName(table.read(dates).select(*SLOT, F.inline("by_vehicle_type")))
+        # Spark does not rebalance inside a stream, so every task would write a file for every date. Ranges of time
+        # give each task few dates, and serve both groupings without another shuffle.
+        counts = add_up_counts(counts.repartitionByRange("date", "hour", *CELL))
         hours = panel_from_counts(counts, by_vehicle_type).withColumn("hour_start", hour_start)
-        table.replace_partitions(hours, "date", dates, batch_id=batch.batch_id)
+        table.replace_partitions(hours, "date", dates, gather=False, batch_id=batch.batch_id)
 
     needed = ["police_station", "vehicle_type"]
     return for_each_scored_batch(records, upsert, outputs.checkpoint(ZONE_HOURS), settings, every, needed)

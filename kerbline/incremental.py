@@ -163,11 +163,13 @@ class ZoneStore:
             touched = materialize(touched.where("date IS NOT NULL").distinct())
             if buckets := distinct_values(touched, "bucket"):
                 # The grid and the calendar bound the touched days of cells; up to a limit, busy cells need no shuffle.
-                if touched.count() <= MAX_BROADCAST_CELL_DAYS:
+                if is_broadcast := touched.count() <= MAX_BROADCAST_CELL_DAYS:
                     touched = F.broadcast(touched)
                 rescored = self._score(revision.records).join(touched, cell_day, "left_semi")
-                unchanged = self.scores.read(buckets).join(touched, cell_day, "left_anti")
-                self.scores.replace_partitions(unchanged.unionByName(rescored), "bucket", buckets)
+                stored = self.scores.read(buckets)
+                kept = stored.join(touched, cell_day, "left_anti")
+                scores = arranged(stored, "bucket", kept, rescored) if is_broadcast else kept.unionByName(rescored)
+                self.scores.replace_partitions(scores, "bucket", buckets, gather=not is_broadcast)
                 measured = zone_metrics(self.scores.read(buckets).join(touched, cell, "left_semi"), self.settings.grid)
                 self._store(self.metrics.read().join(touched, cell, "left_anti").unionByName(measured))
 

@@ -13,7 +13,7 @@ from kerbline.sources import store
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.schemas import RECORD_FIELDS
 from tests.cities import awkward_records, awkward_updates
-from tests.support import assert_same_rows, column, frame, record
+from tests.support import assert_same_rows, column, frame, on_day, record
 
 LATER = "2026-02-01 00:00:00+00"
 
@@ -134,3 +134,11 @@ def test_records_without_a_copy_are_quarantined_from_where_they_lie(spark, many_
     expected = [(n, "repeat", 3) if n == 150 else (n, "invalid_status", None) for n in range(200)]
     assert [row[:3] for row in found] == expected
     assert [n for n, *_, task in found if task != n // 100] == [3, 150]
+
+
+def test_a_zone_refresh_leaves_the_scores_of_other_days_where_they_lie(spark, tmp_path, short_files):
+    zones = incremental.ZoneStore(Outputs(spark, tmp_path))
+    zones.rebuild(in_two_tasks(spark))
+    zones.refresh(review_of(spark, 500, **on_day(9)))
+    assert file_sizes(zones.scores) == [1, 200]
+    assert column(zones.metrics.read(), "total_violations") == [201]

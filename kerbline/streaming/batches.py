stream_chronic_alerts: stop state stores from reserving disk

Symptom: On 22,000 records the job took over 0.3 GB of local disk and was stopped in its second wave.
Evidence: Each RocksDB store reserved 4 MB for a manifest of about 300 bytes, per partition, stream and restart.
Fix: Streams start with RocksDB's preallocation off, unless the session sets that option itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2882 -> 2647 s, shuffle 5.73 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 9.83 -> 5.30 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 11029 -> 9249 s, shuffle 34.40 -> 33.17 GB, spill 0.00 -> 0.00 GB, read 57.57 -> 30.47 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2306 -> 2508 s, shuffle 5.76 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 9.95 -> 5.30 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -102,6 +102,8 @@ def _state_settings(spark: SparkSession, keeps_running: bool) -> Iterator[None]:
         # A log of changes makes frequent small batches cheap, but has to be replayed at every start.
         f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": keeps_running,
         f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": False,
+        # Otherwise each start reserves 4 MB of disk per partition, for a file of a few hundred bytes.
+        f"{_STATE_STORE}.rocksdb.allowFAllocate": False,
     }
     with _starting:
         changes = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

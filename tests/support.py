@@ -11,6 +11,7 @@ from urllib.request import url2pathname
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -66,6 +67,14 @@ def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str = "viol
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def metered(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises each time that a job reads one of them."""
+    spark = rows.sparkSession
+    n_read = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(rows.collect(), 2).map(lambda row: n_read.add(1) or row)
+    return spark.createDataFrame(counted, rows.schema), n_read
+
+
 def column(rows: DataFrame, name: str, order_by: str | None = None) -> list:
     """One column's values, in its own order or another column's."""
     return [row[0] for row in rows.orderBy(order_by or name).select(name).collect()]

@@ -1,6 +1,7 @@
 """Whole records stay where they lie unless a copy or an update concerns them, and the results are still exact."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from kerbline.sources import store
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.schemas import RECORD_FIELDS
 from tests.cities import awkward_records, awkward_updates
-from tests.support import assert_same_rows, column, frame, on_day, record
+from tests.support import assert_same_rows, column, frame, metered, on_day, record
 
 LATER = "2026-02-01 00:00:00+00"
 
@@ -84,6 +85,26 @@ def test_a_merge_in_place_is_exact_however_coarse_the_sieve(spark, tmp_path, sho
     assert_same_rows(records.table.read(), versions.newest_versions(every_version))
 
 
+def test_a_large_merge_reads_the_records_once_for_each_of_its_two_parts(spark, many_partitions):
+    records, n_read = metered(frame(spark, map(record, range(50))))
+    assert len(versions.merge_updates(records, review_of(spark, 7)).collect()) == 50
+    assert n_read.value == 2 * 50
+
+
+def test_a_merge_keeps_null_ids_and_the_repeats_of_ids_without_an_update(spark, coarse_sieve):
+    ids, updated = [None, *range(200)], [None, *range(100)]
+    updates = frame(spark, [record(n, update_id=1, modified_datetime=LATER) for n in updated * 2], "violation_updates")
+    records = frame(spark, map(record, ids * 2))
+
+    def merged(*sides) -> Counter:
+        return Counter(map(tuple, versions.merge_updates(*sides).select("record_id", "update_id").collect()))
+
+    winners = {(n, 1): 1 for n in updated}
+    assert merged(records, updates) == winners | {(n, None): 2 for n in [None, *range(100, 200)]}
+    assert merged(records.limit(0), updates) == winners
+    assert merged(records, updates.limit(0)) == {(n, None): 2 for n in ids}
+
+
 def test_small_splits_last_until_the_last_block_ends(spark):
     setting = "spark.sql.files.maxPartitionBytes"
     with session.small_splits(spark):

@@ -1,9 +1,15 @@
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
-from kerbline.plans import dashboard
-from tests.cities import write_city
-from tests.support import by_key, defined_result, published_json
+from kerbline.operators import reports
+from kerbline.operators.scoring import CELL, score_records
+from kerbline.plans import dashboard, vehicles
+from kerbline.sources.outputs import Outputs
+from kerbline.sources.scratch import materialize
+from tests.cities import awkward_records, write_city
+from tests.support import assert_same_rows, by_key, defined_result, frame, hotspot, metered, published_json
 
 DEFINED_BY = {
     "hotspot_zones": "hotspot_zones_export",
@@ -31,3 +37,40 @@ def test_the_second_edition_replaces_the_first_at_the_same_paths(spark, data_roo
     assert [published_json(out, "metadata")[0]["data_summary"]] == defined_result(corrected, "run_metadata").to_pylist()
     stored = pq.read_table(out / "scored_records.parquet")
     assert stored.num_rows == defined_result(corrected, "score_violations").num_rows
+
+
+def test_all_nine_files_take_five_passes_over_the_scored_records(spark, tmp_path):
+    outputs = Outputs(spark, tmp_path)
+    records = frame(spark, hotspot(0, 12) + hotspot(12, 3, vehicle_number="V"))
+    stored, figures = dashboard.store_scores(records, outputs)
+    scored, n_read = metered(stored)
+    dashboard.publish_dashboard(scored, figures, None, outputs)
+    assert n_read.value == 5 * 15
+
+
+@pytest.mark.parametrize("n_records", [0, 300])
+def test_reports_from_tallies_equal_reports_from_records_with_nulls_and_repeats(spark, n_records):
+    odd = hotspot(9000, 2, police_station=None, vehicle_type=None, violation_type='["NO PARKING", "NO PARKING"]')
+    once = score_records(frame(spark, (odd + awkward_records(random.Random(3), 300))[:n_records]))
+    scored = materialize(once.union(once))
+    by_time, by_place, by_kind = reports.tally(scored)
+    for report, tallied in [
+        (reports.hour_dow_heatmap, by_time),
+        (reports.daily_trend, by_time),
+        (reports.station_summary, by_place),
+        (lambda rows: rows.select(*CELL).distinct(), by_place),
+        (reports.violation_breakdown, by_kind),
+        (reports.vehicle_breakdown, by_kind),
+    ]:
+        assert_same_rows(report(tallied), report(scored))
+
+
+def test_the_offender_report_counts_repeated_rows_and_missing_places_but_no_missing_plate(spark, tmp_path):
+    # The plates and the address are made up for the test.
+    rows = [(1, "A", None, 1000), (2, "A", "Mill Lane", 500), (3, "B", None, 500), *[(4, None, None, 9000)] * 3]
+    scored = frame(spark, rows * 2, "record_id bigint, vehicle_number string, location string, cis_milli bigint")
+    shares = vehicles.publish_offender_report(scored, Outputs(spark, tmp_path), "report")
+    assert [row[4:] for row in shares.collect()] == [(1, 50, 75, 2)]
+    assert published_json(tmp_path, "report")[0]["top_chronic_offenders"] == [
+        {"vehicle_number": "A", "offender_rank": 1, "n_violations": 4, "total_cis": 3, "zones_hit": [None, "Mill Lane"]}
+    ]

stream_chronic_alerts: cache only what a batch needs again

Symptom: Every batch was computed into a cache and read back, whether or not its rows were needed twice.
Evidence: On 2.2M records, 344 MB of cached scored records were read only to be written once. The alert step also cached and shuffled the totals of every vehicle, though only chronic ones can raise an alert.
Fix: Scored batches go straight to their table, and a repeated batch is only consumed so that its state is saved. Totals below the threshold are dropped before the cache and the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2882 -> 2647 s, shuffle 5.73 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 9.83 -> 5.30 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 11029 -> 9249 s, shuffle 34.40 -> 33.17 GB, spill 0.00 -> 0.00 GB, read 57.57 -> 30.47 GB, longest task 33 -> 31 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2306 -> 2508 s, shuffle 5.76 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 9.95 -> 5.30 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,19 +30,25 @@ def raise_chronic_alerts(
     bookings = scored.where("vehicle_number IS NOT NULL").withColumn("n", F.lit(1))
     totals = bookings.groupBy("vehicle_number").agg(F.expr("sum(n) AS n"), F.expr("sum(cis_milli) AS cis_milli"))
 
+    def without_low_totals(rows: DataFrame) -> DataFrame:
+        return rows.where(f"record_id IS NOT NULL OR n >= {min_records}")
+
     def alert(batch: MicroBatch) -> None:
         # A vehicle's totals, which are its row without a record, already include the batch's own records.
         before = batch.rows.groupBy("vehicle_number").agg(
             *(F.expr(f"sum(if(record_id IS NULL, {name}, -{name})) AS {name}_before") for name in ("n", "cis_milli"))
         )
+        # The count is negative for a vehicle whose totals were too low to be kept.
+        newly_chronic = before.where(f"n_before >= 0 AND n_before < {min_records}")
         records = batch.rows.where("record_id IS NOT NULL")
-        opening = first_per_group(records, ["vehicle_number"], ["record_id"], min_records, "nth").withColumn(
+        opening = first_per_group(records, ["vehicle_number"], ["record_id"], min_records, "nth")
+        running = opening.join(newly_chronic, "vehicle_number").withColumn(
             "cis_milli", F.expr("sum(cis_milli) OVER (PARTITION BY vehicle_number ORDER BY nth)")
         )
-        raised = opening.join(before, "vehicle_number").where(f"n_before + nth = {min_records}")
+        raised = running.where(f"n_before + nth = {min_records}")
         cis_at_alert = as_cis(F.expr("cis_milli_before + cis_milli")).alias("cis_at_alert")
         alerts = raised.select("vehicle_number", "record_id", "created_at", "cluster_id", cis_at_alert)
         batch.append_once(outputs, CHRONIC_ALERTS, alerts)
 
     stream = bookings.unionByName(totals, allowMissingColumns=True)
-    return for_each_batch(stream, alert, outputs.checkpoint(CHRONIC_ALERTS), every)
+    return for_each_batch(stream, alert, outputs.checkpoint(CHRONIC_ALERTS), every, prepare=without_low_totals)

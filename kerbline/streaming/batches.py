@@ -37,12 +37,18 @@ class MicroBatch(NamedTuple):
             raise RuntimeError(_AHEAD)
         return last_applied < self.batch_id
 
+    def consume(self) -> None:
+        """Compute all rows and write none. A stream saves its state only if a whole batch is consumed."""
+        self.rows.write.format("noop").mode("append").save()
+
     def append_once(self, outputs: Outputs, name: str, rows: DataFrame) -> None:
         """Add `rows` to the table `<name>.parquet` as this batch's subfolder, which is all the record that is kept."""
         own, following = (f"{name}.parquet/batch={number}" for number in (self.batch_id, self.batch_id + 1))
         if outputs.files.holds(following):
             raise RuntimeError(_AHEAD)
-        if not outputs.files.holds(own):
+        if outputs.files.holds(own):
+            self.consume()
+        else:
             outputs.publish(own, rows.write.parquet)
 
 
@@ -69,12 +75,22 @@ def for_each_batch(
     checkpoint: str,
     every: str | None = None,
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    single_pass: bool = False,
 ) -> StreamingQuery:
-    """Start calling `apply` with each batch, after `prepare` has been run on its rows."""
+    """Start calling `apply` with each batch, after `prepare` has been run on its rows.
+
+    The rows are computed and cached first. That is spared if `apply` itself makes a `single_pass` over all of them,
+    which it must also do for a batch that it has applied before.
+    """
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        with cached(prepare(rows)) as prepared:
-            apply(MicroBatch(prepared, batch_id))
+        batch = MicroBatch(prepare(rows), batch_id)
+        if single_pass:
+            apply(batch)
+        else:
+            with cached(batch.rows):
+                batch.consume()
+                apply(batch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
@@ -84,10 +100,9 @@ def for_each_batch(
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows, computed once and in full. A stream saves its state only if a whole batch is consumed."""
+    """The rows, kept in memory or on disk from their first use until the block ends."""
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -32,10 +32,12 @@ def for_each_scored_batch(
     settings: Settings = STANDARD,
     every: str | None = None,
     columns: Sequence[str] | None = None,
+    single_pass: bool = False,
 ) -> StreamingQuery:
     """Start calling `apply` with the newly scored records of each batch.
 
     They have their id, times, score and cell, and either all other columns or only those in `columns`.
+    `single_pass` is as in `for_each_batch`.
     """
     events = require_event_time(city_events(records, settings))
     carried = events if columns is None else events.select(*dict.fromkeys([*_ALWAYS_CARRIED, *_WEIGHED, *columns]))
@@ -49,7 +51,7 @@ def for_each_scored_batch(
         firsts = assessed.withColumn("is_first", follows_marker).where("is_first")
         return accept_scored(firsts.drop("is_marker", "is_first"), settings)
 
-    return for_each_batch(stream, apply, checkpoint, every, prepare=newly_scored)
+    return for_each_batch(stream, apply, checkpoint, every, prepare=newly_scored, single_pass=single_pass)
 
 
 def append_scored_records(
@@ -60,7 +62,7 @@ def append_scored_records(
     def append(batch: MicroBatch) -> None:
         batch.append_once(outputs, SCORED_RECORDS, batch.rows)
 
-    return for_each_scored_batch(records, append, outputs.checkpoint(SCORED_RECORDS), settings, every)
+    return for_each_scored_batch(records, append, outputs.checkpoint(SCORED_RECORDS), settings, every, single_pass=True)
 
 
 def _new_event_markers(events: DataFrame) -> DataFrame:

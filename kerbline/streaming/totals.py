stream_zone_hour_panel: cache a batch's counts instead of its records

Symptom: Each batch read the stored hours of its dates twice and added up its own counts twice.
Evidence: The range shuffle runs its input once to draw a sample and once more to shuffle it. On 2.2M records that read 368,430 stored rows and 54 MB of shuffle again.
Fix: The batch is counted in one pass, and the new and stored counts are cached in place of the scored records.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1858 -> 2108 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.08 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6242 -> 6164 s, shuffle 19.48 -> 19.48 GB, spill 0.00 -> 0.00 GB, read 28.19 -> 17.42 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1834 -> 1719 s, shuffle 3.50 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.08 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,7 @@ from kerbline.risk.panel import SLOT, add_up_counts, panel_from_counts, vehicle_
 from kerbline.settings import STANDARD, Settings
 from kerbline.sources.outputs import Outputs
 from kerbline.sources.store import StoredTable
-from kerbline.streaming.batches import MicroBatch
+from kerbline.streaming.batches import MicroBatch, cached
 from kerbline.streaming.scoring import for_each_scored_batch
 
 DAILY_TREND = "live_daily_trend"
@@ -57,18 +59,23 @@ def maintain_zone_hours(
 
     def upsert(batch: MicroBatch) -> None:
         if not batch.is_new_to(table):
+            batch.consume()
             return
-        dates, counts = distinct_values(batch.rows, "date"), vehicle_type_counts(batch.rows)
-        if table.exists:
-            counts = counts.unionByName(table.read(dates).select(*SLOT, F.inline("by_vehicle_type")))
-        # Spark does not rebalance inside a stream, so every task would write a file for every date. Ranges of time
-        # give each task few dates, and serve both groupings without another shuffle.
-        counts = add_up_counts(counts.repartitionByRange("date", "hour", *CELL))
-        hours = panel_from_counts(counts, by_vehicle_type).withColumn("hour_start", hour_start)
-        table.replace_partitions(hours, "date", dates, gather=False, batch_id=batch.batch_id)
-
-    needed = ["police_station", "vehicle_type"]
-    return for_each_scored_batch(records, upsert, outputs.checkpoint(ZONE_HOURS), settings, every, needed)
+        # The range shuffle below passes over the counts twice, as it first draws a sample, so they are cached.
+        with ExitStack() as caches:
+            counts = caches.enter_context(cached(vehicle_type_counts(batch.rows)))
+            dates = distinct_values(counts, "date")
+            if table.exists:
+                stored = table.read(dates).select(*SLOT, F.inline("by_vehicle_type"))
+                counts = counts.unionByName(caches.enter_context(cached(stored)))
+            # Spark does not rebalance inside a stream, so every task would write a file for every date. Ranges of time
+            # give each task few dates, and serve both groupings without another shuffle.
+            counts = add_up_counts(counts.repartitionByRange("date", "hour", *CELL))
+            hours = panel_from_counts(counts, by_vehicle_type).withColumn("hour_start", hour_start)
+            table.replace_partitions(hours, "date", dates, gather=False, batch_id=batch.batch_id)
+
+    needed, checkpoint = ["police_station", "vehicle_type"], outputs.checkpoint(ZONE_HOURS)
+    return for_each_scored_batch(records, upsert, checkpoint, settings, every, needed, single_pass=True)
 
 
 def maintain_zone_ranking(
